@@ -208,7 +208,7 @@ def apply_changes(app_rows: DataFrame, writes: DataFrame) -> DataFrame:
     return kept.select(*NS, "collection", "id", "last_update", "doc").unionByName(upserts)
 
 
-def reconcile_batches(writes: DataFrame, log: DataFrame, max_global_seq: int):
+def reconcile_batches(writes: DataFrame, log: DataFrame) -> DataFrame:
     """Run every push batch in (received_at, session_id, request_no) order.
 
     Each batch sees the log as earlier batches left it. This is computed for
@@ -223,11 +223,13 @@ def reconcile_batches(writes: DataFrame, log: DataFrame, max_global_seq: int):
       over the KEY's batches;
     * a winner below that is 'stale', otherwise 'applied'.
 
-    Returns (outcomes, new_log_rows, applied) where ``applied`` holds every
-    applied winner with its batch order.
+    Returns one row per (batch, KEY, rev) with its ``outcome``, ``route``,
+    batch order ``_order``, ``batch_ts``, ``pos``, ``deleted`` and ``doc``;
+    ``push_outcomes``, ``logged_revisions`` and ``applied_writes`` take it
+    apart.
     """
     from revtide.operators.lookup import known_pairs
-    from revtide.operators.numbering import positions, prior_max
+    from revtide.operators.numbering import prior_max
 
     batches = writes.groupBy(*BATCH).agg(F.min("received_at").alias("batch_ts"))
     w = writes.join(batches, BATCH)
@@ -237,8 +239,8 @@ def reconcile_batches(writes: DataFrame, log: DataFrame, max_global_seq: int):
     ).select(*BATCH, "_order", "batch_ts", *KEY, "rev", "r.pos", "r.deleted", "r.doc", "r.generation")
 
     in_log = known_pairs(per_rev, log).withColumn("_in_log", F.lit(True))
-    first = per_rev.groupBy(*KEY, "rev").agg(F.min("_order").alias("_first"))
-    d = per_rev.join(in_log, [*KEY, "rev"], "left").join(first, [*KEY, "rev"])
+    first = Window.partitionBy(*KEY, "rev")
+    d = per_rev.join(in_log, [*KEY, "rev"], "left").withColumn("_first", F.min("_order").over(first))
     d = d.withColumn("_known", F.col("_in_log").isNotNull() | (F.col("_order") > F.col("_first")))
 
     fresh = d.where(~F.col("_known"))
@@ -268,23 +270,36 @@ def reconcile_batches(writes: DataFrame, log: DataFrame, max_global_seq: int):
     o = o.withColumn("outcome", outcome)
     route = F.when(F.col("outcome") == "applied", F.when(F.col("deleted"), "delete").when(
         F.col("generation") == 1, "create").otherwise("update"))
-    o = o.withColumn("route", route)
-    outcomes = o.select(*BATCH, *KEY, "rev", "generation", "outcome", "route")
+    return o.withColumn("route", route).select(
+        *BATCH, *KEY, "rev", "generation", "outcome", "route", "_order", "batch_ts", "pos", "deleted", "doc"
+    )
+
+
+def push_outcomes(reconciled: DataFrame) -> DataFrame:
+    return reconciled.select(*BATCH, *KEY, "rev", "generation", "outcome", "route")
+
 
-    logged = o.where(F.col("outcome") != "known")
+def logged_revisions(reconciled: DataFrame, max_global_seq: int) -> DataFrame:
+    """Lost, stale and applied revisions as new log rows, numbered after
+    ``max_global_seq`` in batch order, then pos."""
+    from revtide.operators.numbering import positions
+
+    logged = reconciled.where(F.col("outcome") != "known")
     numbered = positions(
         logged, [], ["_order", "pos", "id", "rev"],
         F.shiftright(F.unix_micros("batch_ts"), 32), name="_n",
     )
-    new_log = numbered.select(
+    return numbered.select(
         *KEY, "rev",
         (F.lit(max_global_seq) + F.col("_n")).cast("bigint").alias("global_seq"),
         F.col("batch_ts").alias("last_update"),
     )
-    applied = o.where(F.col("outcome") == "applied").select(
+
+
+def applied_writes(reconciled: DataFrame) -> DataFrame:
+    return reconciled.where(F.col("outcome") == "applied").select(
         *KEY, "_order", "batch_ts", "deleted", "doc", "rev"
     )
-    return outcomes, new_log, applied
 
 
 def apply_winners(app_rows: DataFrame, applied: DataFrame) -> DataFrame:

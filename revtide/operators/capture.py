@@ -177,25 +177,42 @@ def capture_candidates(valid: DataFrame, heads: DataFrame) -> DataFrame:
     return classify(dedupe_source(valid), heads)
 
 
-def number_new_revisions(new: DataFrame, lengths: DataFrame, max_global_seq: int) -> DataFrame:
-    """Feed positions and global_seq values for one round's new revisions.
+def number_new_revisions(new: DataFrame, lengths: DataFrame, max_global_seq: int, round_col: str | None = None) -> DataFrame:
+    """Feed positions and global_seq values for new revisions.
 
-    Within a namespace new rows follow (last_update, id) and continue after
-    its last_seq. Namespaces take consecutive global_seq blocks in
-    (appid, dbname) order above ``max_global_seq``, so ordering by global_seq
-    inside a namespace gives the same order as the feed positions.
+    Within a namespace new rows follow (round, last_update, id) and continue
+    after its last_seq. global_seq continues above ``max_global_seq`` in
+    (round, appid, dbname, last_update, id) order, so ordering a namespace
+    by global_seq gives the same order as its feed positions.
     """
-    bucket = F.shiftright(F.unix_micros("last_update"), 32)
-    ranked = positions(new, list(NS), ["last_update", "id"], bucket, name="_rank")
-    per_ns = new.groupBy(*NS).agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
-    w = Window.orderBy(*NS).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = per_ns.select(*NS, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_block"))
-    j = ranked.join(blocks, list(NS)).join(lengths, list(NS), "left")
+    pre = [round_col] if round_col else []
+    time_bucket = F.shiftright(F.unix_micros("last_update"), 32)
+    ranked = positions(
+        new, list(NS), [*pre, "last_update", "id"],
+        F.struct(*[F.col(c) for c in pre], time_bucket), name="_rank",
+    )
+    ranked = positions(
+        ranked, [], [*pre, "appid", "dbname", "last_update", "id"],
+        F.struct(*[F.col(c) for c in pre], "appid", "dbname", time_bucket), name="_g",
+    )
+    j = ranked.join(lengths, list(NS), "left")
     return j.withColumn("seq", (F.coalesce("last_seq", F.lit(0)) + F.col("_rank")).cast("bigint")).withColumn(
-        "global_seq", (F.lit(max_global_seq) + F.col("_block") + F.col("_rank")).cast("bigint")
-    ).drop("_rank", "_block", "last_seq")
+        "global_seq", (F.lit(max_global_seq) + F.col("_g")).cast("bigint")
+    ).drop("_rank", "_g", "last_seq")
+
+
+def capture_minted(valid: DataFrame, log: DataFrame) -> DataFrame:
+    """Documents whose latest valid record differs from their head, with
+    change, next generation and minted revision (not yet numbered)."""
+    from revtide.operators.joins import restrict_to
+    from revtide.operators.log import heads
+
+    h = heads(restrict_to(log, valid.select(*KEY), list(KEY)))
+    cand = capture_candidates(valid, h).where(F.col("change") != "unchanged")
+    return cand.withColumn(
+        "rev",
+        mint_rev("generation", "appid", "dbname", "id", "head_rev", F.unix_micros("last_update")),
+    ).select(*KEY, "change", "generation", "rev", "last_update")
 
 
 def capture_round(valid: DataFrame, log: DataFrame, max_global_seq: int) -> DataFrame:
@@ -204,21 +221,64 @@ def capture_round(valid: DataFrame, log: DataFrame, max_global_seq: int) -> Data
     Returns appid, dbname, id, change, generation, rev, last_update, seq and
     global_seq for every document whose latest change differs from its head.
     """
-    from revtide.operators.log import feed_lengths, heads
-
-    keys = valid.select(*KEY).distinct()
-    from revtide.operators.joins import restrict_to
+    from revtide.operators.log import feed_lengths
 
-    h = heads(restrict_to(log, keys, list(KEY)))
-    cand = capture_candidates(valid, h).where(F.col("change") != "unchanged")
-    minted = cand.withColumn(
-        "rev",
-        mint_rev("generation", "appid", "dbname", "id", "head_rev", F.unix_micros("last_update")),
-    ).select(*KEY, "change", "generation", "rev", "last_update")
+    minted = capture_minted(valid, log)
     numbered = number_new_revisions(minted, feed_lengths(log), max_global_seq)
     return numbered.select(*KEY, "change", "generation", "rev", "last_update", "seq", "global_seq")
 
 
+def capture_rounds(valid: DataFrame, log: DataFrame, round_col: str = "round") -> DataFrame:
+    """Several capture rounds at once, one per value of ``round_col``, in
+    ascending order, each against the log as the earlier rounds left it.
+
+    After a round in which a document had records, its head's change time is
+    that round's latest change time (a new revision was minted if it
+    differed, and it was equal otherwise). So each round only compares with
+    the previous round that had records for the document, or with the head
+    before the first round, and the generation grows by one per change.
+    Returns KEY, round, change, generation, rev (not yet numbered) and
+    last_update.
+    """
+    from revtide.operators.joins import restrict_to
+    from revtide.operators.log import heads
+
+    from pyspark.sql import Window
+
+    best = valid.groupBy(*KEY, round_col).agg(
+        F.max(F.struct("last_update", "polled_at", "record")).alias("b")
+    ).select(*KEY, round_col, F.col("b.last_update").alias("last_update"))
+    h = heads(restrict_to(log, valid.select(*KEY), list(KEY))).select(
+        *KEY, F.col("rev").alias("head_rev"), F.col("last_update").alias("head_last_update")
+    )
+    j = best.join(h, list(KEY), "left")
+    w = Window.partitionBy(*KEY).orderBy(round_col)
+    prev = F.lag("last_update").over(w)
+    first = F.row_number().over(w) == 1
+    j = j.withColumn("_prev", F.when(first, F.col("head_last_update")).otherwise(prev)).withColumn(
+        "_first", first
+    )
+    changed = F.when(F.col("_first") & F.col("head_rev").isNull(), True).otherwise(
+        ~F.col("last_update").eqNullSafe(F.col("_prev"))
+    )
+    j = j.withColumn("_changed", changed)
+    base = F.when(F.col("head_rev").isNull(), F.lit(0)).otherwise(F.coalesce(generation("head_rev"), F.lit(0)))
+    upto = F.sum(F.when(F.col("_changed"), 1).otherwise(0)).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)
+    )
+    j = j.withColumn("generation", (base + upto).cast("bigint"))
+    out = j.where("_changed").withColumn(
+        "change",
+        F.when(F.col("head_rev").isNull() & (F.col("generation") == 1), "new").otherwise("changed"),
+    )
+    return out.select(
+        *KEY, round_col, "change", "generation",
+        mint_rev("generation", "appid", "dbname", "id", "head_rev", F.unix_micros("last_update")).alias("rev"),
+        "last_update",
+    )
+
+
+
 def iso_utc(col) -> F.Column:
     """ISO-8601 text of a UTC instant, with microseconds and 'Z'."""
     return F.date_format(F.col(col), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -36,21 +36,28 @@ def new_checkpoints(app_dbs: DataFrame, log: DataFrame, checkpoints: DataFrame,
     return fresh.withColumn("checkpoint_ts", batch_ts).select(*CHECKPOINT_COLUMNS)
 
 
+PARSED_COLUMNS = ("appid", "dbname", "polled_at", "collection", "record", "id", "last_update", "valid", "reason")
+
+
 def run_capture(st: TableStore, app_dbs: DataFrame, parsed: DataFrame, batch_ts, label: str) -> DataFrame:
     """One capture round over parsed, registered polled rows.
 
     Invalid rows go to the quarantine table, new revisions are appended to
     the log and a checkpoint is recorded for every registered namespace
-    whose feed end is new. Returns the round's new revisions.
+    whose feed end is new. The parsed rows and the minted revisions are
+    written once and read back, so the JSON is parsed once and the minted
+    set is not recomputed by the steps that number it. Returns the round's
+    new revisions.
     """
+    parsed = st.write(f"parsed/{label}", parsed.select(*PARSED_COLUMNS))
     rejects = parsed.where(~F.col("valid")).select(*NS, "polled_at", "collection", "record", "reason")
     st.append("app_updates_rejects", rejects, _segment(st, "app_updates_rejects", label))
     log = st.read("revstore")
-    captured = C.capture_round(parsed.where("valid"), log, max_global_seq(log))
+    minted = st.write(f"minted/{label}", C.capture_minted(parsed.where("valid"), log))
+    captured = C.number_new_revisions(minted, feed_lengths(log), max_global_seq(log))
     captured = st.append("capture_rounds", captured, _segment(st, "capture_rounds", label))
     st.append("revstore", captured.select(*REVSTORE_COLUMNS), _segment(st, "revstore", label))
-    log = st.read("revstore")
-    ck = new_checkpoints(app_dbs, log, st.read("checkpoints"), batch_ts)
+    ck = new_checkpoints(app_dbs, st.read("revstore"), st.read("checkpoints"), batch_ts)
     st.append("checkpoints", ck, _segment(st, "checkpoints", label))
     return captured.select(*CAPTURE_COLUMNS)
 

@@ -55,14 +55,21 @@ class TableStore:
     def snapshot_path(self, name: str) -> str:
         return f"{self.out}/{name}/snapshot"
 
-    def read(self, name: str) -> DataFrame:
-        """The current content of table ``name``."""
+    def read(self, name: str, exclude: tuple[str, ...] = ()) -> DataFrame:
+        """The current content of table ``name``.
+
+        Segments named in ``exclude`` are left out, so that a step being
+        replayed does not see its own earlier output."""
         snap = self.snapshot_path(name)
         if self.exists(f"{snap}/_SUCCESS"):
             paths = [snap]
         else:
-            paths = [table_path(self.base, name)] if self.base else []
-        paths += [s for s in self.segments(name) if self.exists(f"{s}/_SUCCESS")]
+            base = table_path(self.base, name) if self.base else None
+            paths = [base] if base and self.exists(base) else []
+        paths += [
+            s for s in self.segments(name)
+            if s.rsplit("/", 1)[-1] not in exclude and self.exists(f"{s}/_SUCCESS")
+        ]
         if not paths:
             raise FileNotFoundError(f"table {name} has no data")
         return self.spark.read.parquet(*paths)

@@ -1,13 +1,206 @@
-"""Streaming jobs over a folder of tables."""
+"""Streaming jobs over a folder of tables.
 
+Each job reads one table of the folder as a file stream, processes every
+micro-batch in ``foreachBatch`` against the tables of a ``TableStore`` and
+writes its segments under names derived from the batch id. A restart with
+the same output folder resumes from the stream checkpoint kept there: files
+already processed are not read again, and a batch that was cut short is
+replayed over its own segments.
+"""
 
-def capture_changes_stream(spark, folder, out=None):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def changes_feed_stream(spark, folder, out=None):
-    raise NotImplementedError
+from revtide.operators import apply as P
+from revtide.operators import capture as C
+from revtide.operators.joins import only_registered
+from revtide.operators.log import feed_lengths
+from revtide.operators.numbering import positions, seq_bucket
+from revtide.plans.common import max_global_seq, store
+from revtide.schema import CHECKPOINT_COLUMNS, NS, REVSTORE_COLUMNS
+from revtide.sources.store import TableStore
+from revtide.sources.tables import read_table
 
 
-def apply_pushed_docs_stream(spark, folder, out=None):
-    raise NotImplementedError
+def _stream(spark: SparkSession, folder: str, name: str, max_files: int | None) -> DataFrame:
+    schema = read_table(spark, folder, name).schema
+    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files:
+        r = r.option("maxFilesPerTrigger", max_files)
+    return r.parquet(folder)
+
+
+def _run(stream: DataFrame, st: TableStore, query: str, handle) -> None:
+    q = (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{st.out}/_streams/{query}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def _segment(batch_id: int) -> str:
+    return f"batch-{batch_id:09d}"
+
+
+# ---------------------------------------------------------------- capture
+
+
+def day_end(day_col: str = "batch_day") -> F.Column:
+    """The last microsecond of a UTC day: the time stamped on its round."""
+    return (F.col(day_col).cast("timestamp") + F.expr("INTERVAL 1 DAY")) - F.expr("INTERVAL 1 MICROSECOND")
+
+
+def capture_batch(st: TableStore, app_dbs: DataFrame, rows: DataFrame, seg: str) -> None:
+    """Capture rounds for one micro-batch: one round per UTC day of polled_at."""
+    parsed = C.parse_updates(only_registered(rows, app_dbs)).withColumn("batch_day", F.to_date("polled_at"))
+    parsed = st.write(f"parsed/{seg}", parsed)
+    rejects = parsed.where(~F.col("valid")).select(*NS, "polled_at", "collection", "record", "reason")
+    st.append("app_updates_rejects", rejects, seg)
+    log = st.read("revstore", exclude=(seg,))
+    minted = st.write(f"minted/{seg}", C.capture_rounds(parsed.where("valid"), log, "batch_day"))
+    lengths = feed_lengths(log)
+    captured = C.number_new_revisions(minted, lengths, max_global_seq(log), "batch_day")
+    captured = st.append("capture_stream", captured, seg)
+    st.append("revstore", captured.select(*REVSTORE_COLUMNS), seg)
+
+    # A checkpoint per round and registered namespace at its feed end after
+    # the round, unless that position already has one: the first round
+    # checkpoints every namespace, later rounds those whose feed grew.
+    first_day = parsed.agg(F.min("batch_day")).collect()[0][0]
+    if first_day is None:
+        return
+    reg = app_dbs.select(*NS).distinct()
+    ends = captured.groupBy(*NS, "batch_day").agg(F.max("seq").alias("seq"))
+    first_round = (
+        reg.join(ends.where(F.col("batch_day") == F.lit(first_day)), list(NS), "left")
+        .join(lengths, list(NS), "left")
+        .select(
+            *NS, F.lit(first_day).alias("batch_day"),
+            F.coalesce("seq", F.col("last_seq"), F.lit(0)).cast("bigint").alias("seq"),
+        )
+    )
+    later = ends.where(F.col("batch_day") > F.lit(first_day)).join(reg, list(NS), "left_semi")
+    ck = first_round.unionByName(later).withColumn("checkpoint_ts", day_end())
+    ck = ck.groupBy(*NS, "seq").agg(F.min("checkpoint_ts").alias("checkpoint_ts"))
+    existing = st.read("checkpoints", exclude=(seg,)).select(*NS, "seq")
+    st.append("checkpoints", ck.join(existing, [*NS, "seq"], "left_anti").select(*CHECKPOINT_COLUMNS), seg)
+
+
+def capture_changes_stream(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Continuous capture of app_updates, one round per UTC day of polled_at."""
+    st = store(spark, folder, "capture_changes_stream", out)
+    app_dbs = read_table(spark, folder, "app_dbs")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        capture_batch(st, app_dbs, batch, _segment(batch_id))
+
+    _run(_stream(spark, folder, "app_updates", max_files), st, "capture", handle)
+    cols = ["appid", "dbname", "id", "batch_day", "change", "generation", "rev", "last_update", "seq"]
+    if not st.segments("capture_stream"):
+        empty = "appid string, dbname string, id string, batch_day date, change string, generation bigint, rev string, last_update timestamp, seq bigint"
+        return spark.createDataFrame([], empty)
+    return st.read("capture_stream").select(*cols)
+
+
+# ------------------------------------------------------------------- feed
+
+
+def number_feed_batch(st: TableStore, rows: DataFrame, seg: str) -> None:
+    """Give one micro-batch of log rows their feed positions.
+
+    Positions continue from each namespace's end after the earlier batches,
+    kept in the small ``feed_ends`` table (one segment per batch). The log
+    is appended in global_seq order, so a batch's rows come after every
+    earlier batch's rows of the same namespace.
+    """
+    if st.segments("feed_ends") and [s for s in st.segments("feed_ends") if not s.endswith(seg)]:
+        ends = st.read("feed_ends", exclude=(seg,)).groupBy(*NS).agg(F.max("last_seq").alias("last_seq"))
+    else:
+        ends = None
+    numbered = positions(rows, list(NS), ["global_seq", "id", "rev"], seq_bucket("global_seq"), name="_n")
+    if ends is not None:
+        numbered = numbered.join(ends, list(NS), "left")
+        seq = F.coalesce("last_seq", F.lit(0)) + F.col("_n")
+    else:
+        seq = F.col("_n")
+    out = numbered.select(*NS, "id", "rev", "global_seq", seq.cast("bigint").alias("seq"))
+    out = st.append("changes_feed", out, seg)
+    st.append("feed_ends", out.groupBy(*NS).agg(F.max("seq").alias("last_seq")), seg)
+
+
+def changes_feed_stream(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Continuous change feed: every logged revision with its feed position."""
+    st = store(spark, folder, "changes_feed_stream", out)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        number_feed_batch(st, batch, _segment(batch_id))
+
+    _run(_stream(spark, folder, "revstore", max_files), st, "feed", handle)
+    if not st.segments("changes_feed"):
+        return spark.createDataFrame(
+            [], "appid string, dbname string, id string, rev string, global_seq bigint, seq bigint"
+        )
+    return st.read("changes_feed")
+
+
+# ------------------------------------------------------------------- push
+
+
+def _pending(st: TableStore) -> DataFrame | None:
+    """Landed replicated pushes whose batch has not been applied yet."""
+    if not st.segments("landed_pushes"):
+        return None
+    landed = st.read("landed_pushes")
+    if st.segments("applied_batches"):
+        landed = landed.join(st.read("applied_batches"), P.BATCH, "left_anti")
+    return landed
+
+
+def apply_sealed(st: TableStore, app_dbs: DataFrame, seg: str, final: bool) -> None:
+    """Apply every landed batch that can no longer grow, in batch order.
+
+    Pushes arrive in received_at order, so a batch is complete once a row
+    with a later received_at has arrived; at the end of the input every
+    pending batch is complete.
+    """
+    from revtide.plans.push_jobs import run_push
+
+    pending = _pending(st)
+    if pending is None:
+        return
+    batches = pending.groupBy(*P.BATCH).agg(F.min("received_at").alias("_ts"))
+    if not final:
+        newest = st.read("landed_pushes").agg(F.max("received_at")).collect()[0][0]
+        if newest is None:
+            return
+        batches = batches.where(F.col("_ts") < F.lit(newest))
+    batches = st.write(f"sealing/{seg}", batches.select(*P.BATCH))
+    if batches.limit(1).count() == 0:
+        return
+    rows = pending.join(batches, P.BATCH, "left_semi")
+    run_push(st, rows, app_dbs, seg)
+    st.append("applied_batches", batches, seg)
+
+
+def apply_pushed_docs_stream(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Continuous apply of bulk_docs, request batches in arrival order."""
+    st = store(spark, folder, "apply_pushed_docs_stream", out)
+    app_dbs = read_table(spark, folder, "app_dbs")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seg = _segment(batch_id)
+        st.append("landed_pushes", batch.select(*P.PUSH_COLUMNS), seg)
+        apply_sealed(st, app_dbs, seg, final=False)
+
+    _run(_stream(spark, folder, "bulk_docs", max_files), st, "push", handle)
+    apply_sealed(st, app_dbs, f"flush-{len(st.segments('applied_batches')):09d}", final=True)
+    outcomes = st._children(f"{st.out}/outcomes")
+    if not outcomes:
+        return spark.createDataFrame(
+            [], "session_id bigint, request_no int, appid string, dbname string, id string, rev string, generation bigint, outcome string, route string"
+        )
+    return spark.read.parquet(*outcomes)
