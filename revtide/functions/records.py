@@ -26,6 +26,23 @@ def parse(text) -> Column:
     return F.try_parse_json(_c(text))
 
 
+def with_parsed(df, text: str, name: str = "_v"):
+    """Add ``name``: the variant of JSON column ``text``, parsed once per row.
+
+    The parse sits in a generator over a one-element array. Filters on
+    columns derived from it are then not pushed below the parse, where each
+    reference would be rewritten into another parse of the same text.
+    """
+    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(text)))).alias(name))
+
+
+def with_columns_once(df, **exprs: Column):
+    """Add columns computed once per row, behind a generator (see
+    ``with_parsed``), for expressions that later steps reference often."""
+    packed = F.struct(*[e.alias(k) for k, e in exprs.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def is_object(text, parsed) -> Column:
     """True when the text is a JSON object."""
     return _c(parsed).isNotNull() & _c(text).rlike(r"^\s*\{")
@@ -39,9 +56,14 @@ def member(parsed, name: str) -> Column:
 def json_type(value) -> Column:
     """JSON type name of a variant: string, number, boolean, null, object or
     array; SQL null when the value is absent."""
-    t = F.schema_of_variant(_c(value))
+    return type_name(F.schema_of_variant(_c(value)))
+
+
+def type_name(t) -> Column:
+    """JSON type name from a variant schema string (see ``json_type``)."""
+    t = _c(t)
     return (
-        F.when(_c(value).isNull(), F.lit(None).cast("string"))
+        F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t == "STRING", "string")
         .when(t.rlike(_NUMBER_TYPES), "number")
         .when(t == "BOOLEAN", "boolean")

@@ -24,7 +24,7 @@ PUSH_COLUMNS = ["appid", "dbname", "session_id", "request_no", "pos", "new_edits
 def parse_pushed(bulk_docs: DataFrame) -> DataFrame:
     """Pushed rows with ``is_object``, ``id``, ``rev``, ``generation``,
     ``deleted`` and ``valid`` parsed from the document."""
-    d = bulk_docs.withColumn("_v", R.parse("doc"))
+    d = R.with_parsed(bulk_docs, "doc")
     obj = R.is_object("doc", "_v")
     rev_v = R.member("_v", "_rev")
     del_v = R.member("_v", "_deleted")

@@ -26,29 +26,40 @@ def parse_updates(updates: DataFrame) -> DataFrame:
     ``last_update``, ``is_object``, ``valid`` and ``reason`` (null when
     valid): 'not_object', 'missing_id', 'id_not_string',
     'missing_last_update' (absent or null) or 'unparseable_last_update'.
+
+    The record is parsed once, and each member is typed once, in separate
+    projections, so the generated code stays small.
     """
-    v = R.parse("record")
-    d = updates.withColumn("_v", v)
-    id_v = R.member("_v", "id")
-    id_t = R.json_type(id_v)
-    kind, ts = R.change_time("_v")
-    obj = R.is_object("record", "_v")
+    cols = updates.columns
+    d = R.with_parsed(updates, "record")
+    d = d.select(*cols, "_v", R.is_object("record", "_v").alias("is_object"))
+    d = R.with_columns_once(
+        d,
+        _id_v=R.member("_v", "id"),
+        _lu_v=R.member("_v", "last_update"),
+        _id_t=R.json_type(R.member("_v", "id")),
+        _lu_t=R.json_type(R.member("_v", "last_update")),
+    )
+    kind = F.when(F.col("_lu_t").isNull(), "missing").when(F.col("_lu_t") == "string", "text").otherwise(F.col("_lu_t"))
     d = d.select(
-        *updates.columns,
-        obj.alias("is_object"),
-        F.when(id_t == "string", F.variant_get(id_v, "$", "string")).alias("id"),
-        F.when(obj, id_t).alias("_id_type"),
-        F.when(obj, kind).alias("kind"),
-        F.when(obj, ts).alias("last_update"),
+        *cols, "is_object", "_id_t",
+        F.when(F.col("_id_t") == "string", F.variant_get("_id_v", "$", "string")).alias("id"),
+        F.when(F.col("is_object"), kind).alias("kind"),
+        F.when(F.col("is_object") & (F.col("_lu_t") == "number"), R.epoch_to_timestamp("_lu_v"))
+        .when(F.col("is_object") & (F.col("_lu_t") == "string"), R.text_to_timestamp(F.variant_get("_lu_v", "$", "string")))
+        .alias("last_update"),
     )
     reason = (
         F.when(~F.col("is_object"), "not_object")
-        .when(F.col("_id_type").isNull(), "missing_id")
-        .when(F.col("_id_type") != "string", "id_not_string")
+        .when(F.col("_id_t").isNull(), "missing_id")
+        .when(F.col("_id_t") != "string", "id_not_string")
         .when(F.col("kind").isin("missing", "null"), "missing_last_update")
         .when(F.col("last_update").isNull(), "unparseable_last_update")
     )
-    return d.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_id_type")
+    return d.select(
+        *cols, "is_object", "id", "kind", "last_update",
+        reason.alias("reason"), reason.isNull().alias("valid"),
+    )
 
 
 def valid_updates(updates: DataFrame) -> DataFrame:
@@ -204,10 +215,9 @@ def number_new_revisions(new: DataFrame, lengths: DataFrame, max_global_seq: int
 def capture_minted(valid: DataFrame, log: DataFrame) -> DataFrame:
     """Documents whose latest valid record differs from their head, with
     change, next generation and minted revision (not yet numbered)."""
-    from revtide.operators.joins import restrict_to
     from revtide.operators.log import heads
 
-    h = heads(restrict_to(log, valid.select(*KEY), list(KEY)))
+    h = heads(log)
     cand = capture_candidates(valid, h).where(F.col("change") != "unchanged")
     return cand.withColumn(
         "rev",
@@ -240,15 +250,14 @@ def capture_rounds(valid: DataFrame, log: DataFrame, round_col: str = "round") -
     Returns KEY, round, change, generation, rev (not yet numbered) and
     last_update.
     """
-    from revtide.operators.joins import restrict_to
-    from revtide.operators.log import heads
-
     from pyspark.sql import Window
 
+    from revtide.operators.log import heads
+
     best = valid.groupBy(*KEY, round_col).agg(
         F.max(F.struct("last_update", "polled_at", "record")).alias("b")
     ).select(*KEY, round_col, F.col("b.last_update").alias("last_update"))
-    h = heads(restrict_to(log, valid.select(*KEY), list(KEY))).select(
+    h = heads(log).select(
         *KEY, F.col("rev").alias("head_rev"), F.col("last_update").alias("head_last_update")
     )
     j = best.join(h, list(KEY), "left")
