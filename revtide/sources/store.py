@@ -52,17 +52,18 @@ class TableStore:
     def segments(self, name: str) -> list[str]:
         return self._children(f"{self.out}/{name}/segments")
 
-    def snapshot_path(self, name: str) -> str:
-        return f"{self.out}/{name}/snapshot"
+    def snapshots(self, name: str) -> list[str]:
+        return [p for p in self._children(f"{self.out}/{name}/snapshots") if self.exists(f"{p}/_SUCCESS")]
 
     def read(self, name: str, exclude: tuple[str, ...] = ()) -> DataFrame:
-        """The current content of table ``name``.
+        """The current content of table ``name``: its latest snapshot (or
+        the base data) plus every segment appended since.
 
         Segments named in ``exclude`` are left out, so that a step being
         replayed does not see its own earlier output."""
-        snap = self.snapshot_path(name)
-        if self.exists(f"{snap}/_SUCCESS"):
-            paths = [snap]
+        snaps = self.snapshots(name)
+        if snaps:
+            paths = [snaps[-1]]
         else:
             base = table_path(self.base, name) if self.base else None
             paths = [base] if base and self.exists(base) else []
@@ -80,18 +81,17 @@ class TableStore:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, label: str = "snapshot") -> DataFrame:
         """Write ``rows`` as the new full content of ``name``.
 
-        ``rows`` is first written to a staging folder, because it is usually
-        computed from the table it replaces.
+        Each snapshot is a new folder, numbered after the existing ones, so
+        ``rows`` may be computed from the snapshot it replaces; readers move
+        to it once it is complete.
         """
-        stage = f"{self.out}/{name}/staging"
-        rows.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        snap = self.snapshot_path(name)
-        staged.write.mode("overwrite").parquet(snap)
-        return self.spark.read.parquet(snap)
+        n = len(self._children(f"{self.out}/{name}/snapshots"))
+        path = f"{self.out}/{name}/snapshots/{n:06d}-{label}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a derived table (quarantine, report) and read it back."""

@@ -198,9 +198,9 @@ def apply_pushed_docs_stream(spark: SparkSession, folder: str, out: str | None =
 
     _run(_stream(spark, folder, "bulk_docs", max_files), st, "push", handle)
     apply_sealed(st, app_dbs, f"flush-{len(st.segments('applied_batches')):09d}", final=True)
-    outcomes = st._children(f"{st.out}/outcomes")
+    outcomes = st._children(f"{st.out}/reconciled")
     if not outcomes:
         return spark.createDataFrame(
             [], "session_id bigint, request_no int, appid string, dbname string, id string, rev string, generation bigint, outcome string, route string"
         )
-    return spark.read.parquet(*outcomes)
+    return P.push_outcomes(spark.read.parquet(*outcomes))
