@@ -25,11 +25,18 @@ from revtide.sources.tables import read_table
 
 
 def _stream(spark: SparkSession, folder: str, name: str, max_files: int | None) -> DataFrame:
-    schema = read_table(spark, folder, name).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """``<name>.parquet`` of ``folder`` as a file stream: a directory is read
+    as it grows; a single file is picked out of the folder by name."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
+        return r.parquet(path)
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _run(stream: DataFrame, st: TableStore, query: str, handle) -> None:
@@ -90,15 +97,51 @@ def capture_batch(st: TableStore, app_dbs: DataFrame, rows: DataFrame, seg: str)
     st.append("checkpoints", ck.join(existing, [*NS, "seq"], "left_anti").select(*CHECKPOINT_COLUMNS), seg)
 
 
-def capture_changes_stream(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Continuous capture of app_updates, one round per UTC day of polled_at."""
+def seal_days(st: TableStore, app_dbs: DataFrame, seg: str, final: bool) -> None:
+    """Run the capture rounds of every landed day that can no longer grow.
+
+    Polls arrive in polled_at order, so a day is complete once a row of a
+    later day has arrived; when the input is complete every day is.
+    """
+    if not st.segments("landed_updates"):
+        return
+    landed = st.read("landed_updates").withColumn("_day", F.to_date("polled_at"))
+    if st.segments("captured_days"):
+        landed = landed.join(st.read("captured_days"), ["_day"], "left_anti")
+    days = landed.select("_day").distinct()
+    if not final:
+        newest = st.read("landed_updates").agg(F.max(F.to_date("polled_at"))).collect()[0][0]
+        if newest is None:
+            return
+        days = days.where(F.col("_day") < F.lit(newest))
+    days = st.write(f"sealing_days/{seg}", days)
+    if days.limit(1).count() == 0:
+        return
+    rows = landed.join(days, ["_day"], "left_semi").drop("_day")
+    capture_batch(st, app_dbs, rows, seg)
+    st.append("captured_days", days, seg)
+
+
+def capture_changes_stream(
+    spark: SparkSession, folder: str, out: str | None = None,
+    max_files: int | None = None, input_complete: bool = True,
+) -> DataFrame:
+    """Continuous capture of app_updates, one round per UTC day of polled_at.
+
+    With ``input_complete`` the days still open when the available input is
+    used up are captured too; otherwise they wait for the next run.
+    """
     st = store(spark, folder, "capture_changes_stream", out)
     app_dbs = read_table(spark, folder, "app_dbs")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        capture_batch(st, app_dbs, batch, _segment(batch_id))
+        seg = _segment(batch_id)
+        st.append("landed_updates", batch, seg)
+        seal_days(st, app_dbs, seg, final=False)
 
     _run(_stream(spark, folder, "app_updates", max_files), st, "capture", handle)
+    if input_complete:
+        seal_days(st, app_dbs, f"flush-{len(st.segments('captured_days')):09d}", final=True)
     cols = ["appid", "dbname", "id", "batch_day", "change", "generation", "rev", "last_update", "seq"]
     if not st.segments("capture_stream"):
         empty = "appid string, dbname string, id string, batch_day date, change string, generation bigint, rev string, last_update timestamp, seq bigint"
@@ -150,6 +193,10 @@ def changes_feed_stream(spark: SparkSession, folder: str, out: str | None = None
 # ------------------------------------------------------------------- push
 
 
+# Rows of one request batch arrive within this many seconds of each other.
+BATCH_LATENESS_SECONDS = 60
+
+
 def _pending(st: TableStore) -> DataFrame | None:
     """Landed replicated pushes whose batch has not been applied yet."""
     if not st.segments("landed_pushes"):
@@ -163,21 +210,23 @@ def _pending(st: TableStore) -> DataFrame | None:
 def apply_sealed(st: TableStore, app_dbs: DataFrame, seg: str, final: bool) -> None:
     """Apply every landed batch that can no longer grow, in batch order.
 
-    Pushes arrive in received_at order, so a batch is complete once a row
-    with a later received_at has arrived; at the end of the input every
-    pending batch is complete.
+    Pushes arrive in received_at order and the rows of one request batch lie
+    within a short span, so a batch is complete once a row more than
+    ``BATCH_LATENESS_SECONDS`` later has arrived; when the input is complete
+    every pending batch is.
     """
     from revtide.plans.push_jobs import run_push
 
     pending = _pending(st)
     if pending is None:
         return
-    batches = pending.groupBy(*P.BATCH).agg(F.min("received_at").alias("_ts"))
+    batches = pending.groupBy(*P.BATCH).agg(F.max("received_at").alias("_ts"))
     if not final:
         newest = st.read("landed_pushes").agg(F.max("received_at")).collect()[0][0]
         if newest is None:
             return
-        batches = batches.where(F.col("_ts") < F.lit(newest))
+        horizon = F.lit(newest) - F.make_dt_interval(secs=F.lit(BATCH_LATENESS_SECONDS))
+        batches = batches.where(F.col("_ts") < horizon)
     batches = st.write(f"sealing/{seg}", batches.select(*P.BATCH))
     if batches.limit(1).count() == 0:
         return
@@ -186,8 +235,15 @@ def apply_sealed(st: TableStore, app_dbs: DataFrame, seg: str, final: bool) -> N
     st.append("applied_batches", batches, seg)
 
 
-def apply_pushed_docs_stream(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Continuous apply of bulk_docs, request batches in arrival order."""
+def apply_pushed_docs_stream(
+    spark: SparkSession, folder: str, out: str | None = None,
+    max_files: int | None = None, input_complete: bool = True,
+) -> DataFrame:
+    """Continuous apply of bulk_docs, request batches in arrival order.
+
+    With ``input_complete`` the batches still open when the available input
+    is used up are applied too; otherwise they wait for the next run.
+    """
     st = store(spark, folder, "apply_pushed_docs_stream", out)
     app_dbs = read_table(spark, folder, "app_dbs")
 
@@ -197,7 +253,8 @@ def apply_pushed_docs_stream(spark: SparkSession, folder: str, out: str | None =
         apply_sealed(st, app_dbs, seg, final=False)
 
     _run(_stream(spark, folder, "bulk_docs", max_files), st, "push", handle)
-    apply_sealed(st, app_dbs, f"flush-{len(st.segments('applied_batches')):09d}", final=True)
+    if input_complete:
+        apply_sealed(st, app_dbs, f"flush-{len(st.segments('applied_batches')):09d}", final=True)
     outcomes = st._children(f"{st.out}/reconciled")
     if not outcomes:
         return spark.createDataFrame(
