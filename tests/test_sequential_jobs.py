@@ -73,3 +73,23 @@ def test_capture_stream_matches_day_by_day(spark, data_root, sub, out_dir):
     want = sorted(((*w[:7], brute.utc(w[7]).replace(tzinfo=None), w[8]) for w in want), key=str)
     got = [(*g[:7], g[7].replace(tzinfo=None), g[8]) for g in got]
     assert got == want
+
+
+def test_replicate_converges_and_resumes(spark, data_root, out_dir):
+    from revtide.operators.log import heads
+    from revtide.plans.replicate_jobs import replicate
+    from revtide.sources.store import TableStore
+
+    folder = f"{data_root}/sf0.001"
+    first = replicate(spark, folder, out_dir).collect()
+    assert sum(r.applied for r in first) == sum(r.fetched for r in first) > 0
+    st = TableStore(spark, None, out_dir)
+    src = spark.read.parquet(f"{folder}/revstore.parquet")
+    app_dbs = {(r.appid, r.dbname) for r in spark.read.parquet(f"{folder}/app_dbs.parquet").collect()}
+    with_body = {(r.appid, r.dbname, r.id) for r in spark.read.parquet(f"{folder}/app_rows.parquet").collect()}
+    want = {(r.appid, r.dbname, r.id, r.rev) for r in heads(src).collect()
+            if (r.appid, r.dbname) in app_dbs and (r.appid, r.dbname, r.id) in with_body}
+    got = {(r.appid, r.dbname, r.id, r.rev) for r in heads(st.read("revstore")).collect()}
+    assert got == want
+    second = replicate(spark, folder, out_dir).collect()
+    assert second == [] or all(r.entries == 0 for r in second)
