@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from revtide.functions import records as R
 from revtide.functions.revisions import generation, mint_rev
-from revtide.operators.joins import fits
 from revtide.operators.numbering import as_of, positions
 from revtide.schema import KEY, NS
 
@@ -140,20 +139,17 @@ def namespace_cursors(checkpoints: DataFrame) -> DataFrame:
     ).select(*NS, F.col("c.checkpoint_ts").alias("cursor"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits(df) else df
-
-
 def updated_since(rows: DataFrame, checkpoints: DataFrame, time_col: str = "last_update", lookback_seconds: int = 0) -> DataFrame:
     """Rows changed strictly after their namespace's cursor (less a lookback).
 
     A namespace without a checkpoint has no cursor and all its rows qualify,
-    null times included. The cursor table has one row per namespace.
+    null times included. The cursor table has one row per namespace; the
+    adaptive planner broadcasts it once its size is known.
     """
     cur = namespace_cursors(checkpoints)
     if lookback_seconds:
         cur = cur.withColumn("cursor", F.col("cursor") - F.make_dt_interval(secs=F.lit(lookback_seconds)))
-    j = rows.join(_small(cur), list(NS), "left")
+    j = rows.join(cur, list(NS), "left")
     return j.where(F.col("cursor").isNull() | (F.col(time_col) > F.col("cursor")))
 
 

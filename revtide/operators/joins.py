@@ -16,24 +16,36 @@ def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_distinct(df: DataFrame, cols: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """``df``'s distinct ``cols`` marked for broadcast, or None when too many.
+
+    The check counts ``df``'s rows before the distinct, which needs no
+    shuffle and bounds the distinct count from above.
+    """
+    if fits(df.select(*cols), max_rows):
+        return F.broadcast(df.select(*cols).distinct())
+    return None
+
+
 def registry(app_dbs: DataFrame) -> DataFrame:
     """One row per registered namespace with its endpoint."""
     return app_dbs.groupBy(*NS).agg(F.max("endpoint").alias("endpoint"))
 
 
+def registered(app_dbs: DataFrame) -> DataFrame:
+    """Distinct registered namespaces, marked for broadcast when the registry
+    passes the size check."""
+    reg = small_distinct(app_dbs, list(NS))
+    return reg if reg is not None else app_dbs.select(*NS).distinct()
+
+
 def only_registered(df: DataFrame, app_dbs: DataFrame) -> DataFrame:
-    """Rows of registered namespaces. The registry is small and is broadcast
-    when its size check passes."""
-    reg = app_dbs.select(*NS).distinct()
-    if fits(reg):
-        reg = F.broadcast(reg)
-    return df.join(reg, list(NS), "left_semi")
+    """Rows of registered namespaces."""
+    return df.join(registered(app_dbs), list(NS), "left_semi")
 
 
 def with_registered_flag(df: DataFrame, app_dbs: DataFrame, name: str = "registered") -> DataFrame:
-    reg = app_dbs.select(*NS).distinct().withColumn(name, F.lit(True))
-    if fits(reg):
-        reg = F.broadcast(reg)
+    reg = registered(app_dbs).withColumn(name, F.lit(True))
     return df.join(reg, list(NS), "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
@@ -43,7 +55,7 @@ def restrict_to(big: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     When the distinct keys fit in a broadcast, ``big`` is filtered while it
     is scanned, with no shuffle; otherwise the semi join shuffles both sides.
     """
-    k = keys.select(*on).distinct()
-    if fits(k):
-        return big.join(F.broadcast(k), on, "left_semi")
-    return big.join(k, on, "left_semi")
+    k = small_distinct(keys, on)
+    if k is not None:
+        return big.join(k, on, "left_semi")
+    return big.join(keys.select(*on).distinct(), on, "left_semi")

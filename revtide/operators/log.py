@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtide.functions.revisions import generation, rev_prefix
-from revtide.operators.joins import fits, registry
+from revtide.operators.joins import registered, registry
 from revtide.operators.numbering import positions, seq_bucket
 from revtide.schema import KEY, NS
 
@@ -230,9 +230,7 @@ AUDIT_HORIZON = "2025-04-01T00:00:00Z"
 
 def validate_revstore(log: DataFrame, app_dbs: DataFrame, horizon=AUDIT_HORIZON) -> DataFrame:
     """One row per (log row, broken rule)."""
-    reg = app_dbs.select(*NS).distinct().withColumn("_reg", F.lit(True))
-    if fits(reg):
-        reg = F.broadcast(reg)
+    reg = registered(app_dbs).withColumn("_reg", F.lit(True))
     dup = log.groupBy("global_seq").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     j = log.join(reg, list(NS), "left").join(dup, ["global_seq"], "left")
     g = generation("rev")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtide.functions import records as R
-from revtide.operators.joins import fits, only_registered, restrict_to
+from revtide.operators.joins import only_registered, restrict_to, small_distinct
 from revtide.operators.log import heads
 from revtide.schema import KEY, LOCAL_PREFIX, NS
 
@@ -33,11 +33,11 @@ def known_pairs(pairs: DataFrame, log: DataFrame) -> DataFrame:
     otherwise both sides are shuffled on (KEY, rev).
     """
     on = [*KEY, "rev"]
-    p = pairs.select(*on).distinct()
+    p = small_distinct(pairs, on)
     l = log.select(*on)
-    if fits(p):
-        return l.join(F.broadcast(p), on, "left_semi").distinct()
-    return l.join(p, on, "left_semi").distinct()
+    if p is not None:
+        return l.join(p, on, "left_semi").distinct()
+    return l.join(pairs.select(*on).distinct(), on, "left_semi").distinct()
 
 
 def revs_diff(requests: DataFrame, log: DataFrame, app_dbs: DataFrame) -> DataFrame:

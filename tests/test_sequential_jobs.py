@@ -93,3 +93,19 @@ def test_replicate_converges_and_resumes(spark, data_root, out_dir):
     assert got == want
     second = replicate(spark, folder, out_dir).collect()
     assert second == [] or all(r.entries == 0 for r in second)
+
+
+def test_capture_rerun_adds_nothing(spark, data_root, out_dir):
+    from revtide.plans.capture_jobs import capture_changes, capture_incremental
+    from revtide.sources.store import TableStore
+
+    folder = f"{data_root}/odd"
+    first = capture_changes(spark, folder, out_dir).count()
+    st = TableStore(spark, folder, out_dir)
+    log_rows, ck_rows = st.read("revstore").count(), st.read("checkpoints").count()
+    assert first > 0
+    assert capture_changes(spark, folder, out_dir).count() == 0
+    assert capture_incremental(spark, folder, out_dir).count() == 0
+    assert (st.read("revstore").count(), st.read("checkpoints").count()) == (log_rows, ck_rows)
+    seqs = st.read("revstore").groupBy("appid", "dbname").agg(F.count("*").alias("n"), F.max("global_seq").alias("m"))
+    assert seqs.count() > 0
