@@ -234,7 +234,7 @@ def capture_round(valid: DataFrame, log: DataFrame, max_global_seq: int) -> Data
     return numbered.select(*KEY, "change", "generation", "rev", "last_update", "seq", "global_seq")
 
 
-def capture_rounds(valid: DataFrame, log: DataFrame, round_col: str = "round") -> DataFrame:
+def capture_rounds(valid: DataFrame, heads_now: DataFrame, round_col: str = "round") -> DataFrame:
     """Several capture rounds at once, one per value of ``round_col``, in
     ascending order, each against the log as the earlier rounds left it.
 
@@ -243,17 +243,16 @@ def capture_rounds(valid: DataFrame, log: DataFrame, round_col: str = "round") -
     differed, and it was equal otherwise). So each round only compares with
     the previous round that had records for the document, or with the head
     before the first round, and the generation grows by one per change.
-    Returns KEY, round, change, generation, rev (not yet numbered) and
-    last_update.
+    ``heads_now`` holds the head (rev, last_update) of each KEY before the
+    first round, as ``revtide.operators.log.heads`` returns it. Returns KEY,
+    round, change, generation, rev (not yet numbered) and last_update.
     """
     from pyspark.sql import Window
 
-    from revtide.operators.log import heads
-
     best = valid.groupBy(*KEY, round_col).agg(
         F.max(F.struct("last_update", "polled_at", "record")).alias("b")
     ).select(*KEY, round_col, F.col("b.last_update").alias("last_update"))
-    h = heads(log).select(
+    h = heads_now.select(
         *KEY, F.col("rev").alias("head_rev"), F.col("last_update").alias("head_last_update")
     )
     j = best.join(h, list(KEY), "left")

@@ -75,6 +75,21 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no data")
         return self.spark.read.parquet(*paths)
 
+    def read_base(self, name: str) -> DataFrame:
+        """The table as it was before this store appended to it."""
+        snaps = self.snapshots(name)
+        if snaps:
+            return self.spark.read.parquet(snaps[0])
+        return self.spark.read.parquet(table_path(self.base, name))
+
+    def read_segments(self, name: str, exclude: tuple[str, ...] = ()) -> DataFrame | None:
+        """Only the rows appended by this store, or None before the first append."""
+        paths = [
+            s for s in self.segments(name)
+            if s.rsplit("/", 1)[-1] not in exclude and self.exists(f"{s}/_SUCCESS")
+        ]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def append(self, name: str, rows: DataFrame, segment: str) -> DataFrame:
         """Write ``rows`` as segment ``segment`` of ``name``; return them as read back."""
         path = f"{self.out}/{name}/segments/{segment}"

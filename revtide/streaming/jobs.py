@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from revtide.operators import apply as P
 from revtide.operators import capture as C
-from revtide.operators.joins import only_registered
-from revtide.operators.log import feed_lengths
+from revtide.operators.joins import only_registered, restrict_to
+from revtide.operators.log import feed_lengths, heads
 from revtide.operators.numbering import positions, seq_bucket
 from revtide.plans.common import max_global_seq, store
 from revtide.schema import CHECKPOINT_COLUMNS, NS, REVSTORE_COLUMNS
@@ -61,16 +61,49 @@ def day_end(day_col: str = "batch_day") -> F.Column:
     return (F.col(day_col).cast("timestamp") + F.expr("INTERVAL 1 DAY")) - F.expr("INTERVAL 1 MICROSECOND")
 
 
+def log_start(st: TableStore):
+    """Heads, feed ends and greatest global_seq of the log as it was before
+    the stream's first batch, computed once and kept in the store."""
+    base = f"{st.out}/log_start"
+    if not st.exists(f"{base}/max/_SUCCESS"):
+        log = st.read_base("revstore")
+        st.write("log_start/heads", heads(log))
+        st.write("log_start/ends", feed_lengths(log))
+        st.write("log_start/max", log.agg(F.coalesce(F.max("global_seq"), F.lit(0)).alias("m")))
+    read = st.spark.read.parquet
+    return read(f"{base}/heads"), read(f"{base}/ends"), int(read(f"{base}/max").collect()[0]["m"])
+
+
+def log_state(st: TableStore, keys: DataFrame, seg: str):
+    """Heads of ``keys``, feed ends and greatest global_seq of the log now.
+
+    The start of the log is read from ``log_start``; only the segments the
+    stream appended itself are added, so a micro-batch does not aggregate
+    the whole log again.
+    """
+    start_heads, start_ends, start_max = log_start(st)
+    own = st.read_segments("revstore", exclude=(seg,))
+    cols = ["appid", "dbname", "id", "rev", "global_seq", "last_update"]
+    cand = restrict_to(start_heads.select(*cols), keys, ["appid", "dbname", "id"])
+    ends = start_ends
+    top = start_max
+    if own is not None:
+        cand = cand.unionByName(restrict_to(own.select(*cols), keys, ["appid", "dbname", "id"]))
+        ends = ends.unionByName(feed_lengths(own)).groupBy(*NS).agg(F.sum("last_seq").alias("last_seq"))
+        top = max(top, max_global_seq(own))
+    return heads(cand), ends, top
+
+
 def capture_batch(st: TableStore, app_dbs: DataFrame, rows: DataFrame, seg: str) -> None:
     """Capture rounds for one micro-batch: one round per UTC day of polled_at."""
     parsed = C.parse_updates(only_registered(rows, app_dbs)).withColumn("batch_day", F.to_date("polled_at"))
     parsed = st.write(f"parsed/{seg}", parsed)
     rejects = parsed.where(~F.col("valid")).select(*NS, "polled_at", "collection", "record", "reason")
     st.append("app_updates_rejects", rejects, seg)
-    log = st.read("revstore", exclude=(seg,))
-    minted = st.write(f"minted/{seg}", C.capture_rounds(parsed.where("valid"), log, "batch_day"))
-    lengths = feed_lengths(log)
-    captured = C.number_new_revisions(minted, lengths, max_global_seq(log), "batch_day")
+    valid = parsed.where("valid")
+    heads_now, lengths, top = log_state(st, valid.select("appid", "dbname", "id"), seg)
+    minted = st.write(f"minted/{seg}", C.capture_rounds(valid, heads_now, "batch_day"))
+    captured = C.number_new_revisions(minted, lengths, top, "batch_day")
     captured = st.append("capture_stream", captured, seg)
     st.append("revstore", captured.select(*REVSTORE_COLUMNS), seg)
 
