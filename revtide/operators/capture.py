@@ -76,11 +76,12 @@ def normalize_timestamps(updates: DataFrame) -> DataFrame:
 def dedupe_source(valid: DataFrame) -> DataFrame:
     """One record per KEY: the latest last_update, then the latest poll.
 
-    Remaining ties are broken by the record text so the choice is stable.
+    Remaining ties are broken by a 64-bit hash of the record text, so the
+    choice is stable without shuffling whole records.
     """
-    best = F.max(F.struct("last_update", "polled_at", "record", "collection"))
+    best = F.max(F.struct("last_update", "polled_at", F.xxhash64("record").alias("h")))
     return valid.groupBy(*KEY).agg(best.alias("b"), F.count(F.lit(1)).alias("polls")).select(
-        *KEY, "b.last_update", "b.polled_at", "b.record", "b.collection", "polls"
+        *KEY, "b.last_update", "b.polled_at", "polls"
     )
 
 
@@ -250,7 +251,7 @@ def capture_rounds(valid: DataFrame, heads_now: DataFrame, round_col: str = "rou
     from pyspark.sql import Window
 
     best = valid.groupBy(*KEY, round_col).agg(
-        F.max(F.struct("last_update", "polled_at", "record")).alias("b")
+        F.max(F.struct("last_update", "polled_at")).alias("b")
     ).select(*KEY, round_col, F.col("b.last_update").alias("last_update"))
     h = heads_now.select(
         *KEY, F.col("rev").alias("head_rev"), F.col("last_update").alias("head_last_update")

@@ -59,9 +59,13 @@ def serve_pages(requests: DataFrame, numbered: DataFrame, lengths: DataFrame, bi
     return page.unionByName(empty)
 
 
-def serve_changes_feed(requests: DataFrame, numbered: DataFrame, app_dbs: DataFrame) -> DataFrame:
+def serve_changes_feed(requests: DataFrame, numbered: DataFrame, app_dbs: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
+    """Every request's page. ``lengths`` (last_seq per namespace) defaults to
+    the greatest position of ``numbered``; passing counts of the raw log
+    avoids numbering it twice."""
     req = effective_requests(only_registered(requests, app_dbs))
-    lengths = numbered.groupBy(*NS).agg(F.max("seq").alias("last_seq"))
+    if lengths is None:
+        lengths = numbered.groupBy(*NS).agg(F.max("seq").alias("last_seq"))
     out = serve_pages(req, numbered, lengths)
     return out.select(
         "session_id", "requested_at", *NS, "since", "page_limit", "seq", "id", "rev", "last_seq"

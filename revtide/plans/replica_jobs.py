@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revtide.operators import feed as FD
 from revtide.operators import local as LC
 from revtide.operators import lookup as LK
-from revtide.operators.log import sequence_log
+from revtide.operators.log import feed_lengths, sequence_log
 from revtide.operators.split import split_local as _split_local
 from revtide.plans.common import Tables, store
 from revtide.schema import LOCALDOC_COLUMNS
@@ -24,7 +24,9 @@ def changes_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_changes_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return FD.serve_changes_feed(t.feed_requests, sequence_log(t.revstore), t.app_dbs)
+    return FD.serve_changes_feed(
+        t.feed_requests, sequence_log(t.revstore), t.app_dbs, feed_lengths(t.revstore)
+    )
 
 
 def catch_up_feed(spark: SparkSession, folder: str) -> DataFrame:
