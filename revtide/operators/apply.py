@@ -271,7 +271,8 @@ def reconcile_batches(writes: DataFrame, log: DataFrame) -> DataFrame:
     route = F.when(F.col("outcome") == "applied", F.when(F.col("deleted"), "delete").when(
         F.col("generation") == 1, "create").otherwise("update"))
     return o.withColumn("route", route).select(
-        *BATCH, *KEY, "rev", "generation", "outcome", "route", "_order", "batch_ts", "pos", "deleted", "doc"
+        *BATCH, *KEY, "rev", "generation", "outcome", "route", "_order", "batch_ts", "pos", "deleted", "doc",
+        F.col("_win_rev").alias("winner_rev"), F.col("_before").alias("generation_before"),
     )
 
 
@@ -279,6 +280,18 @@ def push_outcomes(reconciled: DataFrame) -> DataFrame:
     return reconciled.select(*BATCH, *KEY, "rev", "generation", "outcome", "route")
 
 
+def push_conflicts(reconciled: DataFrame) -> DataFrame:
+    """Pushed revisions that lost their batch, with the batch winner, or
+    were refused as stale, with the generation the log already held."""
+    c = reconciled.where(F.col("outcome").isin("lost", "stale"))
+    return c.select(
+        *BATCH, *KEY, "rev", "generation", "outcome",
+        F.when(F.col("outcome") == "lost", F.col("winner_rev")).alias("winner_rev"),
+        F.when(F.col("outcome") == "stale", F.col("generation_before")).cast("bigint").alias("stored_generation"),
+        "batch_ts",
+    )
+
+
 def logged_revisions(reconciled: DataFrame, max_global_seq: int) -> DataFrame:
     """Lost, stale and applied revisions as new log rows, numbered after
     ``max_global_seq`` in batch order, then pos."""

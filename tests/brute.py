@@ -109,6 +109,11 @@ def capture_by_day(updates, revstore, registered):
     return out
 
 
+# Filled by push_docs: the winner rev of a lost revision, or the stored
+# generation that made a winner stale, by (batch, KEY, rev).
+lost_to = {}
+
+
 def push_docs(bulk_docs, revstore, registered):
     """Outcome per (batch, KEY, rev) of pushes applied one batch at a time."""
     rows = {tuple(sorted(r.items())) for r in bulk_docs}
@@ -139,6 +144,7 @@ def push_docs(bulk_docs, revstore, registered):
         batches.setdefault((w["session_id"], w["request_no"]), []).append(w)
     order = sorted(batches, key=lambda b: (min(utc(w["received_at"]) for w in batches[b]), *b))
     out = []
+    lost_to.clear()
     for b in order:
         per_rev = {}
         for w in batches[b]:
@@ -161,8 +167,10 @@ def push_docs(bulk_docs, revstore, registered):
             k = (*kk, w["rev"])
             if winners[kk] is not w:
                 out.append((*b, *k, w["generation"], "lost", None))
+                lost_to[(*b, *k)] = winners[kk]["rev"]
             elif top.get(kk, 0) > w["generation"]:
                 out.append((*b, *k, w["generation"], "stale", None))
+                lost_to[(*b, *k)] = top.get(kk, 0)
             else:
                 route = "delete" if w["deleted"] else ("create" if w["generation"] == 1 else "update")
                 out.append((*b, *k, w["generation"], "applied", route))

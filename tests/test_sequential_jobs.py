@@ -109,3 +109,18 @@ def test_capture_rerun_adds_nothing(spark, data_root, out_dir):
     assert (st.read("revstore").count(), st.read("checkpoints").count()) == (log_rows, ck_rows)
     seqs = st.read("revstore").groupBy("appid", "dbname").agg(F.count("*").alias("n"), F.max("global_seq").alias("m"))
     assert seqs.count() > 0
+
+
+@pytest.mark.parametrize("sub", FOLDERS)
+def test_push_conflicts_match_batch_by_batch(spark, data_root, sub):
+    from revtide.plans.push_jobs import push_conflicts
+
+    folder = f"{data_root}/{sub}"
+    outcomes = _push_expected(spark, folder)
+    want = sorted(
+        (*o[:7], o[7], brute.lost_to[o[:6]] if o[7] == "lost" else None, brute.lost_to[o[:6]] if o[7] == "stale" else None)
+        for o in outcomes if o[7] in ("lost", "stale")
+    )
+    cols = ["session_id", "request_no", "appid", "dbname", "id", "rev", "generation", "outcome", "winner_rev", "stored_generation"]
+    got = sorted(tuple(r[c] for c in cols) for r in push_conflicts(spark, folder).collect())
+    assert got == want and len(got) > 0
