@@ -300,7 +300,7 @@ def logged_revisions(reconciled: DataFrame, max_global_seq: int) -> DataFrame:
     logged = reconciled.where(F.col("outcome") != "known")
     numbered = positions(
         logged, [], ["_order", "pos", "id", "rev"],
-        F.shiftright(F.unix_micros("batch_ts"), 32), name="_n",
+        F.shiftright(F.unix_micros("batch_ts"), 26), name="_n",
     )
     return numbered.select(
         *KEY, "rev",

@@ -189,24 +189,32 @@ def number_new_revisions(new: DataFrame, lengths: DataFrame, max_global_seq: int
     """Feed positions and global_seq values for new revisions.
 
     Within a namespace new rows follow (round, last_update, id) and continue
-    after its last_seq. global_seq continues above ``max_global_seq`` in
-    (round, appid, dbname, last_update, id) order, so ordering a namespace
-    by global_seq gives the same order as its feed positions.
+    after its last_seq. Each (round, namespace) block of new rows takes the
+    next range of global_seq values above ``max_global_seq``, blocks in
+    (round, appid, dbname) order, so ordering a namespace by global_seq gives
+    the same order as its feed positions. Only the small table of block
+    sizes is scanned in order as a whole.
     """
+    from pyspark.sql import Window
+
     pre = [round_col] if round_col else []
     time_bucket = F.shiftright(F.unix_micros("last_update"), 32)
     ranked = positions(
         new, list(NS), [*pre, "last_update", "id"],
         F.struct(*[F.col(c) for c in pre], time_bucket), name="_rank",
     )
-    ranked = positions(
-        ranked, [], [*pre, "appid", "dbname", "last_update", "id"],
-        F.struct(*[F.col(c) for c in pre], "appid", "dbname", time_bucket), name="_g",
+    blocks = new.groupBy(*pre, *NS).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = blocks.select(
+        *pre, *NS,
+        F.coalesce(F.sum("_n").over(Window.orderBy(*pre, *NS).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_block"),
+        F.coalesce(F.sum("_n").over(Window.partitionBy(*NS).orderBy(*pre).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_ns_before")
+        if pre else F.lit(0).cast("bigint").alias("_ns_before"),
     )
-    j = ranked.join(lengths, list(NS), "left")
+    j = ranked.join(blocks, [*pre, *NS]).join(lengths, list(NS), "left")
+    in_block = F.col("_rank") - F.col("_ns_before")
     return j.withColumn("seq", (F.coalesce("last_seq", F.lit(0)) + F.col("_rank")).cast("bigint")).withColumn(
-        "global_seq", (F.lit(max_global_seq) + F.col("_g")).cast("bigint")
-    ).drop("_rank", "_g", "last_seq")
+        "global_seq", (F.lit(max_global_seq) + F.col("_block") + in_block).cast("bigint")
+    ).drop("_rank", "_block", "_ns_before", "last_seq")
 
 
 def capture_minted(valid: DataFrame, log: DataFrame) -> DataFrame:

@@ -124,3 +124,20 @@ def test_push_conflicts_match_batch_by_batch(spark, data_root, sub):
     cols = ["session_id", "request_no", "appid", "dbname", "id", "rev", "generation", "outcome", "winner_rev", "stored_generation"]
     got = sorted(tuple(r[c] for c in cols) for r in push_conflicts(spark, folder).collect())
     assert got == want and len(got) > 0
+
+
+def test_captured_positions_agree_with_log_order(spark, data_root, out_dir):
+    """Feed positions reported by the capture stream equal the positions the
+    log gives the same rows when numbered again by global_seq."""
+    from revtide.operators.log import sequence_log
+    from revtide.sources.store import TableStore
+
+    folder = f"{data_root}/sf0.001"
+    captured = capture_changes_stream(spark, folder, out_dir)
+    renumbered = sequence_log(TableStore(spark, folder, out_dir).read("revstore"))
+    j = captured.join(renumbered, ["appid", "dbname", "id", "rev"]).select(
+        captured.seq.alias("reported"), renumbered.seq.alias("renumbered")
+    )
+    rows = j.collect()
+    assert len(rows) == captured.count() > 0
+    assert all(r.reported == r.renumbered for r in rows)
