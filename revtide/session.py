@@ -18,9 +18,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only a local-mode session without one gets a fresh temporary
-    folder; a cluster session must name a shared folder.
+    It is read from ``spark.checkpoint.dir`` or the context's checkpoint
+    directory. Only a local-mode session without either gets a fresh
+    temporary folder, set as the context's checkpoint directory; a cluster
+    session must name a shared folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -32,10 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster"
             )
-        root = tempfile.mkdtemp(prefix="revtide-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc._jsc.sc().getCheckpointDir().isDefined():
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="revtide-"))
+        root = sc._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
