@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revtide.functions import records as R
 from revtide.functions.revisions import generation
-from revtide.operators.joins import only_registered, restrict_to, with_registered_flag
+from revtide.operators.joins import only_registered, restrict_to, small_distinct, with_registered_flag
 from revtide.schema import KEY, LOCAL_PREFIX, NS
 
 BATCH = ["session_id", "request_no"]
@@ -173,6 +173,15 @@ def stale_push_report(gated: DataFrame) -> DataFrame:
     return r.withColumn("stale_ratio", (F.col("stale") / F.col("winners")).cast("double"))
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` minus the documents in ``keys``. A key set that passes the
+    size check is broadcast, so ``rows`` is filtered while it is scanned."""
+    k = small_distinct(keys, list(KEY))
+    if k is not None:
+        return rows.join(k, list(KEY), "left_anti")
+    return rows.join(keys.select(*KEY).distinct(), list(KEY), "left_anti")
+
+
 def stripped_body(doc="doc") -> F.Column:
     """The pushed body without members whose names start with '_'."""
     return R.to_json_text(R.without_members(R.as_member_map(doc), prefix="_"))
@@ -194,7 +203,7 @@ def apply_changes(app_rows: DataFrame, writes: DataFrame) -> DataFrame:
         F.max(F.struct("received_at", "session_id", "request_no", "pos", "deleted", "doc")).alias("w")
     ).select(*KEY, "w.received_at", "w.deleted", "w.doc")
     written = last.select(*KEY)
-    kept = app_rows.join(written, list(KEY), "left_anti")
+    kept = without_keys(app_rows, written)
     prior = restrict_to(app_rows, written, list(KEY)).groupBy(*KEY).agg(
         F.max(F.struct("last_update", "collection")).alias("p")
     ).select(*KEY, F.col("p.collection").alias("_old_collection"))
@@ -328,7 +337,7 @@ def apply_winners(app_rows: DataFrame, applied: DataFrame) -> DataFrame:
         F.max(F.when(F.col("deleted"), F.col("_order"))).alias("_last_delete"),
     )
     written = last.select(*KEY)
-    kept = app_rows.join(written, list(KEY), "left_anti")
+    kept = without_keys(app_rows, written)
     prior = restrict_to(app_rows, written, list(KEY)).groupBy(*KEY).agg(
         F.max(F.struct("last_update", "collection")).alias("p")
     ).select(*KEY, F.col("p.collection").alias("_old_collection"))

@@ -34,7 +34,7 @@ def serve_pages(requests: DataFrame, numbered: DataFrame, lengths: DataFrame, bi
     greatest seq on the page, or since when it is empty.
     """
     r = requests.join(lengths, list(NS), "left").withColumn("_end", F.coalesce("last_seq", F.lit(0))).drop("last_seq")
-    hi = F.least(F.col("since") + F.col("page_limit"), F.col("_end"))
+    hi = F.least(F.try_add(F.col("since"), F.col("page_limit")), F.col("_end"))
     r = r.withColumn("_hi", hi)
     nonempty = (F.col("page_limit") > 0) & (F.col("since") < F.col("_end"))
     req_cols = [c for c in requests.columns]
