@@ -16,10 +16,12 @@ REPLICA_ID = "revtide-replica"
 REPLICATION_TS = "2025-04-01T00:00:00Z"
 
 
-def _read(st: TableStore, name: str, like: DataFrame) -> DataFrame:
-    """A replica table, empty with the source's schema before the first round."""
-    if st.segments(name) or st.snapshots(name):
-        return st.read(name)
+def _read(st: TableStore, name: str, like: DataFrame, label: str) -> DataFrame:
+    """A replica table without the output of round ``label`` (so a replayed
+    round sees what it saw the first time); empty with the source's schema
+    before the first round."""
+    if [s for s in st.segments(name) if not s.endswith("/" + label)] or st.snapshots(name, (label,)):
+        return st.read(name, exclude=(label,))
     return st.spark.createDataFrame([], like.schema)
 
 
@@ -32,9 +34,9 @@ def replicate(spark: SparkSession, folder: str, out: str | None = None, replica_
     st = TableStore(spark, None, out or run_folder(spark, "replicate"))
     n = len(st.segments("replication_rounds"))
     label = f"{n:06d}-round"
-    dst_log = _read(st, "revstore", t.revstore.select(*REVSTORE_COLUMNS))
-    dst_rows = _read(st, "app_rows", t.app_rows.select(*APP_ROW_COLUMNS))
-    dst_local = _read(st, "localdocs", t.localdocs.select(*LOCALDOC_COLUMNS))
+    dst_log = _read(st, "revstore", t.revstore.select(*REVSTORE_COLUMNS), label)
+    dst_rows = _read(st, "app_rows", t.app_rows.select(*APP_ROW_COLUMNS), label)
+    dst_local = _read(st, "localdocs", t.localdocs.select(*LOCALDOC_COLUMNS), label)
     entries, writes = RP.replication_round(
         t.revstore, t.app_rows, dst_log, dst_local, t.app_dbs, replica_id, ts(REPLICATION_TS)
     )

@@ -52,16 +52,22 @@ class TableStore:
     def segments(self, name: str) -> list[str]:
         return self._children(f"{self.out}/{name}/segments")
 
-    def snapshots(self, name: str) -> list[str]:
-        return [p for p in self._children(f"{self.out}/{name}/snapshots") if self.exists(f"{p}/_SUCCESS")]
+    def snapshots(self, name: str, exclude: tuple[str, ...] = ()) -> list[str]:
+        """Complete snapshots of ``name`` in order, leaving out those written
+        by the steps named in ``exclude``."""
+        return [
+            p for p in self._children(f"{self.out}/{name}/snapshots")
+            if p.rsplit("/", 1)[-1].split("-", 1)[-1] not in exclude and self.exists(f"{p}/_SUCCESS")
+        ]
 
     def read(self, name: str, exclude: tuple[str, ...] = ()) -> DataFrame:
         """The current content of table ``name``: its latest snapshot (or
         the base data) plus every segment appended since.
 
-        Segments named in ``exclude`` are left out, so that a step being
-        replayed does not see its own earlier output."""
-        snaps = self.snapshots(name)
+        Segments and snapshots written by the steps named in ``exclude`` are
+        left out, so that a step being replayed does not see its own earlier
+        output."""
+        snaps = self.snapshots(name, exclude)
         if snaps:
             paths = [snaps[-1]]
         else:
@@ -99,12 +105,14 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame, label: str = "snapshot") -> DataFrame:
         """Write ``rows`` as the new full content of ``name``.
 
-        Each snapshot is a new folder, numbered after the existing ones, so
+        Each snapshot is a new folder numbered after the existing ones, so
         ``rows`` may be computed from the snapshot it replaces; readers move
-        to it once it is complete.
+        to it once it is complete. A step replayed with the same ``label``
+        rewrites its own snapshot.
         """
-        n = len(self._children(f"{self.out}/{name}/snapshots"))
-        path = f"{self.out}/{name}/snapshots/{n:06d}-{label}"
+        existing = self._children(f"{self.out}/{name}/snapshots")
+        mine = [p for p in existing if p.rsplit("/", 1)[-1].split("-", 1)[-1] == label]
+        path = mine[0] if mine else f"{self.out}/{name}/snapshots/{len(existing):06d}-{label}"
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 

@@ -141,3 +141,22 @@ def test_captured_positions_agree_with_log_order(spark, data_root, out_dir):
     rows = j.collect()
     assert len(rows) == captured.count() > 0
     assert all(r.reported == r.renumbered for r in rows)
+
+
+def test_replayed_push_step_writes_the_same_output(spark, data_root, out_dir):
+    """A push step run again under the same label, as after a failure
+    between its writes, gives the same outcomes and tables."""
+    from revtide.plans.common import Tables
+    from revtide.plans.push_jobs import run_push
+    from revtide.sources.store import TableStore
+
+    folder = f"{data_root}/sf0.001"
+    st = TableStore(spark, folder, out_dir)
+    t = Tables(spark, folder)
+    first = _outcomes(run_push(st, t.bulk_docs, t.app_dbs, "step-1"))
+    log_rows = sorted(map(tuple, st.read("revstore").collect()), key=str)
+    table_rows = sorted(map(tuple, st.read("app_rows").collect()), key=str)
+    again = _outcomes(run_push(st, t.bulk_docs, t.app_dbs, "step-1"))
+    assert again == first == _push_expected(spark, folder)
+    assert sorted(map(tuple, st.read("revstore").collect()), key=str) == log_rows
+    assert sorted(map(tuple, st.read("app_rows").collect()), key=str) == table_rows
