@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from revtide.functions import records as R
 from revtide.functions.revisions import generation, mint_rev
-from revtide.operators.apply import BATCH
 from revtide.operators.joins import only_registered
 from revtide.operators.local import current_local_docs
 from revtide.operators.log import heads, sequence_log

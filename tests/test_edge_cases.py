@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from revtide.operators import apply as P
 from revtide.operators import capture as C
