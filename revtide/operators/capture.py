@@ -219,10 +219,16 @@ def number_new_revisions(new: DataFrame, lengths: DataFrame, max_global_seq: int
 
 def capture_minted(valid: DataFrame, log: DataFrame) -> DataFrame:
     """Documents whose latest valid record differs from their head, with
-    change, next generation and minted revision (not yet numbered)."""
+    change, next generation and minted revision (not yet numbered).
+
+    When the round's documents are few, as in an incremental round, only
+    their log rows are aggregated. ``valid`` should be materialized, since
+    the size check reads it.
+    """
+    from revtide.operators.joins import narrow_to
     from revtide.operators.log import heads
 
-    h = heads(log)
+    h = heads(narrow_to(log, valid, list(KEY)))
     cand = capture_candidates(valid, h).where(F.col("change") != "unchanged")
     return cand.withColumn(
         "rev",

@@ -59,3 +59,14 @@ def restrict_to(big: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     if k is not None:
         return big.join(k, on, "left_semi")
     return big.join(keys.select(*on).distinct(), on, "left_semi")
+
+
+def narrow_to(big: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``big`` narrowed to the ``on`` values of ``keys`` when those fit in a
+    broadcast, else ``big`` unchanged.
+
+    For steps whose later join matches the keys anyway: narrowing first only
+    saves work, so beyond the size limit no extra shuffle is spent on it.
+    """
+    k = small_distinct(keys, on)
+    return big.join(k, on, "left_semi") if k is not None else big
