@@ -98,6 +98,15 @@ def sequence_log(log: DataFrame) -> DataFrame:
     return out.select(*NS, "id", "rev", "global_seq", "last_update", "seq")
 
 
+def feed_range(log: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Log rows at feed positions lo..hi of their namespace, with ``seq``;
+    only the position buckets that meet the range are numbered."""
+    from revtide.operators.numbering import positions_between
+
+    out = positions_between(log, list(NS), ["global_seq", "id", "rev"], seq_bucket("global_seq"), lo, hi, name="seq")
+    return out.select(*NS, "id", "rev", "global_seq", "last_update", "seq")
+
+
 def feed_lengths(log: DataFrame) -> DataFrame:
     """last_seq of every namespace that has revisions."""
     return log.groupBy(*NS).agg(F.count(F.lit(1)).alias("last_seq"))

@@ -152,3 +152,39 @@ def as_of(
         "_row.*", F.coalesce("_inside", "_before").alias(name)
     )
     return out
+
+
+def positions_between(
+    df: DataFrame,
+    group: list[str],
+    order: list[str],
+    bucket: Column,
+    lo: int,
+    hi: int,
+    name: str = "pos",
+) -> DataFrame:
+    """Rows whose position (as ``positions`` gives it) lies in [lo, hi],
+    with that position.
+
+    Only the buckets whose range of positions meets [lo, hi] are ranked;
+    the others are filtered out while the input is scanned, using the small
+    table of per-bucket counts.
+    """
+    from revtide.operators.joins import fits
+
+    b = "_bucket"
+    d = df.withColumn(b, bucket)
+    counts = d.groupBy(*group, b).agg(F.count(F.lit(1)).alias("_n"))
+    wc = Window.partitionBy(*group).orderBy(b)
+    offsets = counts.select(
+        *group, b,
+        F.coalesce(F.sum("_n").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        "_n",
+    )
+    wanted = offsets.where((F.col("_offset") < hi) & (F.col("_offset") + F.col("_n") >= lo)).drop("_n")
+    if fits(wanted):
+        wanted = F.broadcast(wanted)
+    j = d.join(wanted, [*group, b])
+    wb = Window.partitionBy(*group, b).orderBy(*order)
+    out = j.withColumn(name, (F.row_number().over(wb) + F.col("_offset")).cast("bigint"))
+    return out.where(F.col(name).between(lo, hi)).drop(b, "_offset")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revtide.operators import feed as FD
 from revtide.operators import local as LC
 from revtide.operators import lookup as LK
-from revtide.operators.log import feed_lengths, sequence_log
+from revtide.operators.log import feed_lengths, feed_range, sequence_log
 from revtide.operators.split import split_local as _split_local
 from revtide.plans.common import Tables, store
 from revtide.schema import LOCALDOC_COLUMNS
@@ -19,7 +19,8 @@ PAGE_LIMIT = 100
 
 def changes_page(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return FD.changes_page(t.app_dbs, sequence_log(t.revstore), PAGE_SINCE, PAGE_LIMIT)
+    page = feed_range(t.revstore, PAGE_SINCE + 1, PAGE_SINCE + PAGE_LIMIT)
+    return FD.changes_page(t.app_dbs, page, PAGE_SINCE, PAGE_LIMIT)
 
 
 def serve_changes_feed(spark: SparkSession, folder: str) -> DataFrame:

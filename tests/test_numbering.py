@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from revtide.operators.numbering import as_of, positions, prior_max
+from revtide.operators.numbering import as_of, positions, positions_between, prior_max
 
 
 def _data(spark, n=400, seed=7):
@@ -62,3 +62,11 @@ def test_as_of_matches_scan(spark):
         c = [r for r in right if r[0] == g and p is not None and r[1] <= p]
         want[i] = max(((r[1], r[2]) for r in c), default=None)
     assert got == want
+
+
+def test_positions_between_matches_full_numbering(spark):
+    df, rows = _data(spark)
+    full = {r.tag: r.p for r in positions(df, ["g1"], ["o", "tag"], F.shiftright("o", 5), name="p").collect()}
+    for lo, hi in ((1, 10), (30, 75), (120, 400), (500, 600)):
+        got = {r.tag: r.p for r in positions_between(df, ["g1"], ["o", "tag"], F.shiftright("o", 5), lo, hi, name="p").collect()}
+        assert got == {k: v for k, v in full.items() if lo <= v <= hi}
