@@ -160,3 +160,12 @@ def test_replayed_push_step_writes_the_same_output(spark, data_root, out_dir):
     assert again == first == _push_expected(spark, folder)
     assert sorted(map(tuple, st.read("revstore").collect()), key=str) == log_rows
     assert sorted(map(tuple, st.read("app_rows").collect()), key=str) == table_rows
+
+
+def test_apply_changes_twice_gives_the_same_table(spark, data_root, out_dir):
+    from revtide.plans.push_jobs import apply_changes
+
+    folder = f"{data_root}/odd"
+    first = sorted(map(tuple, apply_changes(spark, folder, out_dir).collect()), key=str)
+    again = sorted(map(tuple, apply_changes(spark, folder, out_dir).collect()), key=str)
+    assert first == again and len(first) > 0
