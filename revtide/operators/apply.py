@@ -61,6 +61,7 @@ def replicated_writes(bulk_docs: DataFrame) -> DataFrame:
 
 
 def route_expr(deleted="deleted", rev="rev") -> F.Column:
+    """'delete' when deleted, else 'create' for a generation-1 rev, else 'update'."""
     return (
         F.when(F.col(deleted), "delete")
         .when(F.col(rev).startswith("1-"), "create")
@@ -69,17 +70,20 @@ def route_expr(deleted="deleted", rev="rev") -> F.Column:
 
 
 def route_writes(bulk_docs: DataFrame) -> DataFrame:
+    """Valid pushed documents labelled as the application receives them."""
     p = parse_pushed(bulk_docs).where("valid")
     return p.select(*NS, *BATCH, "pos", "id", "rev", route_expr().alias("route"))
 
 
 def to_records(bulk_docs: DataFrame) -> DataFrame:
+    """Pushed JSON objects with a string _id as application records: _id, _rev and _deleted leave the body."""
     p = parse_pushed(bulk_docs).where(F.col("is_object") & F.col("id").isNotNull())
     body = R.to_json_text(R.without_members(R.as_member_map("doc"), names=("_id", "_rev", "_deleted")))
     return p.select(*NS, *BATCH, "pos", "id", "rev", "deleted", body.alias("record"))
 
 
 def acknowledge(bulk_docs: DataFrame) -> DataFrame:
+    """One acknowledgement per distinct replicated push row; invalid documents are not ok."""
     p = parse_pushed(distinct_pushes(bulk_docs).where(~F.col("new_edits")))
     return p.select(
         *NS, *BATCH, "pos", "id", "rev",
@@ -105,6 +109,7 @@ def validate_pushed_docs(bulk_docs: DataFrame, app_dbs: DataFrame) -> DataFrame:
 
 
 def admit_bulk_docs(bulk_docs: DataFrame, app_dbs: DataFrame) -> DataFrame:
+    """Route of every distinct pushed row of a registered namespace."""
     p = parse_pushed(only_registered(distinct_pushes(bulk_docs), app_dbs))
     local = F.col("id").startswith(LOCAL_PREFIX)
     route = (
@@ -152,6 +157,7 @@ def stored_generations(keys: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def gate_stale(winners: DataFrame, log: DataFrame) -> DataFrame:
+    """Batch winners with the generation the log holds; a winner below it is not accepted (ties pass)."""
     s = stored_generations(winners, log).select(*KEY, "stored_generation")
     j = winners.join(s, list(KEY))
     return j.select(
@@ -161,6 +167,7 @@ def gate_stale(winners: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def stale_push_report(gated: DataFrame) -> DataFrame:
+    """Per namespace: winners, stale ones, ties and documents new to the log."""
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
@@ -286,6 +293,7 @@ def reconcile_batches(writes: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def push_outcomes(reconciled: DataFrame) -> DataFrame:
+    """One outcome per (batch, KEY, rev) of a reconciliation."""
     return reconciled.select(*BATCH, *KEY, "rev", "generation", "outcome", "route")
 
 
@@ -319,6 +327,7 @@ def logged_revisions(reconciled: DataFrame, max_global_seq: int) -> DataFrame:
 
 
 def applied_writes(reconciled: DataFrame) -> DataFrame:
+    """The applied winners of a reconciliation, with their batch order."""
     return reconciled.where(F.col("outcome") == "applied").select(
         *KEY, "_order", "batch_ts", "deleted", "doc", "rev"
     )

@@ -62,10 +62,12 @@ def parse_updates(updates: DataFrame) -> DataFrame:
 
 
 def valid_updates(updates: DataFrame) -> DataFrame:
+    """Polled rows with a valid record."""
     return parse_updates(updates).where("valid")
 
 
 def normalize_timestamps(updates: DataFrame) -> DataFrame:
+    """The kind and parsed value of last_update for every polled JSON object."""
     p = parse_updates(updates).where("is_object")
     return p.select(
         *NS, "polled_at", "record", "kind", "last_update",

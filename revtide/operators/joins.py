@@ -45,6 +45,7 @@ def only_registered(df: DataFrame, app_dbs: DataFrame) -> DataFrame:
 
 
 def with_registered_flag(df: DataFrame, app_dbs: DataFrame, name: str = "registered") -> DataFrame:
+    """``df`` with a boolean column telling whether its namespace is registered."""
     reg = registered(app_dbs).withColumn(name, F.lit(True))
     return df.join(reg, list(NS), "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 

@@ -52,6 +52,7 @@ def heads(log: DataFrame) -> DataFrame:
 
 
 def head_revisions(log: DataFrame) -> DataFrame:
+    """Head of every KEY with its generation and whether it is below the KEY's highest one."""
     s = document_summary(log)
     hg = generation(F.col("head.rev"))
     return s.select(
@@ -66,6 +67,7 @@ def head_revisions(log: DataFrame) -> DataFrame:
 
 
 def winning_revisions(log: DataFrame) -> DataFrame:
+    """Winner of every KEY with a well-formed revision, and whether it is the head."""
     s = document_summary(log).where(F.col("winner").isNotNull())
     return s.select(
         *KEY,
@@ -177,6 +179,7 @@ def heads_as_of(log: DataFrame, as_of) -> DataFrame:
 
 
 def namespace_daily_activity(log: DataFrame) -> DataFrame:
+    """Per namespace and UTC day: revisions, documents and documents first seen."""
     day = F.to_date("last_update").alias("day")
     daily = log.groupBy(*NS, day).agg(
         F.count(F.lit(1)).alias("revisions"), F.count_distinct("id").alias("documents")
@@ -256,6 +259,7 @@ def validate_revstore(log: DataFrame, app_dbs: DataFrame, horizon=AUDIT_HORIZON)
 
 
 def checkpoint_audit(checkpoints: DataFrame, log: DataFrame, app_dbs: DataFrame) -> DataFrame:
+    """Per namespace in the checkpoints or the registry: checkpoints past the feed end and running backwards."""
     from revtide.operators.numbering import prior_max
 
     ck = prior_max(

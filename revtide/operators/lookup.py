@@ -41,12 +41,14 @@ def known_pairs(pairs: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def revs_diff(requests: DataFrame, log: DataFrame, app_dbs: DataFrame) -> DataFrame:
+    """Distinct offered (session, KEY, rev) of registered namespaces that the log lacks."""
     o = offers(only_registered(requests, app_dbs))
     known = known_pairs(o, log)
     return o.join(known, [*KEY, "rev"], "left_anti").select("session_id", *KEY, "rev")
 
 
 def revs_diff_grouped(requests: DataFrame, log: DataFrame, app_dbs: DataFrame) -> DataFrame:
+    """Per offered (session, KEY): the sorted missing revisions, empty when none."""
     reg = only_registered(requests, app_dbs).where(F.col("id").isNotNull())
     ids = reg.select("session_id", *KEY).distinct()
     missing = revs_diff(requests, log, app_dbs)
@@ -58,6 +60,7 @@ def revs_diff_grouped(requests: DataFrame, log: DataFrame, app_dbs: DataFrame) -
 
 
 def diff_summary(requests: DataFrame, log: DataFrame, app_dbs: DataFrame) -> DataFrame:
+    """Per namespace: sessions, offers, missing and known offers."""
     o = offers(only_registered(requests, app_dbs))
     known = known_pairs(o, log).withColumn("_known", F.lit(1))
     j = o.join(known, [*KEY, "rev"], "left")
@@ -85,6 +88,7 @@ def document_json(doc, id_col, rev_col):
 
 
 def fetch_docs(requests: DataFrame, app_rows: DataFrame) -> DataFrame:
+    """Application rows whose KEY was requested."""
     keys = requests.select(*NS, F.col("key").alias("id")).distinct()
     return restrict_to(app_rows, keys, list(KEY)).select(
         *NS, "collection", "id", "last_update", "doc"
@@ -92,6 +96,7 @@ def fetch_docs(requests: DataFrame, app_rows: DataFrame) -> DataFrame:
 
 
 def all_docs(requests: DataFrame, app_rows: DataFrame, log: DataFrame, app_dbs: DataFrame) -> DataFrame:
+    """Per distinct requested key with a body: the body with _id and the head _rev, and rows per session."""
     req = (
         only_registered(requests, app_dbs)
         .where((F.col("key") != "") & ~F.col("key").startswith(LOCAL_PREFIX))
@@ -124,10 +129,12 @@ def _pair_status(pairs: DataFrame, app_rows: DataFrame, log: DataFrame) -> DataF
 
 
 def request_pairs(requests: DataFrame) -> DataFrame:
+    """Distinct requested (session, KEY, rev) pairs."""
     return requests.select("session_id", *KEY, "rev").distinct()
 
 
 def bulk_get(requests: DataFrame, log: DataFrame, app_rows: DataFrame, app_dbs: DataFrame) -> DataFrame:
+    """Per distinct requested pair: the document when it is the head with a body, else the reason."""
     pairs = request_pairs(only_registered(requests, app_dbs))
     s = _pair_status(pairs, app_rows, log)
     return s.select(
@@ -137,6 +144,7 @@ def bulk_get(requests: DataFrame, log: DataFrame, app_rows: DataFrame, app_dbs:
 
 
 def bulk_get_summary(requests: DataFrame, log: DataFrame, app_rows: DataFrame, app_dbs: DataFrame) -> DataFrame:
+    """Per namespace: requested pairs by outcome."""
     pairs = request_pairs(only_registered(requests, app_dbs))
     s = _pair_status(pairs, app_rows, log)
 
@@ -153,6 +161,7 @@ def bulk_get_summary(requests: DataFrame, log: DataFrame, app_rows: DataFrame, a
 
 
 def current_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Distinct requested pairs whose rev is the document's head."""
     pairs = request_pairs(requests)
     keys = pairs.select(*KEY).distinct()
     h = heads(restrict_to(log, keys, list(KEY))).select(*KEY, "rev")
@@ -160,12 +169,14 @@ def current_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def unserved_requests(requests: DataFrame, log: DataFrame, app_rows: DataFrame) -> DataFrame:
+    """Distinct requested pairs that cannot be served."""
     pairs = request_pairs(requests)
     s = _pair_status(pairs, app_rows, log)
     return s.where(~F.col("ok")).select("session_id", *KEY, "rev")
 
 
 def to_documents(app_rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Application rows with a body as documents with _id and the head _rev."""
     rows = app_rows.where(F.col("doc").isNotNull())
     keys = rows.select(*KEY).distinct()
     h = heads(restrict_to(log, keys, list(KEY))).select(*KEY, "rev")
@@ -174,6 +185,7 @@ def to_documents(app_rows: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def untracked_rows(app_rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Application rows whose KEY the log never had."""
     logged = log.select(*KEY).distinct()
     return app_rows.join(logged, list(KEY), "left_anti").select(
         *NS, "collection", "id", "last_update", "doc"
@@ -181,6 +193,7 @@ def untracked_rows(app_rows: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def orphan_heads(log: DataFrame, app_rows: DataFrame) -> DataFrame:
+    """Heads of documents without an application row."""
     from revtide.functions.revisions import generation
     from revtide.operators.log import document_summary
 
@@ -196,6 +209,7 @@ def orphan_heads(log: DataFrame, app_rows: DataFrame) -> DataFrame:
 
 
 def initial_snapshot(log: DataFrame, app_rows: DataFrame, app_dbs: DataFrame) -> DataFrame:
+    """Every registered document with a head and a body: head rev, feed position and body."""
     from revtide.operators.log import sequence_log
 
     numbered = sequence_log(only_registered(log, app_dbs))

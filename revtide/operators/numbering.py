@@ -22,6 +22,7 @@ SEQ_BUCKET_BITS = 20
 
 
 def seq_bucket(col="global_seq", bits: int = SEQ_BUCKET_BITS) -> Column:
+    """Bucket of a global_seq value: its high bits."""
     c = F.col(col) if isinstance(col, str) else col
     return F.shiftright(c, bits)
 

@@ -9,6 +9,7 @@ from revtide.schema import LOCAL_PREFIX, NS
 
 
 def split_local(requests: DataFrame, key: str = "key") -> DataFrame:
+    """Requested keys marked local (with the id without its prefix) or replicated."""
     local = F.col(key).startswith(LOCAL_PREFIX)
     return requests.select(
         *NS, "session_id", key,

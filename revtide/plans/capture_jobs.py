@@ -98,25 +98,30 @@ def ingest_app_updates(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def normalize_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed change time of every polled record that is a JSON object."""
     return C.normalize_timestamps(Tables(spark, folder).app_updates)
 
 
 def dedupe_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest valid polled record of every document, with its number of polls."""
     d = C.dedupe_source(C.valid_updates(Tables(spark, folder).app_updates))
     return d.select(*KEY, "last_update", "polled_at", "polls")
 
 
 def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every application row labelled new, changed or unchanged against its head."""
     t = Tables(spark, folder)
     return C.detect_changes(t.app_rows, heads(t.revstore))
 
 
 def mint_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The next revision of every document with a new or changed application row."""
     t = Tables(spark, folder)
     return C.mint_revisions(t.app_rows, heads(t.revstore))
 
 
 def updated_since(spark: SparkSession, folder: str) -> DataFrame:
+    """Application rows changed after their namespace's latest checkpoint time."""
     t = Tables(spark, folder)
     return C.updated_since(t.app_rows, t.checkpoints).select(
         *NS, "collection", "id", "last_update", "doc", "cursor"
@@ -124,11 +129,13 @@ def updated_since(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checkpoint_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest checkpoint at or before every feed request's since."""
     t = Tables(spark, folder)
     return C.checkpoint_as_of(t.feed_requests, t.checkpoints)
 
 
 def late_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid polled records at or before the checkpoint time in force when they were polled."""
     t = Tables(spark, folder)
     return C.late_updates(C.valid_updates(t.app_updates), t.checkpoints)
 
@@ -174,23 +181,28 @@ def append_revisions(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def pending_changes_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered namespace: documents the next capture would add as new or changed, or leave, and invalid polls."""
     t = Tables(spark, folder)
     return A.pending_changes_summary(C.parse_updates(t.app_updates), t.revstore, t.app_dbs)
 
 
 def repeated_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents polled more than once, with their distinct versions and exact repeats."""
     return A.repeated_updates(C.valid_updates(Tables(spark, folder).app_updates))
 
 
 def capture_delay_by_namespace(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay between a change and the poll that saw it, per namespace."""
     return A.capture_delay_by_namespace(C.valid_updates(Tables(spark, folder).app_updates))
 
 
 def approx_capture_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of capture delay per namespace."""
     return A.approx_capture_delay_quantiles(C.valid_updates(Tables(spark, folder).app_updates))
 
 
 def approx_hot_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents making up at least 1% of their namespace's valid polls, with their poll counts."""
     return A.hot_polled_documents(C.valid_updates(Tables(spark, folder).app_updates), 0.01)
 
 
@@ -199,4 +211,5 @@ UNION_SINCE = "2025-03-15T00:00:00Z"
 
 
 def union_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Application rows changed after a fixed time as one change set of JSON records tagged with their collection."""
     return C.union_collections(Tables(spark, folder).app_rows, ts(UNION_SINCE))

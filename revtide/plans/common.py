@@ -33,6 +33,7 @@ class Tables:
 
 
 def store(spark: SparkSession, folder: str, job: str, out: str | None) -> TableStore:
+    """The store a writing job uses: base tables from ``folder``, output under ``out`` or a new run folder."""
     prepare(spark)
     return TableStore(spark, folder, out or run_folder(spark, job))
 

@@ -23,15 +23,18 @@ ROUTES = {
 
 
 def collection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, documents and dirty rows per collection of the application table."""
     return A.collection_counts(Tables(spark, folder).app_rows)
 
 
 def unregistered_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per table that name a namespace missing from the registry."""
     t = Tables(spark, folder)
     return A.unregistered_traffic({n: getattr(t, n) for n in NAMESPACED_TABLES}, t.app_dbs)
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What every replication session asked for and pushed."""
     t = Tables(spark, folder)
     return A.session_summary(
         t.feed_requests, t.revs_diff_requests, t.bulk_get_requests, t.all_docs_requests, t.bulk_docs
@@ -39,5 +42,6 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_namespaces(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per route, session and namespace with the registered endpoint."""
     t = Tables(spark, folder)
     return A.resolve_namespaces({r: getattr(t, n) for r, n in ROUTES.items()}, t.app_dbs)
