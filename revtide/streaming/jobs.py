@@ -130,29 +130,38 @@ def capture_batch(st: TableStore, app_dbs: DataFrame, rows: DataFrame, seg: str)
     st.append("checkpoints", ck.join(existing, [*NS, "seq"], "left_anti").select(*CHECKPOINT_COLUMNS), seg)
 
 
-def seal_days(st: TableStore, app_dbs: DataFrame, seg: str, final: bool) -> None:
-    """Run the capture rounds of every landed day that can no longer grow.
+def _pending_with(st: TableStore, name: str, batch: DataFrame | None, seg: str) -> DataFrame | None:
+    """Rows still waiting in table ``name`` (as left by earlier steps) plus
+    ``batch``; None when there are none."""
+    prev = st.read(name, exclude=(seg,)) if st.snapshots(name, (seg,)) else None
+    if batch is None:
+        return prev
+    return batch if prev is None else prev.unionByName(batch)
+
+
+def seal_days(st: TableStore, app_dbs: DataFrame, batch: DataFrame | None, seg: str, final: bool) -> None:
+    """Run the capture rounds of every waiting day that can no longer grow.
 
     Polls arrive in polled_at order, so a day is complete once a row of a
-    later day has arrived; when the input is complete every day is.
+    later day has arrived; when the input is complete every day is. Rows of
+    days still open are kept in the small ``pending_updates`` table, so a
+    micro-batch reads only what still waits, not everything landed so far.
     """
-    if not st.segments("landed_updates"):
+    pending = _pending_with(st, "pending_updates", batch, seg)
+    if pending is None:
         return
-    landed = st.read("landed_updates").withColumn("_day", F.to_date("polled_at"))
-    if st.segments("captured_days"):
-        landed = landed.join(st.read("captured_days"), ["_day"], "left_anti")
-    days = landed.select("_day").distinct()
-    if not final:
-        newest = st.read("landed_updates").agg(F.max(F.to_date("polled_at"))).collect()[0][0]
+    pending = st.write(f"waiting_updates/{seg}", pending.withColumn("_day", F.to_date("polled_at")))
+    if final:
+        sealed = F.lit(True)
+    else:
+        newest = pending.agg(F.max("_day")).collect()[0][0]
         if newest is None:
             return
-        days = days.where(F.col("_day") < F.lit(newest))
-    days = st.write(f"sealing_days/{seg}", days)
-    if days.limit(1).count() == 0:
-        return
-    rows = landed.join(days, ["_day"], "left_semi").drop("_day")
-    capture_batch(st, app_dbs, rows, seg)
-    st.append("captured_days", days, seg)
+        sealed = F.col("_day") < F.lit(newest)
+    rows = pending.where(sealed).drop("_day")
+    if rows.limit(1).count() > 0:
+        capture_batch(st, app_dbs, rows, seg)
+    st.replace("pending_updates", pending.where(~sealed).drop("_day"), seg)
 
 
 def capture_changes_stream(
@@ -168,13 +177,11 @@ def capture_changes_stream(
     app_dbs = read_table(spark, folder, "app_dbs")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seg = _segment(batch_id)
-        st.append("landed_updates", batch, seg)
-        seal_days(st, app_dbs, seg, final=False)
+        seal_days(st, app_dbs, batch, _segment(batch_id), final=False)
 
     _run(_stream(spark, folder, "app_updates", max_files), st, "capture", handle)
     if input_complete:
-        seal_days(st, app_dbs, f"flush-{len(st.segments('captured_days')):09d}", final=True)
+        seal_days(st, app_dbs, None, f"flush-{len(st.snapshots('pending_updates')):09d}", final=True)
     cols = ["appid", "dbname", "id", "batch_day", "change", "generation", "rev", "last_update", "seq"]
     if not st.segments("capture_stream"):
         empty = "appid string, dbname string, id string, batch_day date, change string, generation bigint, rev string, last_update timestamp, seq bigint"
@@ -230,42 +237,32 @@ def changes_feed_stream(spark: SparkSession, folder: str, out: str | None = None
 BATCH_LATENESS_SECONDS = 60
 
 
-def _pending(st: TableStore) -> DataFrame | None:
-    """Landed replicated pushes whose batch has not been applied yet."""
-    if not st.segments("landed_pushes"):
-        return None
-    landed = st.read("landed_pushes")
-    if st.segments("applied_batches"):
-        landed = landed.join(st.read("applied_batches"), P.BATCH, "left_anti")
-    return landed
-
-
-def apply_sealed(st: TableStore, app_dbs: DataFrame, seg: str, final: bool) -> None:
-    """Apply every landed batch that can no longer grow, in batch order.
+def apply_sealed(st: TableStore, app_dbs: DataFrame, batch: DataFrame | None, seg: str, final: bool) -> None:
+    """Apply every waiting request batch that can no longer grow, in batch order.
 
     Pushes arrive in received_at order and the rows of one request batch lie
     within a short span, so a batch is complete once a row more than
     ``BATCH_LATENESS_SECONDS`` later has arrived; when the input is complete
-    every pending batch is.
+    every waiting batch is. Rows of open batches are kept in the small
+    ``pending_pushes`` table.
     """
     from revtide.plans.push_jobs import run_push
 
-    pending = _pending(st)
+    pending = _pending_with(st, "pending_pushes", batch, seg)
     if pending is None:
         return
+    pending = st.write(f"waiting_pushes/{seg}", pending)
     batches = pending.groupBy(*P.BATCH).agg(F.max("received_at").alias("_ts"))
     if not final:
-        newest = st.read("landed_pushes").agg(F.max("received_at")).collect()[0][0]
+        newest = pending.agg(F.max("received_at")).collect()[0][0]
         if newest is None:
             return
         horizon = F.lit(newest) - F.make_dt_interval(secs=F.lit(BATCH_LATENESS_SECONDS))
         batches = batches.where(F.col("_ts") < horizon)
     batches = st.write(f"sealing/{seg}", batches.select(*P.BATCH))
-    if batches.limit(1).count() == 0:
-        return
-    rows = pending.join(batches, P.BATCH, "left_semi")
-    run_push(st, rows, app_dbs, seg)
-    st.append("applied_batches", batches, seg)
+    if batches.limit(1).count() > 0:
+        run_push(st, pending.join(batches, P.BATCH, "left_semi"), app_dbs, seg)
+    st.replace("pending_pushes", pending.join(batches, P.BATCH, "left_anti"), seg)
 
 
 def apply_pushed_docs_stream(
@@ -281,13 +278,11 @@ def apply_pushed_docs_stream(
     app_dbs = read_table(spark, folder, "app_dbs")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seg = _segment(batch_id)
-        st.append("landed_pushes", batch.select(*P.PUSH_COLUMNS), seg)
-        apply_sealed(st, app_dbs, seg, final=False)
+        apply_sealed(st, app_dbs, batch.select(*P.PUSH_COLUMNS), _segment(batch_id), final=False)
 
     _run(_stream(spark, folder, "bulk_docs", max_files), st, "push", handle)
     if input_complete:
-        apply_sealed(st, app_dbs, f"flush-{len(st.segments('applied_batches')):09d}", final=True)
+        apply_sealed(st, app_dbs, None, f"flush-{len(st.snapshots('pending_pushes')):09d}", final=True)
     outcomes = st._children(f"{st.out}/reconciled")
     if not outcomes:
         return spark.createDataFrame(
