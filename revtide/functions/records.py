@@ -98,23 +98,6 @@ def text_to_timestamp(text) -> Column:
     return F.when(t.rlike(TIME_TEXT_PATTERN), t.try_cast("timestamp"))
 
 
-def change_time(parsed) -> tuple[Column, Column]:
-    """(kind, timestamp) of a record's last_update member.
-
-    kind is the member's JSON type, or 'missing'; numbers are epoch seconds
-    and text is parsed by ``text_to_timestamp``.
-    """
-    v = member(parsed, "last_update")
-    kind = F.coalesce(
-        F.when(json_type(v) == "string", "text").otherwise(json_type(v)), F.lit("missing")
-    )
-    ts = (
-        F.when(kind == "number", epoch_to_timestamp(v))
-        .when(kind == "text", text_to_timestamp(F.variant_get(v, "$", "string")))
-    )
-    return kind, ts
-
-
 def as_member_map(text) -> Column:
     """A JSON object text as map<string, variant>; null when not an object."""
     return F.try_parse_json(_c(text)).try_cast("map<string,variant>")

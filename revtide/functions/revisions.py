@@ -27,12 +27,6 @@ def generation(rev="rev") -> Column:
     return F.when(p.rlike("^[0-9]+$"), p.try_cast("bigint"))
 
 
-def revision_order(rev="rev", gen=None) -> Column:
-    """Sortable struct (generation, rev); malformed revisions sort lowest."""
-    g = generation(rev) if gen is None else _c(gen)
-    return F.struct(g.alias("generation"), _c(rev).alias("rev"))
-
-
 def mint_rev(gen, *parts) -> Column:
     """A new revision of generation ``gen`` with a deterministic suffix.
 
