@@ -45,9 +45,21 @@ def document_summary(log: DataFrame) -> DataFrame:
     )
 
 
-def heads(log: DataFrame) -> DataFrame:
-    """Head of every KEY: rev, global_seq and last_update of its latest row."""
-    h = log.groupBy(*KEY).agg(F.max(F.struct("global_seq", "rev", "last_update")).alias("h"))
+def heads(log: DataFrame, by: str = "arrival") -> DataFrame:
+    """Head of every KEY: rev, global_seq and last_update of one row.
+
+    ``by='arrival'`` takes the most recently logged row (greatest
+    global_seq); ``by='winner'`` takes the greatest well-formed revision in
+    revision order, the choice on which replicas converge.
+    """
+    if by == "arrival":
+        h = log.groupBy(*KEY).agg(F.max(F.struct("global_seq", "rev", "last_update")).alias("h"))
+    elif by == "winner":
+        g = generation("rev")
+        best = F.max(F.when(g.isNotNull(), F.struct(g.alias("g"), "rev", "global_seq", "last_update")))
+        h = log.groupBy(*KEY).agg(best.alias("h")).where(F.col("h").isNotNull())
+    else:
+        raise ValueError(f"by must be 'arrival' or 'winner', not {by!r}")
     return h.select(*KEY, "h.rev", "h.global_seq", "h.last_update")
 
 

@@ -159,6 +159,8 @@ def test_head_by_arrival_winner_by_revision(spark):
     (h,) = L.head_revisions(lg).collect()
     (w,) = L.winning_revisions(lg).collect()
     assert (h.rev, h.below_max, w.rev, w.is_head) == ("2-x", True, "3-c", False)
+    assert [r.rev for r in L.heads(lg).collect()] == ["2-x"]
+    assert [r.rev for r in L.heads(lg, by="winner").collect()] == ["3-c"]
 
 
 def test_epochs_and_offsets_are_utc(spark):
