@@ -88,14 +88,19 @@ def epoch_to_timestamp(value) -> Column:
     return F.timestamp_micros(micros)
 
 
-def text_to_timestamp(text) -> Column:
+def text_to_timestamp(text, formats: tuple[str, ...] = ()) -> Column:
     """ISO-8601 date-time text to a UTC instant; zoneless text is UTC.
 
     Text outside the accepted form, impossible dates and numeric text give
-    null. The session time zone must be UTC (see ``revtide.session``).
+    null, unless it matches one of the extra datetime patterns in
+    ``formats`` (tried in order). The session time zone must be UTC (see
+    ``revtide.session``).
     """
     t = _c(text)
-    return F.when(t.rlike(TIME_TEXT_PATTERN), t.try_cast("timestamp"))
+    iso = F.when(t.rlike(TIME_TEXT_PATTERN), t.try_cast("timestamp"))
+    if not formats:
+        return iso
+    return F.coalesce(iso, *[F.try_to_timestamp(t, F.lit(f)) for f in formats])
 
 
 def as_member_map(text) -> Column:

@@ -18,13 +18,14 @@ from revtide.operators.numbering import as_of, positions
 from revtide.schema import KEY, NS
 
 
-def parse_updates(updates: DataFrame) -> DataFrame:
+def parse_updates(updates: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
     """Polled rows with their parsed id, change time and validity.
 
     Adds ``id``, ``kind`` (JSON type of last_update or 'missing'),
     ``last_update``, ``is_object``, ``valid`` and ``reason`` (null when
     valid): 'not_object', 'missing_id', 'id_not_string',
     'missing_last_update' (absent or null) or 'unparseable_last_update'.
+    ``formats`` adds datetime patterns accepted for text change times.
 
     The record is parsed once, and each member is typed once, in separate
     projections, so the generated code stays small.
@@ -45,7 +46,7 @@ def parse_updates(updates: DataFrame) -> DataFrame:
         F.when(F.col("_id_t") == "string", F.variant_get("_id_v", "$", "string")).alias("id"),
         F.when(F.col("is_object"), kind).alias("kind"),
         F.when(F.col("is_object") & (F.col("_lu_t") == "number"), R.epoch_to_timestamp("_lu_v"))
-        .when(F.col("is_object") & (F.col("_lu_t") == "string"), R.text_to_timestamp(F.variant_get("_lu_v", "$", "string")))
+        .when(F.col("is_object") & (F.col("_lu_t") == "string"), R.text_to_timestamp(F.variant_get("_lu_v", "$", "string"), formats))
         .alias("last_update"),
     )
     reason = (
@@ -66,9 +67,9 @@ def valid_updates(updates: DataFrame) -> DataFrame:
     return parse_updates(updates).where("valid")
 
 
-def normalize_timestamps(updates: DataFrame) -> DataFrame:
+def normalize_timestamps(updates: DataFrame, formats: tuple[str, ...] = ()) -> DataFrame:
     """The kind and parsed value of last_update for every polled JSON object."""
-    p = parse_updates(updates).where("is_object")
+    p = parse_updates(updates, formats).where("is_object")
     return p.select(
         *NS, "polled_at", "record", "kind", "last_update",
         F.col("last_update").isNotNull().alias("ok"),

@@ -221,3 +221,10 @@ def test_pull_then_push_scenario(spark):
     assert routes == {"teams/lsoeucs": ("applied", "create"), "matches/szpwuuer32": ("applied", "update")}
     final = {r.id: json.loads(r.doc) for r in P.apply_winners(rows, P.applied_writes(rec)).collect()}
     assert final["teams/lsoeucs"] == {"name": "Landing Lunars"} and final["matches/szpwuuer32"] == {"score": "1-1"}
+
+
+def test_declared_formats_extend_text_times(spark):
+    rec = spark.createDataFrame([("a", "d", T0, "c", '{"id": "x", "last_update": "July 20, 2016"}')], UPD)
+    assert C.normalize_timestamps(rec).collect()[0].ok is False
+    (r,) = C.normalize_timestamps(rec, ("MMMM d, yyyy",)).collect()
+    assert r.last_update.replace(tzinfo=None) == dt.datetime(2016, 7, 20)
