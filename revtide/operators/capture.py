@@ -316,3 +316,25 @@ def union_collections(app_rows: DataFrame, since) -> DataFrame:
     return rows.select(
         *NS, F.col("collection").alias("table_name"), "id", "last_update", record.alias("record")
     )
+
+
+def union_tables(tables: dict[str, tuple[DataFrame, str]], since) -> DataFrame:
+    """One change set from differently shaped tables.
+
+    ``tables`` maps a table name to (rows, name of its change-time column).
+    Rows changed strictly after ``since`` become (table_name, last_update,
+    record) with the whole row as a JSON object, null members kept, so an
+    application with typed tables per collection can feed a capture round.
+    """
+    parts = []
+    for name, (rows, time_col) in tables.items():
+        changed = rows.where(F.col(time_col) > since)
+        parts.append(changed.select(
+            F.lit(name).alias("table_name"),
+            F.col(time_col).cast("timestamp").alias("last_update"),
+            F.to_json(F.struct(*[F.col(c) for c in rows.columns]), {"ignoreNullFields": "false"}).alias("record"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -228,3 +228,13 @@ def test_declared_formats_extend_text_times(spark):
     assert C.normalize_timestamps(rec).collect()[0].ok is False
     (r,) = C.normalize_timestamps(rec, ("MMMM d, yyyy",)).collect()
     assert r.last_update.replace(tzinfo=None) == dt.datetime(2016, 7, 20)
+
+
+def test_union_of_typed_tables(spark):
+    teams = spark.createDataFrame([("teams/1", "Made Up", t(5)), ("teams/2", None, t(-5))],
+                                  "id string, name string, changed timestamp")
+    matches = spark.createDataFrame([("matches/1", 3, t(9))], "id string, score int, updated timestamp")
+    got = C.union_tables({"teams": (teams, "changed"), "matches": (matches, "updated")}, T0).collect()
+    recs = {r.table_name: json.loads(r.record) for r in got}
+    assert len(got) == 2 and recs["teams"]["name"] == "Made Up" and recs["matches"]["score"] == 3
+    assert "changed" in recs["teams"] and set(recs["matches"]) == {"id", "score", "updated"}
