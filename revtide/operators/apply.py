@@ -180,13 +180,16 @@ def stale_push_report(gated: DataFrame) -> DataFrame:
     return r.withColumn("stale_ratio", (F.col("stale") / F.col("winners")).cast("double"))
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` minus the documents in ``keys``. A key set that passes the
-    size check is broadcast, so ``rows`` is filtered while it is scanned."""
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of other documents, rows of the documents in ``keys``).
+
+    A key set that passes the size check is broadcast, so ``rows`` is split
+    while it is scanned; otherwise both joins shuffle on KEY.
+    """
     k = small_distinct(keys, list(KEY))
-    if k is not None:
-        return rows.join(k, list(KEY), "left_anti")
-    return rows.join(keys.select(*KEY).distinct(), list(KEY), "left_anti")
+    if k is None:
+        k = keys.select(*KEY).distinct()
+    return rows.join(k, list(KEY), "left_anti"), rows.join(k, list(KEY), "left_semi")
 
 
 def stripped_body(doc="doc") -> F.Column:
@@ -209,9 +212,8 @@ def apply_changes(app_rows: DataFrame, writes: DataFrame) -> DataFrame:
     last = writes.groupBy(*KEY).agg(
         F.max(F.struct("received_at", "session_id", "request_no", "pos", "deleted", "doc")).alias("w")
     ).select(*KEY, "w.received_at", "w.deleted", "w.doc")
-    written = last.select(*KEY)
-    kept = without_keys(app_rows, written)
-    prior = restrict_to(app_rows, written, list(KEY)).groupBy(*KEY).agg(
+    kept, replaced = split_by_keys(app_rows, last.select(*KEY))
+    prior = replaced.groupBy(*KEY).agg(
         F.max(F.struct("last_update", "collection")).alias("p")
     ).select(*KEY, F.col("p.collection").alias("_old_collection"))
     upserts = last.where(~F.col("deleted")).join(prior, list(KEY), "left").select(
@@ -345,9 +347,8 @@ def apply_winners(app_rows: DataFrame, applied: DataFrame) -> DataFrame:
         F.max(F.struct("_order", "deleted", "doc", "batch_ts")).alias("w"),
         F.max(F.when(F.col("deleted"), F.col("_order"))).alias("_last_delete"),
     )
-    written = last.select(*KEY)
-    kept = without_keys(app_rows, written)
-    prior = restrict_to(app_rows, written, list(KEY)).groupBy(*KEY).agg(
+    kept, replaced = split_by_keys(app_rows, last.select(*KEY))
+    prior = replaced.groupBy(*KEY).agg(
         F.max(F.struct("last_update", "collection")).alias("p")
     ).select(*KEY, F.col("p.collection").alias("_old_collection"))
     final = last.where(~F.col("w.deleted")).join(prior, list(KEY), "left")
