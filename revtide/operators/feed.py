@@ -72,6 +72,15 @@ def serve_changes_feed(requests: DataFrame, numbered: DataFrame, app_dbs: DataFr
     )
 
 
+def requested_ranges(requests: DataFrame) -> DataFrame:
+    """Per namespace, the span of feed positions the (effective) requests
+    ask for: (appid, dbname, lo, hi)."""
+    return requests.where(F.col("page_limit") > 0).groupBy(*NS).agg(
+        F.min(F.col("since") + 1).alias("lo"),
+        F.max(F.try_add(F.col("since"), F.col("page_limit"))).alias("hi"),
+    )
+
+
 def changes_page(app_dbs: DataFrame, numbered: DataFrame, since: int = 100, limit: int = 100) -> DataFrame:
     """One page after ``since`` for every registered namespace."""
     reg = app_dbs.select(*NS).distinct()

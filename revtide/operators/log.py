@@ -121,6 +121,16 @@ def feed_range(log: DataFrame, lo: int, hi: int) -> DataFrame:
     return out.select(*NS, "id", "rev", "global_seq", "last_update", "seq")
 
 
+def feed_ranges(log: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Log rows with ``seq`` for every namespace position range in
+    ``bounds`` (appid, dbname, lo, hi), numbering only the position buckets
+    those ranges meet. Rows just outside the ranges may be included."""
+    from revtide.operators.numbering import positions_within
+
+    out = positions_within(log, list(NS), ["global_seq", "id", "rev"], seq_bucket("global_seq"), bounds, name="seq")
+    return out.select(*NS, "id", "rev", "global_seq", "last_update", "seq")
+
+
 def feed_lengths(log: DataFrame) -> DataFrame:
     """last_seq of every namespace that has revisions."""
     return log.groupBy(*NS).agg(F.count(F.lit(1)).alias("last_seq"))

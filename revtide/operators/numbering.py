@@ -189,3 +189,39 @@ def positions_between(
     wb = Window.partitionBy(*group, b).orderBy(*order)
     out = j.withColumn(name, (F.row_number().over(wb) + F.col("_offset")).cast("bigint"))
     return out.where(F.col(name).between(lo, hi)).drop(b, "_offset")
+
+
+def positions_within(
+    df: DataFrame,
+    group: list[str],
+    order: list[str],
+    bucket: Column,
+    bounds: DataFrame,
+    name: str = "pos",
+) -> DataFrame:
+    """Rows of the buckets that meet a wanted range of positions, with their
+    positions (as ``positions`` gives them).
+
+    ``bounds`` holds ``group`` columns with ``lo`` and ``hi`` (several
+    ranges per group are allowed). Buckets outside every range are filtered
+    out while ``df`` is scanned; rows of kept buckets may lie outside the
+    ranges, so callers still filter by position.
+    """
+    from revtide.operators.joins import fits
+
+    b = "_bucket"
+    d = df.withColumn(b, bucket)
+    counts = d.groupBy(*group, b).agg(F.count(F.lit(1)).alias("_n"))
+    wc = Window.partitionBy(*group).orderBy(b)
+    offsets = counts.select(
+        *group, b, "_n",
+        F.coalesce(F.sum("_n").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    meets = (F.col("_offset") < F.col("hi")) & (F.col("_offset") + F.col("_n") >= F.col("lo"))
+    wanted = offsets.join(bounds, group).where(meets).select(*group, b, "_offset").distinct()
+    if fits(wanted):
+        wanted = F.broadcast(wanted)
+    j = d.join(wanted, [*group, b])
+    wb = Window.partitionBy(*group, b).orderBy(*order)
+    out = j.withColumn(name, (F.row_number().over(wb) + F.col("_offset")).cast("bigint"))
+    return out.drop(b, "_offset")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revtide.operators import feed as FD
 from revtide.operators import local as LC
 from revtide.operators import lookup as LK
-from revtide.operators.log import feed_lengths, feed_range, sequence_log
+from revtide.operators.log import feed_lengths, feed_range, feed_ranges
 from revtide.operators.split import split_local as _split_local
 from revtide.plans.common import Tables, store
 from revtide.schema import LOCALDOC_COLUMNS
@@ -27,9 +27,10 @@ def changes_page(spark: SparkSession, folder: str) -> DataFrame:
 def serve_changes_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The feed page of every _changes request of a registered namespace."""
     t = Tables(spark, folder)
-    return FD.serve_changes_feed(
-        t.feed_requests, sequence_log(t.revstore), t.app_dbs, feed_lengths(t.revstore)
-    )
+    requests = t.feed_requests
+    wanted = FD.requested_ranges(FD.effective_requests(requests))
+    numbered = feed_ranges(t.revstore, wanted)
+    return FD.serve_changes_feed(requests, numbered, t.app_dbs, feed_lengths(t.revstore))
 
 
 def catch_up_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from revtide.operators.numbering import as_of, positions, positions_between, prior_max
+from revtide.operators.numbering import as_of, positions, positions_between, positions_within, prior_max
 
 
 def _data(spark, n=400, seed=7):
@@ -70,3 +70,14 @@ def test_positions_between_matches_full_numbering(spark):
     for lo, hi in ((1, 10), (30, 75), (120, 400), (500, 600)):
         got = {r.tag: r.p for r in positions_between(df, ["g1"], ["o", "tag"], F.shiftright("o", 5), lo, hi, name="p").collect()}
         assert got == {k: v for k, v in full.items() if lo <= v <= hi}
+
+
+def test_positions_within_keeps_every_wanted_position(spark):
+    df, rows = _data(spark)
+    full = {r.tag: (r.g1, r.p) for r in positions(df, ["g1"], ["o", "tag"], F.shiftright("o", 5), name="p").collect()}
+    bounds = spark.createDataFrame([("a", 5, 20), ("a", 90, 95), ("b", 200, 400)], "g1 string, lo bigint, hi bigint")
+    got = {r.tag: (r.g1, r.p) for r in positions_within(df, ["g1"], ["o", "tag"], F.shiftright("o", 5), bounds, name="p").collect()}
+    want = {k: v for k, v in full.items() if (v[0] == "a" and (5 <= v[1] <= 20 or 90 <= v[1] <= 95)) or (v[0] == "b" and 200 <= v[1] <= 400)}
+    assert all(got[k] == v for k, v in want.items())
+    assert all(full[k] == v for k, v in got.items())
+    assert not any(v[0] == "c" for v in got.values())
