@@ -6,7 +6,8 @@ window's minimiser is the least hash among the runs of four words inside it,
 and consecutive windows with the same minimiser are packed into one string (a
 super-k-mer) that is sent to the minimiser's bucket. Equal windows have equal
 minimisers, so they meet there, where the windows are unpacked, sorted and
-counted exactly.
+counted exactly. Minimisers are dealt first, without text: most occur once in
+the corpus, and the strings around those need not travel.
 
 Two things keep common passages from filling one bucket. Runs of words that
 stand in many documents rank last as minimisers, so text next to a common
@@ -37,8 +38,10 @@ _SLOTS = 2**21
 UNPACK_BYTES = 8_000_000
 
 _FIRST = -(2**63)  # a null doc_id stands before all others
-_PACKED = "bucket long, doc_id long, text_id long, start long, stop long, words binary"
-_SPANS = "doc_id long, text_id long, start long, stop long"
+_DOC = ["doc_id", "text_id"]  # text_id tells texts with the same doc_id apart
+_KEYS = "bucket long, doc_id long, text_id int, start long"
+_PACKED = "bucket long, doc_id long, text_id int, start long, stop long, words binary"
+_SPANS = "doc_id long, text_id int, start long, stop long"
 
 
 def common_runs(docs: DataFrame, run_words: int, share: float) -> np.ndarray:
@@ -74,36 +77,76 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:keep], out[width - size : width - size + keep])
 
 
-def _pack(part: pa.RecordBatch, common: np.ndarray, window: int, run_words: int) -> pa.RecordBatch:
-    """The packed strings of a slice of documents. Later copies of a string in
-    the slice come without words: all their windows are repeats."""
-    t = tokens(part.column("text"))
-    text, runs = t.text, ngrams(t.hashes, run_words)
-    rank = (runs >> np.uint64(1)) | (common[(runs % np.uint64(_SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(63))
-    low = _sliding_min(rank, window - run_words + 1) if len(text) >= window else rank[:0]
-    at = np.flatnonzero(text[: len(low)] == text[window - 1 : window - 1 + len(low)])
-    new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) != 1) | (low[at[1:]] != low[at[:-1]])
-    opens = np.flatnonzero(new)
-    first, last = at[opens], at[np.append(opens[1:], len(at)) - 1] if len(at) else at
-    row = text[first]
-    doc = pc.fill_null(part.column("doc_id"), _FIRST).to_numpy(zero_copy_only=False)[row]
-    start = first - t.first[row]
+class _Runs:
+    """The super-k-mers of a slice of documents: runs of windows with one minimiser."""
+
+    def __init__(self, part: pa.RecordBatch, common: np.ndarray, window: int, run_words: int):
+        self.tokens = t = tokens(part.column("text"))
+        text, runs = t.text, ngrams(t.hashes, run_words)
+        rank = (runs >> np.uint64(1)) | (common[(runs % np.uint64(_SLOTS)).astype(np.int64)].astype(np.uint64) << np.uint64(63))
+        low = _sliding_min(rank, window - run_words + 1) if len(text) >= window else rank[:0]
+        at = np.flatnonzero(text[: len(low)] == text[window - 1 : window - 1 + len(low)])
+        new = np.ones(len(at), bool)
+        new[1:] = (np.diff(at) != 1) | (low[at[1:]] != low[at[:-1]])
+        opens = np.flatnonzero(new)
+        self.first = at[opens]  # first and last window, by their first words
+        self.last = at[np.append(opens[1:], len(at)) - 1] if len(at) else at
+        self.row = text[self.first]
+        self.start = self.first - t.first[self.row]
+        self.bucket = low[self.first].view(np.int64)
+        order = np.argsort(rank, kind="stable")
+        again = (rank[order[1:]] == rank[order[:-1]]) & (np.diff(order) < window)
+        self.echoes = np.unique(rank[order[1:][again]]).view(np.int64)  #: minimisers that come twice within a window
+
+
+def _keys(part: pa.RecordBatch, runs: _Runs) -> pa.RecordBatch:
+    """One row per super-k-mer, and two if copies may lie inside it."""
+    rows = pa.array(np.append(np.arange(len(runs.row)), np.flatnonzero(np.isin(runs.bucket, runs.echoes))))
+    columns = [pa.array(runs.bucket), *(part.column(c).take(pa.array(runs.row)) for c in _DOC), pa.array(runs.start)]
+    return pa.RecordBatch.from_arrays([c.take(rows) for c in columns], ["bucket", *_DOC, "start"])
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in bucket order, those whose bucket has several."""
+    held, held_shares = None, False  # the last row waits for the next one
+    for b in batches:
+        if b.num_rows == 0:
+            continue
+        rows = pa.Table.from_batches([b] if held is None else [*held.to_batches(), b])
+        bucket = rows["bucket"].to_numpy()
+        same = bucket[1:] == bucket[:-1]
+        keep = np.append(held_shares, same[:-1]) | same if len(same) else same
+        yield from rows.slice(0, len(same)).filter(pa.array(keep, pa.bool_())).to_batches()
+        held, held_shares = rows.slice(len(same)), bool(same[-1]) if len(same) else False
+    if held_shares:
+        yield from held.to_batches()
+
+
+def _pack(part: pa.RecordBatch, runs: _Runs, window: int) -> pa.RecordBatch:
+    """The wanted packed strings of a slice of documents. Later copies of a
+    string in the slice come without words: all their windows are repeats."""
+    t = runs.tokens
+    wanted = part.column("wanted")
+    size = pc.fill_null(pc.list_value_length(wanted), 0).to_numpy(zero_copy_only=False)
+    places = np.repeat(np.arange(len(size)), size) << 40 | wanted.flatten().to_numpy()
+    some = np.flatnonzero(np.isin(runs.row << 40 | runs.start, places))
+    first, last, row, start, bucket = (x[some] for x in (runs.first, runs.last, runs.row, runs.start, runs.bucket))
+    doc = part.column("doc_id").to_numpy(zero_copy_only=False)[row]
     order = np.lexsort((start, doc))
     blob, words, earliest = t.raw.tobytes(), [None] * len(first), {}
-    places = zip(order.tolist(), doc[order].tolist(), start[order].tolist(), t.start[first[order]].tolist(), t.end[last[order] + window - 1].tolist())
-    for i, d, p, a, b in places:
+    spans = (t.start[first[order]].tolist(), t.end[last[order] + window - 1].tolist())
+    for i, d, p, a, b in zip(order.tolist(), doc[order].tolist(), start[order].tolist(), *spans):
         packed = blob[a:b]
         if earliest.setdefault(packed, (d, p)) == (d, p):
             words[i] = packed
     sent = np.array([w is not None for w in words], bool)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.where(sent, low[first], mix(first.astype(np.uint64))).view(np.int64)),
-            pa.array(doc), pa.array(part.column("text_id").to_numpy(zero_copy_only=False)[row]),
+            pa.array(np.where(sent, bucket, mix(first.astype(np.uint64)).view(np.int64))),
+            *(part.column(c).take(pa.array(row)) for c in _DOC),
             pa.array(start), pa.array(start + last - first + window), pa.array(words, pa.binary()),
         ],
-        ["bucket", "doc_id", "text_id", "start", "stop", "words"],
+        ["bucket", *_DOC, "start", "stop", "words"],
     )
 
 
@@ -150,14 +193,19 @@ def _repeats(rows: pa.Table, window: int) -> pa.RecordBatch:
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, run_words: int = RUN_WORDS) -> DataFrame:
     """Word ranges (doc_id, text_id, start, stop) covered by windows that also
     start earlier: in a smaller doc_id, or before in the same document. Ranges
-    may overlap. A null doc_id reads as the least long; ``docs`` has doc_id,
-    text and text_id."""
+    may overlap. ``docs`` has doc_id (never null), text_id and text."""
     flags = common_runs(docs, run_words, COMMON_SHARE)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Runs]]:
         common = np.unpackbits(flags)
         for part in (s for b in batches for s in slices(b)):
-            yield _pack(part, common, window, run_words)
+            yield part, _Runs(part, common, window, run_words)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_keys(part, found) for part, found in runs(batches))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack(part, found, window) for part, found in runs(batches))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, limit = [], 0, UNPACK_BYTES
@@ -177,7 +225,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, run_words: int =
         if held:
             yield _repeats(pa.Table.from_batches(held), window)
 
-    packed = docs.select("doc_id", "text_id", "text").mapInArrow(pack, _PACKED)
+    wanted = (
+        docs.mapInArrow(keys, _KEYS).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_keys, _KEYS)
+        .groupBy(*_DOC).agg(F.collect_set("start").alias("wanted"))
+    )
+    packed = docs.join(wanted, _DOC).select(*_DOC, "text", "wanted").mapInArrow(pack, _PACKED)
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, _SPANS)
 
 
@@ -194,13 +246,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     counts as smaller than any other. Rows that repeat a doc_id with the same
     text stay equal: neither is earlier than the other.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
-    keys = [F.coalesce("doc_id", F.lit(_FIRST)).alias("_doc"), F.col("text_id").alias("_text")]
-    spans = (
-        repeated_spans(docs, window)
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"))
-        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    # Both joins below need the texts dealt by these columns; Spark shuffles them once.
+    docs = docs.select(
+        F.coalesce("doc_id", F.lit(_FIRST)).alias("doc_id"), F.hash("text").alias("text_id"), "text"
     )
+    spans = repeated_spans(docs, window).groupBy(*_DOC).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in slices(b)):
@@ -222,8 +272,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             )
 
     return (
-        docs.select("doc_id", "text", *keys)
-        .join(spans, ["_doc", "_text"], "left")
-        .select("doc_id", "text", "spans")
+        docs.join(spans, _DOC, "left")
+        .select(F.nullif("doc_id", F.lit(_FIRST)).alias("doc_id"), "text", "spans")
         .mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
     )
