@@ -92,6 +92,14 @@ def acknowledge(bulk_docs: DataFrame) -> DataFrame:
     )
 
 
+def reject_reason() -> F.Column:
+    """The first rule that an invalid parsed push breaks."""
+    return (
+        F.when(~F.col("is_object"), "not_json").when(F.col("id").isNull(), "missing_id")
+        .when(F.col("rev").isNull(), "missing_rev").when(F.col("generation").isNull(), "malformed_rev").otherwise("invalid")
+    )
+
+
 def validate_pushed_docs(bulk_docs: DataFrame, app_dbs: DataFrame) -> DataFrame:
     """One row per distinct pushed row and failed check."""
     p = with_registered_flag(parse_pushed(distinct_pushes(bulk_docs)), app_dbs)

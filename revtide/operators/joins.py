@@ -12,8 +12,8 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows ."""
+    return df.count() <= max_rows
 
 
 def small_distinct(df: DataFrame, cols: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:

@@ -60,7 +60,7 @@ def replication_round(src_log: DataFrame, src_rows: DataFrame, dst_log: DataFram
         *NS,
         F.lit(0).cast("bigint").alias("session_id"),
         F.lit(1).alias("request_no"),
-        F.col("seq").cast("int").alias("pos"),
+        F.col("seq").alias("pos"),
         F.lit(False).alias("new_edits"),
         batch_ts.alias("received_at"),
         F.coalesce("doc", F.lit("{}")).alias("doc"),

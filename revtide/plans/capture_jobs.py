@@ -51,6 +51,10 @@ def run_capture(st: TableStore, app_dbs: DataFrame, parsed: DataFrame, batch_ts,
     """
     parsed = st.write(f"parsed/{label}", parsed.select(*PARSED_COLUMNS))
     rejects = parsed.where(~F.col("valid")).select(*NS, "polled_at", "collection", "record", "reason")
+    held = st.read_segments("app_updates_rejects")
+    if held is not None:  # rows read again after a lookback are quarantined already
+        same = [rejects[c].eqNullSafe(held[c]) for c in rejects.columns]
+        rejects = rejects.join(held, same, "left_anti")
     st.append("app_updates_rejects", rejects, _segment(st, "app_updates_rejects", label))
     log = st.read("revstore")
     minted = st.write(f"minted/{label}", C.capture_minted(parsed.where("valid"), log))

@@ -138,7 +138,8 @@ def put_local_docs(spark: SparkSession, folder: str, out: str | None = None) ->
     t = Tables(spark, folder)
     st = store(spark, folder, "put_local_docs", out)
     puts = st.write("local_puts", LC.put_local_docs(t.bulk_docs, t.app_dbs))
-    n = len(st.segments("localdocs"))
-    st.append("localdocs", puts.select(*LOCALDOC_COLUMNS), f"{n:06d}-puts")
+    version = ["appid", "dbname", "id", "rev"]
+    new = puts.select(*LOCALDOC_COLUMNS).join(st.read("localdocs").select(*version).distinct(), version, "left_anti")
+    st.append("localdocs", new, f"{len(st.segments('localdocs')):06d}-puts")
     st.write("local_put_replies", puts.selectExpr("true AS ok", "local_id AS id", "rev"))
     return puts

@@ -130,38 +130,14 @@ def capture_batch(st: TableStore, app_dbs: DataFrame, rows: DataFrame, seg: str)
     st.append("checkpoints", ck.join(existing, [*NS, "seq"], "left_anti").select(*CHECKPOINT_COLUMNS), seg)
 
 
-def _pending_with(st: TableStore, name: str, batch: DataFrame | None, seg: str) -> DataFrame | None:
-    """Rows still waiting in table ``name`` (as left by earlier steps) plus
-    ``batch``; None when there are none."""
-    prev = st.read(name, exclude=(seg,)) if st.snapshots(name, (seg,)) else None
-    if batch is None:
-        return prev
-    return batch if prev is None else prev.unionByName(batch)
-
-
-def seal_days(st: TableStore, app_dbs: DataFrame, batch: DataFrame | None, seg: str, final: bool) -> None:
-    """Run the capture rounds of every waiting day that can no longer grow.
-
-    Polls arrive in polled_at order, so a day is complete once a row of a
-    later day has arrived; when the input is complete every day is. Rows of
-    days still open are kept in the small ``pending_updates`` table, so a
-    micro-batch reads only what still waits, not everything landed so far.
-    """
-    pending = _pending_with(st, "pending_updates", batch, seg)
-    if pending is None:
-        return
-    pending = st.write(f"waiting_updates/{seg}", pending.withColumn("_day", F.to_date("polled_at")))
-    if final:
-        sealed = F.lit(True)
-    else:
-        newest = pending.agg(F.max("_day")).collect()[0][0]
-        if newest is None:
-            return
-        sealed = F.col("_day") < F.lit(newest)
-    rows = pending.where(sealed).drop("_day")
-    if rows.limit(1).count() > 0:
-        capture_batch(st, app_dbs, rows, seg)
-    st.replace("pending_updates", pending.where(~sealed).drop("_day"), seg)
+def _collect(spark: SparkSession, folder: str, name: str, st: TableStore, max_files: int | None) -> DataFrame | None:
+    """All rows of table ``name`` that arrived in this run and earlier ones."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        st.append(f"arrived_{name}", batch, _segment(batch_id))
+
+    _run(_stream(spark, folder, name, max_files), st, name, handle)
+    return st.read_segments(f"arrived_{name}")
 
 
 def capture_changes_stream(
@@ -170,22 +146,23 @@ def capture_changes_stream(
 ) -> DataFrame:
     """Continuous capture of app_updates, one round per UTC day of polled_at.
 
-    With ``input_complete`` the days still open when the available input is
-    used up are captured too; otherwise they wait for the next run.
+    A round needs all rows of its day and the rounds before it, and rows may
+    arrive in any order. So micro-batches only land their rows, and each run
+    ends with one pass over the days landed so far, from the log as it was
+    before the stream. The result doesn't depend on how rows were split into
+    files or runs. Without ``input_complete`` the newest day waits for the
+    next run.
     """
     st = store(spark, folder, "capture_changes_stream", out)
-    app_dbs = read_table(spark, folder, "app_dbs")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seal_days(st, app_dbs, batch, _segment(batch_id), final=False)
-
-    _run(_stream(spark, folder, "app_updates", max_files), st, "capture", handle)
-    if input_complete:
-        seal_days(st, app_dbs, None, f"flush-{len(st.snapshots('pending_updates')):09d}", final=True)
-    cols = ["appid", "dbname", "id", "batch_day", "change", "generation", "rev", "last_update", "seq"]
-    if not st.segments("capture_stream"):
+    rows = _collect(spark, folder, "app_updates", st, max_files)
+    if rows is not None and not input_complete:
+        newest = rows.agg(F.max(F.to_date("polled_at"))).first()[0]
+        rows = rows.where(F.to_date("polled_at") < F.lit(newest))
+    if rows is None:
         empty = "appid string, dbname string, id string, batch_day date, change string, generation bigint, rev string, last_update timestamp, seq bigint"
         return spark.createDataFrame([], empty)
+    capture_batch(st, read_table(spark, folder, "app_dbs"), rows, "rounds")
+    cols = ["appid", "dbname", "id", "batch_day", "change", "generation", "rev", "last_update", "seq"]
     return st.read("capture_stream").select(*cols)
 
 
@@ -200,8 +177,17 @@ def number_feed_batch(st: TableStore, rows: DataFrame, seg: str) -> None:
     is appended in global_seq order, so a batch's rows come after every
     earlier batch's rows of the same namespace.
     """
-    if st.segments("feed_ends") and [s for s in st.segments("feed_ends") if not s.endswith(seg)]:
-        ends = st.read("feed_ends", exclude=(seg,)).groupBy(*NS).agg(F.max("last_seq").alias("last_seq"))
+    if [s for s in st.segments("feed_ends") if not s.endswith(seg)]:
+        ends = st.read("feed_ends", exclude=(seg,)).groupBy(*NS).agg(
+            F.max("last_seq").alias("last_seq"), F.max("last_global_seq").alias("last_global_seq")
+        )
+        late = rows.join(ends, list(NS)).where("global_seq <= last_global_seq").select(*NS, "global_seq").first()
+        if late is not None:
+            raise ValueError(
+                f"revision {late.global_seq} of {late.appid}/{late.dbname} arrived after later ones got their feed "
+                "positions; append log files in global_seq order and read whole appends (max_files=None)"
+            )
+        ends = ends.drop("last_global_seq")
     else:
         ends = None
     numbered = positions(rows, list(NS), ["global_seq", "id", "rev"], seq_bucket("global_seq"), name="_n")
@@ -212,7 +198,7 @@ def number_feed_batch(st: TableStore, rows: DataFrame, seg: str) -> None:
         seq = F.col("_n")
     out = numbered.select(*NS, "id", "rev", "global_seq", seq.cast("bigint").alias("seq"))
     out = st.append("changes_feed", out, seg)
-    st.append("feed_ends", out.groupBy(*NS).agg(F.max("seq").alias("last_seq")), seg)
+    st.append("feed_ends", out.groupBy(*NS).agg(F.max("seq").alias("last_seq"), F.max("global_seq").alias("last_global_seq")), seg)
 
 
 def changes_feed_stream(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -233,59 +219,21 @@ def changes_feed_stream(spark: SparkSession, folder: str, out: str | None = None
 # ------------------------------------------------------------------- push
 
 
-# Rows of one request batch arrive within this many seconds of each other.
-BATCH_LATENESS_SECONDS = 60
-
-
-def apply_sealed(st: TableStore, app_dbs: DataFrame, batch: DataFrame | None, seg: str, final: bool) -> None:
-    """Apply every waiting request batch that can no longer grow, in batch order.
+def apply_pushed_docs_stream(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Continuous apply of bulk_docs, request batches in arrival order.
 
-    Pushes arrive in received_at order and the rows of one request batch lie
-    within a short span, so a batch is complete once a row more than
-    ``BATCH_LATENESS_SECONDS`` later has arrived; when the input is complete
-    every waiting batch is. Rows of open batches are kept in the small
-    ``pending_pushes`` table.
+    The rows of a request batch may arrive in several files and runs. So
+    micro-batches only land their rows, and each run ends with one
+    reconciliation of all landed pushes against the log and the application
+    table as they were before the stream. Its outcomes equal those of a single
+    push of all rows, and one copy of the application table is written per run.
     """
     from revtide.plans.push_jobs import run_push
 
-    pending = _pending_with(st, "pending_pushes", batch, seg)
-    if pending is None:
-        return
-    pending = st.write(f"waiting_pushes/{seg}", pending)
-    batches = pending.groupBy(*P.BATCH).agg(F.max("received_at").alias("_ts"))
-    if not final:
-        newest = pending.agg(F.max("received_at")).collect()[0][0]
-        if newest is None:
-            return
-        horizon = F.lit(newest) - F.make_dt_interval(secs=F.lit(BATCH_LATENESS_SECONDS))
-        batches = batches.where(F.col("_ts") < horizon)
-    batches = st.write(f"sealing/{seg}", batches.select(*P.BATCH))
-    if batches.limit(1).count() > 0:
-        run_push(st, pending.join(batches, P.BATCH, "left_semi"), app_dbs, seg)
-    st.replace("pending_pushes", pending.join(batches, P.BATCH, "left_anti"), seg)
-
-
-def apply_pushed_docs_stream(
-    spark: SparkSession, folder: str, out: str | None = None,
-    max_files: int | None = None, input_complete: bool = True,
-) -> DataFrame:
-    """Continuous apply of bulk_docs, request batches in arrival order.
-
-    With ``input_complete`` the batches still open when the available input
-    is used up are applied too; otherwise they wait for the next run.
-    """
     st = store(spark, folder, "apply_pushed_docs_stream", out)
-    app_dbs = read_table(spark, folder, "app_dbs")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_sealed(st, app_dbs, batch.select(*P.PUSH_COLUMNS), _segment(batch_id), final=False)
-
-    _run(_stream(spark, folder, "bulk_docs", max_files), st, "push", handle)
-    if input_complete:
-        apply_sealed(st, app_dbs, None, f"flush-{len(st.snapshots('pending_pushes')):09d}", final=True)
-    outcomes = st._children(f"{st.out}/reconciled")
-    if not outcomes:
+    rows = _collect(spark, folder, "bulk_docs", st, max_files)
+    if rows is None:
         return spark.createDataFrame(
             [], "session_id bigint, request_no int, appid string, dbname string, id string, rev string, generation bigint, outcome string, route string"
         )
-    return P.push_outcomes(spark.read.parquet(*outcomes))
+    return run_push(st, rows.select(*P.PUSH_COLUMNS), read_table(spark, folder, "app_dbs"), "stream")

@@ -196,31 +196,31 @@ def test_pull_then_push_scenario(spark):
     """Pull two rows into an empty log, then push a new team and an edited match."""
     reg = registry(spark, ("a", "d"))
     updates = spark.createDataFrame([
-        ("a", "d", t(1), "teams", json.dumps({"id": "teams/ytrueioc", "last_update": "2025-01-10T11:00:00Z", "name": "Blazing Brizzles"})),
-        ("a", "d", t(1), "matches", json.dumps({"id": "matches/szpwuuer32", "last_update": "2025-01-10T11:30:00Z", "score": "0-1"})),
+        ("a", "d", t(1), "teams", json.dumps({"id": "teams/alder01", "last_update": "2025-01-10T11:00:00Z", "name": "Alder Otters"})),
+        ("a", "d", t(1), "matches", json.dumps({"id": "matches/round-7", "last_update": "2025-01-10T11:30:00Z", "score": "0-1"})),
     ], UPD)
     pulled = C.capture_round(C.valid_updates(updates), log(spark, []), 0)
     revs = {r.id: r.rev for r in pulled.collect()}
     assert {r.generation for r in pulled.collect()} == {1} and len(revs) == 2
     the_log = pulled.select("appid", "dbname", "id", "rev", "global_seq", "last_update")
     rows = spark.createDataFrame([
-        ("a", "d", "teams", "teams/ytrueioc", dt.datetime(2025, 1, 10, 11, 0, tzinfo=UTC), '{"name": "Blazing Brizzles"}'),
-        ("a", "d", "matches", "matches/szpwuuer32", dt.datetime(2025, 1, 10, 11, 30, tzinfo=UTC), '{"score": "0-1"}'),
+        ("a", "d", "teams", "teams/alder01", dt.datetime(2025, 1, 10, 11, 0, tzinfo=UTC), '{"name": "Alder Otters"}'),
+        ("a", "d", "matches", "matches/round-7", dt.datetime(2025, 1, 10, 11, 30, tzinfo=UTC), '{"score": "0-1"}'),
     ], ROWS)
     req = spark.createDataFrame([(1, "a", "d", k) for k in revs], "session_id bigint, appid string, dbname string, key string")
     docs = {r.id: json.loads(r.doc) for r in LK.all_docs(req, rows, the_log, reg).collect()}
-    assert docs["teams/ytrueioc"]["name"] == "Blazing Brizzles" and docs["matches/szpwuuer32"]["score"] == "0-1"
+    assert docs["teams/alder01"]["name"] == "Alder Otters" and docs["matches/round-7"]["score"] == "0-1"
 
     pushes = push(spark, [
-        {"_id": "teams/lsoeucs", "_rev": "1-x", "name": "Landing Lunars"},
-        {"_id": "matches/szpwuuer32", "_rev": "2-y", "score": "1-1"},
+        {"_id": "teams/birch02", "_rev": "1-x", "name": "Birch Badgers"},
+        {"_id": "matches/round-7", "_rev": "2-y", "score": "1-1"},
     ])
     writes = P.replicated_writes(pushes)
     rec = P.reconcile_batches(writes, the_log)
     routes = {r.id: (r.outcome, r.route) for r in rec.collect()}
-    assert routes == {"teams/lsoeucs": ("applied", "create"), "matches/szpwuuer32": ("applied", "update")}
+    assert routes == {"teams/birch02": ("applied", "create"), "matches/round-7": ("applied", "update")}
     final = {r.id: json.loads(r.doc) for r in P.apply_winners(rows, P.applied_writes(rec)).collect()}
-    assert final["teams/lsoeucs"] == {"name": "Landing Lunars"} and final["matches/szpwuuer32"] == {"score": "1-1"}
+    assert final["teams/birch02"] == {"name": "Birch Badgers"} and final["matches/round-7"] == {"score": "1-1"}
 
 
 def test_declared_formats_extend_text_times(spark):

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
+from revtide.plans.push_jobs import apply_changes, apply_pushed_docs
+from revtide.sources.store import TableStore
 from revtide.streaming.jobs import apply_pushed_docs_stream, capture_changes_stream, changes_feed_stream
 from tests import brute
 from tests.test_sequential_jobs import _outcomes, _registered, _rows
@@ -78,8 +82,54 @@ def test_push_stream_resumes_after_restart(spark, data_root, out_dir):
     cut = _cut(f"{src}/bulk_docs.parquet", "received_at")
     folder, early, late = _split_folder(src, "bulk_docs", "received_at", cut)
     pq.write_table(early, f"{folder}/bulk_docs.parquet/part-1.parquet")
-    apply_pushed_docs_stream(spark, folder, out_dir, input_complete=False).count()
+    apply_pushed_docs_stream(spark, folder, out_dir).count()
     pq.write_table(late, f"{folder}/bulk_docs.parquet/part-2.parquet")
     got = _outcomes(apply_pushed_docs_stream(spark, folder, out_dir))
     want = sorted(brute.push_docs(_rows(spark, src, "bulk_docs"), _rows(spark, src, "revstore"), _registered(spark, src)), key=str)
     assert got == want
+
+
+def _interleaved(src: str, name: str, parts: int) -> str:
+    """A folder like ``src`` whose table ``name`` is dealt row by row into files."""
+    folder, rows, _ = _split_folder(src, name, *_END[name])
+    for k in range(parts):
+        pq.write_table(rows.take(list(range(k, len(rows), parts))), f"{folder}/{name}.parquet/part-{k}.parquet")
+    return folder
+
+
+_FAR = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+_END = {"app_updates": ("polled_at", _FAR), "bulk_docs": ("received_at", _FAR), "revstore": ("global_seq", 2**62)}
+
+
+def test_streams_do_not_depend_on_the_split_into_files(spark, data_root, out_dir):
+    src = f"{data_root}/sf0.001"
+    got = _outcomes(apply_pushed_docs_stream(spark, _interleaved(src, "bulk_docs", 3), f"{out_dir}/push", max_files=1))
+    assert got == _outcomes(apply_pushed_docs(spark, src, f"{out_dir}/once"))
+    cols = ["appid", "dbname", "id", "batch_day", "change", "generation", "rev", "seq"]
+    several = capture_changes_stream(spark, _interleaved(src, "app_updates", 3), f"{out_dir}/pull", max_files=1)
+    once = capture_changes_stream(spark, src, f"{out_dir}/pull-once")
+    assert sorted(several.select(*cols).collect(), key=str) == sorted(once.select(*cols).collect(), key=str)
+
+
+def test_feed_stream_refuses_rows_that_come_too_late(spark, data_root, out_dir):
+    folder = _interleaved(f"{data_root}/sf0.001", "revstore", 2)
+    with pytest.raises(Exception, match="global_seq order"):
+        changes_feed_stream(spark, folder, out_dir, max_files=1)
+
+
+def test_later_push_rounds_keep_earlier_ones(spark, data_root, out_dir):
+    src = f"{data_root}/sf0.001"
+    folder, early, late = _split_folder(src, "bulk_docs", "received_at", _cut(f"{src}/bulk_docs.parquet", "received_at"))
+    path = f"{folder}/bulk_docs.parquet/part-1.parquet"
+    logged, tables = [], []
+    for rows in (early, late, late):
+        pq.write_table(rows, path)
+        spark.catalog.refreshByPath(folder)
+        apply_pushed_docs(spark, folder, out_dir).count()
+        apply_changes(spark, folder, f"{out_dir}/plain").count()
+        logged.append({r.rev for r in TableStore(spark, folder, out_dir).read_segments("revstore").collect()})
+        tables.append(sorted(map(tuple, TableStore(spark, folder, out_dir).read("app_rows").select("appid", "dbname", "id", "doc").collect())))
+    assert logged[0] and logged[0] < logged[1] == logged[2]
+    assert tables[0] != tables[1] == tables[2]
+    spark.catalog.refreshByPath(folder)
+    assert len(TableStore(spark, folder, f"{out_dir}/plain").snapshots("app_rows")) == 2
