@@ -220,18 +220,20 @@ def number_new_revisions(new: DataFrame, lengths: DataFrame, max_global_seq: int
     ).drop("_rank", "_block", "_ns_before", "last_seq")
 
 
-def capture_minted(valid: DataFrame, log: DataFrame) -> DataFrame:
+def capture_minted(valid: DataFrame, log: DataFrame, by: str = "arrival") -> DataFrame:
     """Documents whose latest valid record differs from their head, with
     change, next generation and minted revision (not yet numbered).
 
     When the round's documents are few, as in an incremental round, only
     their log rows are aggregated. ``valid`` should be materialized, since
-    the size check reads it.
+    the size check reads it. ``by`` chooses the revision that new ones build
+    on: with ``'winner'`` a new revision exceeds all logged ones, so replicas
+    accept it even where the log has conflicts.
     """
     from revtide.operators.joins import narrow_to
     from revtide.operators.log import heads
 
-    h = heads(narrow_to(log, valid, list(KEY)))
+    h = heads(narrow_to(log, valid, list(KEY)), by)
     cand = capture_candidates(valid, h).where(F.col("change") != "unchanged")
     return cand.withColumn(
         "rev",
@@ -239,7 +241,7 @@ def capture_minted(valid: DataFrame, log: DataFrame) -> DataFrame:
     ).select(*KEY, "change", "generation", "rev", "last_update")
 
 
-def capture_round(valid: DataFrame, log: DataFrame, max_global_seq: int) -> DataFrame:
+def capture_round(valid: DataFrame, log: DataFrame, max_global_seq: int, by: str = "arrival") -> DataFrame:
     """New revisions of one capture round over already-valid, registered records.
 
     Returns appid, dbname, id, change, generation, rev, last_update, seq and
@@ -247,7 +249,7 @@ def capture_round(valid: DataFrame, log: DataFrame, max_global_seq: int) -> Data
     """
     from revtide.operators.log import feed_lengths
 
-    minted = capture_minted(valid, log)
+    minted = capture_minted(valid, log, by)
     numbered = number_new_revisions(minted, feed_lengths(log), max_global_seq)
     return numbered.select(*KEY, "change", "generation", "rev", "last_update", "seq", "global_seq")
 

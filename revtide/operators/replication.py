@@ -38,7 +38,7 @@ def replication_round(src_log: DataFrame, src_rows: DataFrame, dst_log: DataFram
 
     Returns (entries, writes): every source feed entry after the saved
     position with ``status`` 'present' (the replica's log has it), 'fetch'
-    (a served head) or 'unserved' (an old revision or a head without body),
+    (the document's greatest revision) or 'unserved' (a lesser one, or no body),
     and the fetched documents as one push batch in the shape of
     ``replicated_writes``.
     """
@@ -47,7 +47,7 @@ def replication_round(src_log: DataFrame, src_rows: DataFrame, dst_log: DataFram
     entries = numbered.join(pos, list(NS), "left").withColumn("since", F.coalesce("since", F.lit(0)))
     entries = entries.where(F.col("seq") > F.col("since"))
     present = known_pairs(entries, dst_log).withColumn("_present", F.lit(True))
-    h = heads(src_log).select(*KEY, F.col("rev").alias("_head_rev"))
+    h = heads(src_log, "winner").select(*KEY, F.col("rev").alias("_head_rev"))
     rows = latest_rows(src_rows).select(*KEY, "doc", F.lit(True).alias("_has_row"))
     e = entries.join(present, [*KEY, "rev"], "left").join(h, list(KEY), "left").join(rows, list(KEY), "left")
     status = (

@@ -39,7 +39,9 @@ def new_checkpoints(app_dbs: DataFrame, log: DataFrame, checkpoints: DataFrame,
 PARSED_COLUMNS = ("appid", "dbname", "polled_at", "collection", "record", "id", "last_update", "valid", "reason")
 
 
-def run_capture(st: TableStore, app_dbs: DataFrame, parsed: DataFrame, batch_ts, label: str) -> DataFrame:
+def run_capture(
+    st: TableStore, app_dbs: DataFrame, parsed: DataFrame, batch_ts, label: str, by: str = "arrival"
+) -> DataFrame:
     """One capture round over parsed, registered polled rows.
 
     Invalid rows go to the quarantine table, new revisions are appended to
@@ -57,7 +59,7 @@ def run_capture(st: TableStore, app_dbs: DataFrame, parsed: DataFrame, batch_ts,
         rejects = rejects.join(held, same, "left_anti")
     st.append("app_updates_rejects", rejects, _segment(st, "app_updates_rejects", label))
     log = st.read("revstore")
-    minted = st.write(f"minted/{label}", C.capture_minted(parsed.where("valid"), log))
+    minted = st.write(f"minted/{label}", C.capture_minted(parsed.where("valid"), log, by))
     captured = C.number_new_revisions(minted, feed_lengths(log), max_global_seq(log))
     captured = st.append("capture_rounds", captured, _segment(st, "capture_rounds", label))
     st.append("revstore", captured.select(*REVSTORE_COLUMNS), _segment(st, "revstore", label))
@@ -66,12 +68,15 @@ def run_capture(st: TableStore, app_dbs: DataFrame, parsed: DataFrame, batch_ts,
     return captured.select(*CAPTURE_COLUMNS)
 
 
-def capture_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Capture every polled row of a registered namespace as one round."""
+def capture_changes(spark: SparkSession, folder: str, out: str | None = None, by: str = "arrival") -> DataFrame:
+    """Capture every polled row of a registered namespace as one round.
+
+    With ``by='winner'`` new revisions build on each document's greatest
+    revision instead of its latest; use it for logs that are replicated."""
     t = Tables(spark, folder)
     st = store(spark, folder, "capture_changes", out)
     parsed = C.parse_updates(only_registered(t.app_updates, t.app_dbs))
-    return run_capture(st, t.app_dbs, parsed, ts(BATCH_TS), "capture")
+    return run_capture(st, t.app_dbs, parsed, ts(BATCH_TS), "capture", by)
 
 
 def capture_incremental(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

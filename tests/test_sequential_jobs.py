@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,7 +88,7 @@ def test_replicate_converges_and_resumes(spark, data_root, out_dir):
     src = spark.read.parquet(f"{folder}/revstore.parquet")
     app_dbs = {(r.appid, r.dbname) for r in spark.read.parquet(f"{folder}/app_dbs.parquet").collect()}
     with_body = {(r.appid, r.dbname, r.id) for r in spark.read.parquet(f"{folder}/app_rows.parquet").collect()}
-    want = {(r.appid, r.dbname, r.id, r.rev) for r in heads(src).collect()
+    want = {(r.appid, r.dbname, r.id, r.rev) for r in heads(src, "winner").collect()
             if (r.appid, r.dbname) in app_dbs and (r.appid, r.dbname, r.id) in with_body}
     got = {(r.appid, r.dbname, r.id, r.rev) for r in heads(st.read("revstore")).collect()}
     assert got == want
@@ -169,3 +170,40 @@ def test_apply_changes_twice_gives_the_same_table(spark, data_root, out_dir):
     first = sorted(map(tuple, apply_changes(spark, folder, out_dir).collect()), key=str)
     again = sorted(map(tuple, apply_changes(spark, folder, out_dir).collect()), key=str)
     assert first == again and len(first) > 0
+
+
+def test_replica_converges_on_a_log_with_conflicts(spark, out_dir):
+    """An edit captured after a lower revision was logged last still reaches the replica."""
+    import json
+
+    from revtide.plans.capture_jobs import capture_changes
+    from revtide.plans.replicate_jobs import replicate
+    from revtide.sources.store import TableStore
+
+    at = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    folder = f"{out_dir}/source"
+
+    def save(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        spark.catalog.refreshByPath(folder)
+
+    log = "appid string, dbname string, id string, rev string, global_seq long, last_update timestamp"
+    rows = "appid string, dbname string, collection string, id string, last_update timestamp, doc string"
+    save("app_dbs", [("a", "d", "http://x", at)], "appid string, dbname string, endpoint string, registered_at timestamp")
+    save("localdocs", [], "appid string, dbname string, id string, rev string, doc string")
+    save("checkpoints", [], "appid string, dbname string, seq long, checkpoint_ts timestamp")
+    save("revstore", [("a", "d", "m/1", "5-c", 1, at)], log)
+    save("app_rows", [("a", "d", "m", "m/1", at, '{"score": 1}')], rows)
+    replicate(spark, folder, f"{out_dir}/replica").collect()
+
+    later = at + dt.timedelta(hours=2)
+    save("revstore", [("a", "d", "m/1", "5-c", 1, at), ("a", "d", "m/1", "2-x", 2, at)], log)
+    record = json.dumps({"id": "m/1", "last_update": "2025-02-01T02:00:00Z", "score": 2})
+    save("app_updates", [("a", "d", later, "m", record)], "appid string, dbname string, polled_at timestamp, collection string, record string")
+    (new,) = capture_changes(spark, folder, f"{out_dir}/capture", by="winner").collect()
+    assert new.generation == 6
+    save("revstore", [("a", "d", "m/1", "5-c", 1, at), ("a", "d", "m/1", "2-x", 2, at), ("a", "d", "m/1", new.rev, 3, later)], log)
+    save("app_rows", [("a", "d", "m", "m/1", later, '{"score": 2}')], rows)
+    replicate(spark, folder, f"{out_dir}/replica").collect()
+    (got,) = TableStore(spark, None, f"{out_dir}/replica").read("app_rows").collect()
+    assert json.loads(got.doc) == {"score": 2}
