@@ -170,7 +170,7 @@ def near_duplicates(
     docs: DataFrame,
     words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
-    bands: int = BANDS,
+    n_bands: int = BANDS,
     band_bins: int = BAND_BINS,
 ) -> DataFrame:
     """Groups of documents linked by a similarity of ``min_percent`` or more.
@@ -186,7 +186,7 @@ def near_duplicates(
     are one document: a link of any of them counts for all.
     """
     scratch = Scratch(docs.sparkSession, "near-dedup")
-    rows = scratch.store(sketch(docs, words, bands, band_bins))
+    rows = scratch.store(sketch(docs, words, n_bands, band_bins))
     named = rows.where("doc_id is not null and n_shingles > 0")
     prints = ["n_shingles", "print_a", "print_b"]
     # One representative per distinct set: its smallest id.
@@ -206,16 +206,19 @@ def near_duplicates(
     )
     sets = scratch.store(_sets(docs.join(waiting.select("doc_id").distinct(), "doc_id", "left_semi"), words))
     links = scratch.store(copies.where("a != b").distinct())
+    # After the first pass, only the least bucket that two documents share compares them.
+    bands = named.groupBy("doc_id").agg(F.flatten(F.collect_set("bands")).alias("bands"))
     centres, grouped = 1, False
     while not waiting.isEmpty():
+        own = ["share", "doc_id", "n_shingles", "root", *["bands"] * (centres > 1)]
         slot = F.pmod(F.xxhash64("doc_id", F.lit(centres)), F.lit(centres))
         centre = scratch.store(
             waiting.groupBy("bucket", slot.alias("slot"))
-            .agg(F.min(F.struct("share", "doc_id", "n_shingles", "root")).alias("c")).select("bucket", "c")
+            .agg(F.min(F.struct(*own)).alias("c")).select("bucket", "c")
         )
         pairs = (
             waiting.join(centre, "bucket")
-            .where("doc_id != c.doc_id" if centres == 1 else "root != c.root")
+            .where("doc_id != c.doc_id" if centres == 1 else "root != c.root and array_min(array_intersect(bands, c.bands)) = bucket")
             # Sets whose sizes differ more than this can't be similar enough.
             .where(100 * F.least("n_shingles", "c.n_shingles") >= min_percent * F.greatest("n_shingles", "c.n_shingles"))
             .select(F.least("c.doc_id", "doc_id").alias("a"), F.greatest("c.doc_id", "doc_id").alias("b"))
@@ -234,7 +237,7 @@ def near_duplicates(
         # A centre has now met its whole bucket. Go on where documents of
         # different groups remain, with members of the smallest groups first.
         rest = (
-            waiting.drop("root", "share")
+            waiting.select("bucket", "doc_id", "n_shingles")
             .join(centre.select("bucket", F.col("c.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
             .join(links.select(F.col("a").alias("doc_id"), F.col("b").alias("root")), "doc_id", "left")
             .withColumn("root", F.coalesce("root", "doc_id"))
@@ -243,7 +246,7 @@ def near_duplicates(
         split = groups.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
         waiting = scratch.store(
             rest.join(groups.join(split, "bucket"), ["bucket", "root"])
-            .select("bucket", "doc_id", "n_shingles", "root", "share")
+            .join(bands, "doc_id").select("bucket", "doc_id", "n_shingles", "root", "share", "bands")
         )
         centres *= 8
     roots = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("root"))

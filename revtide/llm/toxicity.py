@@ -138,6 +138,8 @@ def disguised(raw: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
             spans.add((int(single[a]), int(single[b]) + 1))
     out, upto = [], 0
     for a, b in sorted(spans):
+        while b > a and raw[b - 1] in b"!|+":  # at the end of a word these are punctuation
+            b -= 1
         if a >= upto and b > a:
             out.append((a, b))
             upto = b
