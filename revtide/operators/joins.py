@@ -7,20 +7,27 @@ from pyspark.sql import functions as F
 
 from revtide.schema import NS
 
-# Largest number of rows a join side may have to be broadcast explicitly.
+# Most rows, and most bytes of text in them, that a join side may have to be
+# broadcast explicitly.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows ."""
-    return df.count() <= max_rows
+def fits(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
+    """True when ``df`` is small enough to broadcast, by its rows and by the
+    length of its text columns."""
+    text = [F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c, kind in df.dtypes if kind == "string"]
+    rows, size = df.agg(F.count("*"), F.sum(sum(text, F.lit(0).cast("bigint")))).first()
+    return rows <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows) and (size or 0) <= (
+        BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
+    )
 
 
-def small_distinct(df: DataFrame, cols: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+def small_distinct(df: DataFrame, cols: list[str], max_rows: int | None = None) -> DataFrame | None:
     """``df``'s distinct ``cols`` marked for broadcast, or None when too many.
 
-    The check counts ``df``'s rows before the distinct, which needs no
-    shuffle and bounds the distinct count from above.
+    The check measures ``df`` before the distinct, which needs no shuffle and
+    bounds the distinct rows from above.
     """
     if fits(df.select(*cols), max_rows):
         return F.broadcast(df.select(*cols).distinct())
@@ -66,8 +73,10 @@ def narrow_to(big: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """``big`` narrowed to the ``on`` values of ``keys`` when those fit in a
     broadcast, else ``big`` unchanged.
 
-    For steps whose later join matches the keys anyway: narrowing first only
-    saves work, so beyond the size limit no extra shuffle is spent on it.
+    For tables that are combined per key and then joined with the keys:
+    narrowing first only saves work. Beyond the size limit rows are combined
+    before they are shuffled, so that a document with a large share of them
+    doesn't land in one task.
     """
     k = small_distinct(keys, on)
     return big.join(k, on, "left_semi") if k is not None else big

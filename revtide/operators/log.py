@@ -181,13 +181,14 @@ def revision_history(log: DataFrame) -> DataFrame:
         numbered, list(KEY), ["global_seq", "rev"], seq_bucket("global_seq", 24),
         name="revision_number", carry=("rev",),
     )
-    totals = log.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_total"))
-    j = per_doc.join(totals, list(KEY))
+    # Joined on global_seq too, so a document with many revisions is spread.
+    last = [*KEY, "global_seq", "rev"]
+    j = per_doc.join(heads(log).select(*last, F.lit(True).alias("_last")), last, "left")
     return j.select(
         *KEY, "rev", "global_seq", "seq", "revision_number",
         F.col("prev_rev"),
         generation("rev").alias("generation"),
-        (F.col("revision_number") == F.col("_total")).alias("is_head"),
+        F.coalesce("_last", F.lit(False)).alias("is_head"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtide.functions import records as R
-from revtide.operators.joins import only_registered, restrict_to, small_distinct
+from revtide.operators.joins import narrow_to, only_registered, restrict_to, small_distinct
 from revtide.operators.log import heads
 from revtide.schema import KEY, LOCAL_PREFIX, NS
 
@@ -75,8 +75,9 @@ def diff_summary(requests: DataFrame, log: DataFrame, app_dbs: DataFrame) -> Dat
 def latest_rows(app_rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """One application row per KEY: the greatest last_update (nulls lowest).
 
-    Remaining ties are broken by the greatest doc text."""
-    rows = app_rows if keys is None else restrict_to(app_rows, keys, list(KEY))
+    Remaining ties are broken by the greatest doc text. ``keys`` may narrow
+    the rows to those of its documents, but other documents can remain."""
+    rows = app_rows if keys is None else narrow_to(app_rows, keys, list(KEY))
     return rows.groupBy(*KEY).agg(
         F.max(F.struct("last_update", "doc", "collection")).alias("r")
     ).select(*KEY, "r.last_update", "r.doc", "r.collection")
@@ -105,7 +106,7 @@ def all_docs(requests: DataFrame, app_rows: DataFrame, log: DataFrame, app_dbs:
     )
     keys = req.select(*KEY).distinct()
     rows = latest_rows(app_rows, keys)
-    h = heads(restrict_to(log, keys, list(KEY))).select(*KEY, "rev")
+    h = heads(narrow_to(log, keys, list(KEY))).select(*KEY, "rev")
     j = req.join(rows, list(KEY)).join(h, list(KEY), "left")
     w = Window.partitionBy("session_id", *NS)
     return j.select(
@@ -117,7 +118,7 @@ def all_docs(requests: DataFrame, app_rows: DataFrame, log: DataFrame, app_dbs:
 
 def _pair_status(pairs: DataFrame, app_rows: DataFrame, log: DataFrame) -> DataFrame:
     keys = pairs.select(*KEY).distinct()
-    h = heads(restrict_to(log, keys, list(KEY))).select(*KEY, F.col("rev").alias("head_rev"))
+    h = heads(narrow_to(log, keys, list(KEY))).select(*KEY, F.col("rev").alias("head_rev"))
     rows = latest_rows(app_rows, keys).withColumn("_has_row", F.lit(True))
     j = pairs.join(h, list(KEY), "left").join(rows, list(KEY), "left")
     reason = (
@@ -164,7 +165,7 @@ def current_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Distinct requested pairs whose rev is the document's head."""
     pairs = request_pairs(requests)
     keys = pairs.select(*KEY).distinct()
-    h = heads(restrict_to(log, keys, list(KEY))).select(*KEY, "rev")
+    h = heads(narrow_to(log, keys, list(KEY))).select(*KEY, "rev")
     return pairs.join(h, [*KEY, "rev"], "left_semi").select("session_id", *KEY, "rev")
 
 
@@ -179,7 +180,7 @@ def to_documents(app_rows: DataFrame, log: DataFrame) -> DataFrame:
     """Application rows with a body as documents with _id and the head _rev."""
     rows = app_rows.where(F.col("doc").isNotNull())
     keys = rows.select(*KEY).distinct()
-    h = heads(restrict_to(log, keys, list(KEY))).select(*KEY, "rev")
+    h = heads(narrow_to(log, keys, list(KEY))).select(*KEY, "rev")
     j = rows.join(h, list(KEY), "left")
     return j.select(*KEY, "rev", document_json("doc", "id", "rev").alias("document"))
 

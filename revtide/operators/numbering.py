@@ -27,6 +27,15 @@ def seq_bucket(col="global_seq", bits: int = SEQ_BUCKET_BITS) -> Column:
     return F.shiftright(c, bits)
 
 
+def with_sorted_part(df: DataFrame, order: list[str]) -> DataFrame:
+    """Sort ``df`` into one part per shuffle partition and add its number,
+    ``part``, which follows ``order``: a bucket for ``positions`` where no
+    column gives a bounded number of them. Write the result before using it,
+    since another run may cut the parts elsewhere."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id())
+
+
 def positions(
     df: DataFrame,
     group: list[str],

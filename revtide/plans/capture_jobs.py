@@ -10,7 +10,7 @@ from revtide.operators import audit as A
 from revtide.operators import capture as C
 from revtide.operators.joins import only_registered, with_registered_flag
 from revtide.operators.log import feed_lengths, heads
-from revtide.operators.numbering import positions
+from revtide.operators.numbering import positions, with_sorted_part
 from revtide.plans.common import BATCH_TS, Tables, max_global_seq, store, ts
 from revtide.schema import CHECKPOINT_COLUMNS, KEY, NS, REVSTORE_COLUMNS
 from revtide.sources.store import TableStore
@@ -158,9 +158,8 @@ def record_checkpoints(spark: SparkSession, folder: str, out: str | None = None)
     return st.read("checkpoints").select(*CHECKPOINT_COLUMNS)
 
 
-def new_offered_revisions(offered: DataFrame, log: DataFrame, max_seq: int, batch_ts) -> DataFrame:
-    """Offered (KEY, rev) pairs the log lacks, numbered after every existing
-    row in (appid, dbname, id, rev) order."""
+def new_offered_revisions(offered: DataFrame, log: DataFrame) -> DataFrame:
+    """Distinct offered (KEY, rev) pairs that the log lacks."""
     from revtide.operators.lookup import known_pairs
 
     pairs = (
@@ -169,22 +168,22 @@ def new_offered_revisions(offered: DataFrame, log: DataFrame, max_seq: int, batc
         .where(F.col("rev").isNotNull())
         .distinct()
     )
-    fresh = pairs.join(known_pairs(pairs, log), [*KEY, "rev"], "left_anti")
-    bucket = F.struct("appid", "dbname", F.substring("id", 1, 12))
-    n = positions(fresh, [], ["appid", "dbname", "id", "rev"], bucket, name="_n")
-    return n.select(
-        *KEY, "rev",
-        (F.lit(max_seq) + F.col("_n")).cast("bigint").alias("global_seq"),
-        batch_ts.alias("last_update"),
-    )
+    return pairs.join(known_pairs(pairs, log), [*KEY, "rev"], "left_anti")
 
 
 def append_revisions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Append offered revisions the log lacks; return the log after the append."""
+    """Append offered revisions the log lacks, numbered after every existing
+    row in (appid, dbname, id, rev) order; return the log after the append."""
     t = Tables(spark, folder)
     st = store(spark, folder, "append_revisions", out)
     log = st.read("revstore")
-    new = new_offered_revisions(t.revs_diff_requests, log, max_global_seq(log), ts(BATCH_TS))
+    order = [*KEY, "rev"]
+    fresh = st.write("new_offers", with_sorted_part(new_offered_revisions(t.revs_diff_requests, log), order))
+    new = positions(fresh, [], order, F.col("part"), name="_n").select(
+        *order,
+        (F.lit(max_global_seq(log)) + F.col("_n")).cast("bigint").alias("global_seq"),
+        ts(BATCH_TS).alias("last_update"),
+    )
     st.append("revstore", new, _segment(st, "revstore", "offers"))
     return st.read("revstore").select(*REVSTORE_COLUMNS)
 

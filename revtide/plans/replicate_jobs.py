@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revtide.operators import apply as P
 from revtide.operators import replication as RP
+from revtide.operators.numbering import seq_bucket
 from revtide.plans.common import Tables, max_global_seq, ts
 from revtide.schema import APP_ROW_COLUMNS, LOCALDOC_COLUMNS, REVSTORE_COLUMNS
 from revtide.session import prepare, run_folder
@@ -44,7 +45,9 @@ def replicate(spark: SparkSession, folder: str, out: str | None = None, replica_
     writes = st.write(f"writes/{label}", writes)
     reconciled = st.write(f"reconciled/{label}", P.reconcile_batches(writes, dst_log))
     st.replace("app_rows", P.apply_winners(dst_rows, P.applied_writes(reconciled)), label)
-    st.append("revstore", P.logged_revisions(reconciled, max_global_seq(dst_log)), label)
+    # A round is one batch whose rows stand in feed order.
+    new_log = P.logged_revisions(reconciled, max_global_seq(dst_log), seq_bucket("pos", 16))
+    st.append("revstore", new_log, label)
     st.append("localdocs", RP.new_positions(entries, replica_id), label)
     report = RP.replication_report(entries, P.push_outcomes(reconciled))
     return st.append("replication_rounds", report, label)

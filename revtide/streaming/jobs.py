@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revtide.operators import apply as P
 from revtide.operators import capture as C
-from revtide.operators.joins import only_registered, restrict_to
+from revtide.operators.joins import narrow_to, only_registered, restrict_to
 from revtide.operators.log import feed_lengths, heads
 from revtide.operators.numbering import positions, seq_bucket
 from revtide.plans.common import max_global_seq, store
@@ -88,7 +88,8 @@ def log_state(st: TableStore, keys: DataFrame, seg: str):
     ends = start_ends
     top = start_max
     if own is not None:
-        cand = cand.unionByName(restrict_to(own.select(*cols), keys, ["appid", "dbname", "id"]))
+        own_heads = heads(narrow_to(own.select(*cols), keys, ["appid", "dbname", "id"]))
+        cand = cand.unionByName(restrict_to(own_heads, keys, ["appid", "dbname", "id"]))
         ends = ends.unionByName(feed_lengths(own)).groupBy(*NS).agg(F.sum("last_seq").alias("last_seq"))
         top = max(top, max_global_seq(own))
     return heads(cand), ends, top
