@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revtide.functions import records as R
 from revtide.functions.revisions import generation
-from revtide.operators.joins import only_registered, restrict_to, small_distinct, with_registered_flag
+from revtide.operators.joins import narrow_to, only_registered, small_distinct, with_registered_flag
 from revtide.schema import KEY, LOCAL_PREFIX, NS
 
 BATCH = ["session_id", "request_no"]
@@ -154,7 +154,7 @@ def stored_generations(keys: DataFrame, log: DataFrame) -> DataFrame:
     """Greatest well-formed logged generation (0 when none) and revision count per KEY."""
     k = keys.select(*KEY).distinct()
     g = generation("rev")
-    stored = restrict_to(log, k, list(KEY)).groupBy(*KEY).agg(
+    stored = narrow_to(log, k, list(KEY)).groupBy(*KEY).agg(
         F.max(g).alias("_g"), F.count(F.lit(1)).alias("_n")
     )
     return k.join(stored, list(KEY), "left").select(
@@ -234,8 +234,9 @@ def apply_changes(app_rows: DataFrame, writes: DataFrame) -> DataFrame:
     return kept.select(*NS, "collection", "id", "last_update", "doc").unionByName(upserts)
 
 
-def reconcile_batches(writes: DataFrame, log: DataFrame) -> DataFrame:
-    """Run every push batch in (received_at, session_id, request_no) order.
+def reconcile_batches(writes: DataFrame, log: DataFrame, unlogged: DataFrame | None = None) -> DataFrame:
+    """Run every push batch in (batch_ts, session_id, request_no) order, where
+    batch_ts is the time the batch's last row was received.
 
     Each batch sees the log as earlier batches left it. This is computed for
     all batches at once instead of one batch after another:
@@ -249,6 +250,10 @@ def reconcile_batches(writes: DataFrame, log: DataFrame) -> DataFrame:
       over the KEY's batches;
     * a winner below that is 'stale', otherwise 'applied'.
 
+    Rows of a batch with equal KEY and rev are one revision, the greatest
+    (pos, received_at, doc). The (batch, KEY, rev) in ``unlogged`` are judged
+    like the others, but leave no trace in the log that later batches see.
+
     Returns one row per (batch, KEY, rev) with its ``outcome``, ``route``,
     batch order ``_order``, ``batch_ts``, ``pos``, ``deleted`` and ``doc``;
     ``push_outcomes``, ``logged_revisions`` and ``applied_writes`` take it
@@ -257,22 +262,29 @@ def reconcile_batches(writes: DataFrame, log: DataFrame) -> DataFrame:
     from revtide.operators.lookup import known_pairs
     from revtide.operators.numbering import prior_max
 
-    batches = writes.groupBy(*BATCH).agg(F.min("received_at").alias("batch_ts"))
+    batches = writes.groupBy(*BATCH).agg(F.max("received_at").alias("batch_ts"))
     w = writes.join(batches, BATCH)
     w = w.withColumn("_order", F.struct("batch_ts", "session_id", "request_no"))
     per_rev = w.groupBy(*BATCH, "_order", "batch_ts", *KEY, "rev").agg(
-        F.max(F.struct("pos", "deleted", "doc", "generation")).alias("r")
+        F.max(F.struct("pos", "received_at", "doc", "deleted", "generation")).alias("r")
     ).select(*BATCH, "_order", "batch_ts", *KEY, "rev", "r.pos", "r.deleted", "r.doc", "r.generation")
 
     in_log = known_pairs(per_rev, log).withColumn("_in_log", F.lit(True))
     first = Window.partitionBy(*KEY, "rev")
-    d = per_rev.join(in_log, [*KEY, "rev"], "left").withColumn("_first", F.min("_order").over(first))
-    d = d.withColumn("_known", F.col("_in_log").isNotNull() | (F.col("_order") > F.col("_first")))
+    if unlogged is None:
+        per_rev = per_rev.withColumn("_logs", F.lit(True))
+    else:
+        gone = unlogged.select(*BATCH, *KEY, "rev", F.lit(False).alias("_logs"))
+        per_rev = per_rev.join(gone, [*BATCH, *KEY, "rev"], "left").withColumn("_logs", F.coalesce("_logs", F.lit(True)))
+    d = per_rev.join(in_log, [*KEY, "rev"], "left").withColumn(
+        "_first", F.min(F.when(F.col("_logs"), F.col("_order"))).over(first)
+    )
+    d = d.withColumn("_known", F.col("_in_log").isNotNull() | F.coalesce(F.col("_order") > F.col("_first"), F.lit(False)))
 
     fresh = d.where(~F.col("_known"))
     win = fresh.groupBy(*BATCH, *KEY).agg(
         F.max(F.struct("generation", "rev", "pos")).alias("_w"),
-        F.max("generation").alias("_bmax"),
+        F.max(F.when(F.col("_logs"), F.col("generation"))).alias("_bmax"),
         F.first("_order").alias("_order"),
         F.first("batch_ts").alias("batch_ts"),
     )
@@ -302,6 +314,45 @@ def reconcile_batches(writes: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_answered(writes: DataFrame, log: DataFrame, answers: DataFrame, save) -> DataFrame:
+    """Like ``reconcile_batches``, for an application that may refuse writes.
+
+    ``answers`` holds the application's answer to a write: KEY, rev, route and
+    ``accepted``; a write without an answer is accepted. A winner that would
+    be applied but is refused gets the outcome 'refused'. It is not logged, so
+    a later batch judges the same revision afresh.
+
+    What is refused in one batch changes what later batches find in the log.
+    So the batches are reconciled again, each time without what was refused
+    the time before, until that no longer changes. Every pass settles at least
+    one more batch of each document; where no refused revision is pushed
+    twice, the second pass confirms the first. ``save(name, df)`` writes a
+    table and reads it back.
+    """
+    no = answers.where(~F.col("accepted")).select(*KEY, "rev", "route").distinct().withColumn("_refused", F.lit(True))
+    event = [*BATCH, *KEY, "rev"]
+    refused, before, turn = None, (0, None), 0
+    while True:
+        o = reconcile_batches(writes, log, refused).join(no, [*KEY, "rev", "route"], "left")
+        outcome = F.when(F.col("_refused"), F.lit("refused")).otherwise(F.col("outcome"))
+        o = save(f"pass-{turn}", o.withColumn("outcome", outcome).drop("_refused"))
+        refused = o.where(F.col("outcome") == "refused").select(*event)
+        now = tuple(refused.agg(F.count("*"), F.sum(F.xxhash64(*event).cast("decimal(38,0)"))).first())
+        if now == before:
+            return o
+        before, turn = now, turn + 1
+
+
+def acknowledge_outcomes(writes: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """One acknowledgement per valid pushed row; only a write that the
+    application refused is not ok."""
+    event = [*BATCH, *KEY, "rev"]
+    refused = reconciled.where(F.col("outcome") == "refused").select(*event, F.lit(False).alias("ok"))
+    return writes.join(refused, event, "left").select(
+        *NS, *BATCH, "pos", "id", "rev", F.coalesce("ok", F.lit(True)).alias("ok")
+    )
+
+
 def push_outcomes(reconciled: DataFrame) -> DataFrame:
     """One outcome per (batch, KEY, rev) of a reconciliation."""
     return reconciled.select(*BATCH, *KEY, "rev", "generation", "outcome", "route")
@@ -319,15 +370,18 @@ def push_conflicts(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def logged_revisions(reconciled: DataFrame, max_global_seq: int) -> DataFrame:
+def logged_revisions(reconciled: DataFrame, max_global_seq: int, bucket: F.Column | None = None) -> DataFrame:
     """Lost, stale and applied revisions as new log rows, numbered after
-    ``max_global_seq`` in batch order, then pos."""
+    ``max_global_seq`` in batch order, then pos.
+
+    ``bucket`` cuts that order into parts that are numbered in parallel; by
+    default about a minute of pushes."""
     from revtide.operators.numbering import positions
 
-    logged = reconciled.where(F.col("outcome") != "known")
+    logged = reconciled.where(~F.col("outcome").isin("known", "refused"))
     numbered = positions(
         logged, [], ["_order", "pos", "id", "rev"],
-        F.shiftright(F.unix_micros("batch_ts"), 26), name="_n",
+        F.shiftright(F.unix_micros("batch_ts"), 26) if bucket is None else bucket, name="_n",
     )
     return numbered.select(
         *KEY, "rev",

@@ -127,6 +127,12 @@ def get_local_docs(spark: SparkSession, folder: str) -> DataFrame:
     return LC.get_local_docs(Tables(spark, folder).localdocs)
 
 
+def lookup_local_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved checkpoint document behind every local key that replicas read."""
+    t = Tables(spark, folder)
+    return LC.lookup_local_docs(t.all_docs_requests, t.bulk_docs, t.localdocs, t.app_dbs)
+
+
 def replica_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How far each replica's saved position lags the feed end."""
     t = Tables(spark, folder)

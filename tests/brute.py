@@ -114,8 +114,13 @@ def capture_by_day(updates, revstore, registered):
 lost_to = {}
 
 
-def push_docs(bulk_docs, revstore, registered):
-    """Outcome per (batch, KEY, rev) of pushes applied one batch at a time."""
+def _last(w):
+    return w["pos"], utc(w["received_at"]), w["doc"]
+
+
+def push_docs(bulk_docs, revstore, registered, refuses=lambda key, route: False):
+    """Outcome per (batch, KEY, rev) of pushes applied one batch at a time.
+    ``refuses`` tells which winners the application doesn't take."""
     rows = {tuple(sorted(r.items())) for r in bulk_docs}
     writes = []
     for t in rows:
@@ -142,14 +147,14 @@ def push_docs(bulk_docs, revstore, registered):
     batches = {}
     for w in writes:
         batches.setdefault((w["session_id"], w["request_no"]), []).append(w)
-    order = sorted(batches, key=lambda b: (min(utc(w["received_at"]) for w in batches[b]), *b))
+    order = sorted(batches, key=lambda b: (max(utc(w["received_at"]) for w in batches[b]), *b))
     out = []
     lost_to.clear()
     for b in order:
         per_rev = {}
         for w in batches[b]:
             k = (w["appid"], w["dbname"], w["id"], w["rev"])
-            if k not in per_rev or w["pos"] > per_rev[k]["pos"]:
+            if k not in per_rev or _last(w) > _last(per_rev[k]):
                 per_rev[k] = w
         fresh, winners = [], {}
         for k, w in per_rev.items():
@@ -173,8 +178,11 @@ def push_docs(bulk_docs, revstore, registered):
                 lost_to[(*b, *k)] = top.get(kk, 0)
             else:
                 route = "delete" if w["deleted"] else ("create" if w["generation"] == 1 else "update")
-                out.append((*b, *k, w["generation"], "applied", route))
+                w["refused"] = refuses(kk, route)
+                out.append((*b, *k, w["generation"], "refused" if w["refused"] else "applied", route))
         for w in fresh:
+            if w.get("refused"):
+                continue
             kk = (w["appid"], w["dbname"], w["id"])
             logged.add((*kk, w["rev"]))
             top[kk] = max(top.get(kk, 0), w["generation"])

@@ -207,3 +207,52 @@ def test_replica_converges_on_a_log_with_conflicts(spark, out_dir):
     replicate(spark, folder, f"{out_dir}/replica").collect()
     (got,) = TableStore(spark, None, f"{out_dir}/replica").read("app_rows").collect()
     assert json.loads(got.doc) == {"score": 2}
+
+
+@pytest.mark.parametrize("sub", FOLDERS)
+def test_refused_writes_match_batch_by_batch(spark, data_root, sub, out_dir):
+    """An application that takes no update or delete of documents it has no row for."""
+    from revtide.plans.push_jobs import apply_answered_pushes
+    from revtide.operators.apply import replicated_writes
+    from revtide.sources.store import TableStore
+
+    folder = f"{data_root}/{sub}"
+    key = ["appid", "dbname", "id"]
+    has = {tuple(r[c] for c in key) for r in _rows(spark, folder, "app_rows")}
+    writes = replicated_writes(spark.read.parquet(f"{folder}/bulk_docs.parquet")).select(*key, "rev").distinct()
+    rows = spark.read.parquet(f"{folder}/app_rows.parquet").select(*key)
+    answers = writes.join(rows, key, "left_anti").selectExpr("*", "explode(array('update', 'delete')) AS route", "false AS accepted")
+    got = apply_answered_pushes(spark, folder, answers, out_dir)
+    want = brute.push_docs(
+        _rows(spark, folder, "bulk_docs"), _rows(spark, folder, "revstore"), _registered(spark, folder),
+        lambda k, route: route != "create" and k not in has,
+    )
+    assert _outcomes(got) == sorted(want, key=str)
+    assert any(w[7] == "refused" for w in want)
+    assert got.where("ok = (outcome = 'refused')").isEmpty()
+    new = TableStore(spark, folder, out_dir).read_segments("revstore")
+    logged = {(w[2], w[3], w[4], w[5]) for w in want if w[7] not in ("known", "refused")}
+    assert {(r.appid, r.dbname, r.id, r.rev) for r in new.collect()} == logged and new.count() == len(logged)
+
+
+def test_refused_revision_is_judged_afresh(spark):
+    """Made-up pushes: a refused revision later loses, and is logged then."""
+    from revtide.operators import apply as P
+
+    at = dt.datetime(2025, 1, 10, tzinfo=dt.timezone.utc)
+    cols = ("appid string, dbname string, session_id bigint, request_no int, pos int, received_at timestamp, "
+            "id string, rev string, generation bigint, deleted boolean, doc string")
+    sent = [(1, "3-a"), (2, "3-a"), (2, "4-b"), (3, "3-a"), (4, "4-b"), (5, "2-c")]
+    writes = spark.createDataFrame(
+        [("a", "d", s, 1, i, at + dt.timedelta(minutes=s), "x", r, int(r[0]), False, "{}") for i, (s, r) in enumerate(sent)], cols
+    )
+    log = spark.createDataFrame([], "appid string, dbname string, id string, rev string, global_seq bigint, last_update timestamp")
+    answers = spark.createDataFrame(
+        [("a", "d", "x", r, "update", False) for r in ("3-a", "4-b")],
+        "appid string, dbname string, id string, rev string, route string, accepted boolean",
+    )
+    got = P.reconcile_answered(writes, log, answers, lambda name, df: df.checkpoint()).collect()
+    assert {(r.session_id, r.rev): r.outcome for r in got} == {
+        (1, "3-a"): "refused", (2, "3-a"): "lost", (2, "4-b"): "refused", (3, "3-a"): "known", (4, "4-b"): "refused",
+        (5, "2-c"): "stale",
+    }
