@@ -14,6 +14,10 @@ smallest groups, until no two of their documents from different groups are
 left uncompared. So no link is lost to the star shape, and large groups of
 copies settle in the first pass.
 
+Many documents may resemble a large group without belonging to it. Parity
+bits, one for each range of hashes, rule most of those pairs out before their
+sets are compared: two sets differ in at least as many shingles as bits.
+
 Documents with equal sets are folded into one representative first.
 """
 
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtide.llm.tables import Scratch
@@ -33,6 +37,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # At a similarity of 0.8, a pair shares no band with a probability of 3e-6.
 BANDS, BAND_BINS = 32, 5
+# Enough to tell sets of up to about a thousand shingles apart; larger ones are
+# compared in full more often.
+PARITY_LONGS = 16
 
 _SEED = np.uint64(0xA0761D6478BD642F)
 
@@ -51,6 +58,20 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each equal range of hashes, whether the set has an odd number there."""
+    ranges = shingles >> np.uint64(64 - (64 * PARITY_LONGS).bit_length() + 1)
+    odd = np.bincount(ranges.astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_link(other: str, min_percent: int) -> Column:
+    """False only for sets that are surely less similar than ``min_percent``."""
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col(f"{other}.parity")[i])) for i in range(PARITY_LONGS))
+    sizes = F.col("n_shingles") + F.col(f"{other}.n_shingles")
+    return F.coalesce(100 * (sizes - differ) >= min_percent * (sizes + differ), F.lit(True))
+
+
 class Signer:
     """Turns shingle sets into signatures and band keys."""
 
@@ -86,7 +107,7 @@ class Signer:
 
 
 def sketch(docs: DataFrame, words: int, bands: int = BANDS, band_bins: int = BAND_BINS) -> DataFrame:
-    """Per row: doc_id, n_shingles, a 128-bit fingerprint of the set, band keys."""
+    """Per row: doc_id, n_shingles, a 128-bit fingerprint of the set, band keys, parity bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(bands, band_bins)
@@ -104,12 +125,16 @@ def sketch(docs: DataFrame, words: int, bands: int = BANDS, band_bins: int = BAN
                 [
                     part.column("doc_id"), pa.array(size), pa.array(prints[0]), pa.array(prints[1]),
                     pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(keys.ravel())),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.arange(len(sets) + 1, dtype=np.int32) * PARITY_LONGS),
+                        pa.array(np.concatenate([*map(parity_bits, sets), np.zeros(0, np.int64)])),
+                    ),
                 ],
-                ["doc_id", "n_shingles", "print_a", "print_b", "bands"],
+                ["doc_id", "n_shingles", "print_a", "print_b", "bands", "parity"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>"
+        run, "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, parity array<long>"
     )
 
 
@@ -207,18 +232,28 @@ def near_duplicates(
     sets = scratch.store(_sets(docs.join(waiting.select("doc_id").distinct(), "doc_id", "left_semi"), words))
     links = scratch.store(copies.where("a != b").distinct())
     # After the first pass, only the least bucket that two documents share compares them.
-    bands = named.groupBy("doc_id").agg(F.flatten(F.collect_set("bands")).alias("bands"))
+    # Parity bits stand for one set, so rows that repeat an id go without them.
+    bands = named.groupBy("doc_id").agg(
+        F.flatten(F.collect_set("bands")).alias("bands"),
+        F.when(F.count("*") == 1, F.first("parity")).alias("parity"),
+    )
     centres, grouped = 1, False
     while not waiting.isEmpty():
-        own = ["share", "doc_id", "n_shingles", "root", *["bands"] * (centres > 1)]
+        own = ["share", "doc_id", "n_shingles", "root", *["bands", "parity"] * (centres > 1)]
         slot = F.pmod(F.xxhash64("doc_id", F.lit(centres)), F.lit(centres))
         centre = scratch.store(
             waiting.groupBy("bucket", slot.alias("slot"))
             .agg(F.min(F.struct(*own)).alias("c")).select("bucket", "c")
         )
+        pairs = waiting.join(centre, "bucket")
+        if centres == 1:
+            pairs = pairs.where("doc_id != c.doc_id")
+        else:
+            pairs = pairs.where("root != c.root").where(may_link("c", min_percent)).where(
+                "array_min(array_intersect(bands, c.bands)) = bucket"
+            )
         pairs = (
-            waiting.join(centre, "bucket")
-            .where("doc_id != c.doc_id" if centres == 1 else "root != c.root and array_min(array_intersect(bands, c.bands)) = bucket")
+            pairs
             # Sets whose sizes differ more than this can't be similar enough.
             .where(100 * F.least("n_shingles", "c.n_shingles") >= min_percent * F.greatest("n_shingles", "c.n_shingles"))
             .select(F.least("c.doc_id", "doc_id").alias("a"), F.greatest("c.doc_id", "doc_id").alias("b"))
@@ -246,7 +281,7 @@ def near_duplicates(
         split = groups.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
         waiting = scratch.store(
             rest.join(groups.join(split, "bucket"), ["bucket", "root"])
-            .join(bands, "doc_id").select("bucket", "doc_id", "n_shingles", "root", "share", "bands")
+            .join(bands, "doc_id").select("bucket", "doc_id", "n_shingles", "root", "share", "bands", "parity")
         )
         centres *= 8
     roots = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("root"))

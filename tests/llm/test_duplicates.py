@@ -93,3 +93,21 @@ def test_empty_tables(spark):
     assert substring_dedup.remove_repeats(none).count() == 0
     assert line_dedup.drop_boilerplate(none).count() == 0
     assert decontamination.contaminated(documents(spark), bench).count() == 0
+
+
+def test_parity_bits_never_rule_out_similar_sets(spark):
+    """Made-up sets around the limit, small and large."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for size in (1, 7, 150, 3000):
+        for changed in np.linspace(0, size // 3, 12).astype(int):
+            x = rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2)
+            y = np.concatenate([x[changed:], rng.integers(0, 2**63, changed, dtype=np.uint64) * np.uint64(2)])
+            both = len(np.intersect1d(x, y))
+            similar = 100 * both >= 80 * (len(x) + len(y) - both)
+            rows.append((len(x), near_dedup.parity_bits(x).tolist(), (len(y), near_dedup.parity_bits(y).tolist()), bool(similar)))
+    df = spark.createDataFrame(
+        rows, "n_shingles long, parity array<long>, c struct<n_shingles: long, parity: array<long>>, similar boolean"
+    ).withColumn("may", near_dedup.may_link("c", 80))
+    assert df.where("similar and not may").isEmpty()
+    assert df.where("not similar and not may and n_shingles = 150").count() > 0
