@@ -15,6 +15,10 @@ from revtide.llm import decontamination, language_id, line_dedup, near_dedup, pa
 from revtide.llm.tables import Scratch
 
 
+# A document is cut only if at least this share of its characters stays.
+MIN_LEFT = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in none of the languages that labelled ones are written in."""
     found = language_id.predict(docs, language_id.fit(docs, F.lit(True)))
@@ -22,14 +26,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that many documents of a source share. Documents stay, unless nothing is left."""
+    """Cut lines that many documents of a source share. A document that
+    consists mostly of such lines stays whole: it may be one of many edited
+    copies, of which the search for near-duplicates keeps one."""
     cut = line_dedup.drop_boilerplate(docs)
-    changed = F.col("n_dropped") > 0
-    return (
-        cut.where(~changed | (F.trim("text") != ""))
-        .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-        .select(docs.columns)
-    )
+    worded = lambda c: F.length(F.regexp_replace(c, r"\s+", ""))
+    changed = (F.col("n_dropped") > 0) & (worded("text") >= MIN_LEFT * worded("text_before"))
+    text = F.when(changed, F.col("text")).otherwise(F.col("text_before"))
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return cut.withColumns({"text": text, "n_chars": n_chars}).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

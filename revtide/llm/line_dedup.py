@@ -1,6 +1,6 @@
 """Boilerplate lines by their frequency on a site.
 
-A line's ratio is the share of the site's pages that contain it. Lines above
+A line's ratio is the share of the site's different pages that contain it. Lines above
 the limit (menus, notices, footers) are dropped from every page of that site
 and stay on sites where they are rare.
 """
@@ -23,9 +23,9 @@ def drop_boilerplate(docs: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
     ``source`` names a document's site. Lines are separated by \\n and compared
     without case and extra blanks. A line is boilerplate if at least
     ``min_pages`` pages and more than ``max_ratio`` of the site's pages have
-    it; several copies on one page count once. Lines without words stay.
-    Documents with a null source or text are returned as they are; null text
-    has no lines. Repeated rows are separate pages.
+    it; several copies on one page count once, and so do copies of a page.
+    Lines without words stay. Documents with a null source or text are returned
+    as they are; null text has no lines.
     """
     lines = F.split("text", "\n")
     shared = shared_lines(

@@ -1,5 +1,8 @@
 """Lines that many documents of one site share.
 
+Copies of a text count as one document, or a text copied often would seem to
+consist of shared lines only.
+
 The table of such lines has one row per site. Its arrays are bounded: if
 documents have L lines on average, at most L / ``min_share`` lines of a site
 can stand in that share of its documents.
@@ -18,17 +21,18 @@ def line_key(line: Column) -> Column:
 
 
 def shared_lines(lines: DataFrame, min_docs: int, min_share: float) -> DataFrame:
-    """Lines in at least ``min_docs`` documents and more than ``min_share`` of
-    the documents of their site.
+    """Lines in at least ``min_docs`` different texts and more than
+    ``min_share`` of the different texts of their site.
 
-    ``lines`` has one row per document: source and line_keys. Returns source
-    and shared (array of keys). Documents without a source belong to no site.
+    ``lines`` has one row per document: source and line_keys. Texts with the
+    same keys are the same. Returns source and shared (array of keys).
+    Documents without a source belong to no site.
     """
-    named = lines.where("source is not null")
-    total = named.groupBy("source").agg(F.count("*").alias("docs"))
+    keys = F.array_compact(F.array_distinct("line_keys"))
+    texts = lines.where("source is not null").select("source", keys.alias("line_keys")).distinct()
+    total = texts.groupBy("source").agg(F.count("*").alias("docs"))
     return (
-        named.select("source", F.explode(F.array_distinct("line_keys")).alias("line_key"))
-        .where("line_key is not null")
+        texts.select("source", F.explode("line_keys").alias("line_key"))
         .groupBy("source", "line_key").agg(F.count("*").alias("n"))
         .where(F.col("n") >= min_docs)
         .join(total, "source")

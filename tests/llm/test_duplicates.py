@@ -67,6 +67,13 @@ def test_site_boilerplate(spark):
     assert (got[40].text, got[40].n_lines, got[3].n_dropped) == (None, 0, 2)
 
 
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    rows = [(i, f"own line {i}", None, "a", 1, None, None, None) for i in range(20)]
+    rows += [(100 + i, "copied line\nand another", None, "a", 1, None, None, None) for i in range(10)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.n_dropped == 0 and r.text == r.text_before for r in got)
+
+
 def test_tiles_mark_the_longest_match_first():
     doc, item = "x a b c d e f y c d e f g z".split(), "a b c d e f g".split()
     at = [(i, j) for i in range(len(doc) - 2) for j in range(len(item) - 2) if doc[i : i + 3] == item[j : j + 3]]

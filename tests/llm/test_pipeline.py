@@ -20,3 +20,13 @@ def test_stages_keep_the_columns_and_clean_documents(spark, out_dir):
     assert 900 not in left and len(left) > 20 and len([i for i in left if i is not None]) == len({i for i in left if i is not None})
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, out_dir)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(left)
+
+
+def test_copies_reach_the_search_for_near_duplicates(spark, out_dir):
+    """Copies that make up a third of a source, and edited copies, keep their texts."""
+    rows = [(i, f"own text {i} with words\nread more", None, "a", 30, None, None, None) for i in range(40)]
+    rows += [(100 + i, "copied first line\n\n\ncopied second line", None, "a", 39, None, None, None) for i in range(20)]
+    rows += [(200 + i, f"a long paragraph that every edited copy shares\nedit {i}", None, "a", 50, None, None, None) for i in range(20)]
+    docs = spark.createDataFrame(rows, documents(spark).schema)
+    got = {r.doc_id: r.text for r in dict(corpus_pipeline.STAGES)["site lines"](spark, docs, out_dir).collect()}
+    assert got == {r[0]: r[1].removesuffix("\nread more") for r in rows}
