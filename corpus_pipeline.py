@@ -15,8 +15,9 @@ from revtide.llm import decontamination, language_id, line_dedup, near_dedup, pa
 from revtide.llm.tables import Scratch
 
 
-# A document is cut only if at least this share of its characters stays.
-MIN_LEFT = 0.5
+# A document is cut only if at least this share of its characters stays. Edited
+# copies share most of their lines, so they would lose more.
+MIN_LEFT = 0.75
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that many documents of a source share. A document that
-    consists mostly of such lines stays whole: it may be one of many edited
-    copies, of which the search for near-duplicates keeps one."""
+    would lose much stays whole: it may be one of many edited copies, of which
+    the search for near-duplicates keeps one."""
     cut = line_dedup.drop_boilerplate(docs)
     worded = lambda c: F.length(F.regexp_replace(c, r"\s+", ""))
     changed = (F.col("n_dropped") > 0) & (worded("text") >= MIN_LEFT * worded("text_before"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revtide.llm.site_lines import line_key, shared_lines
 
-MAX_RATIO = 0.1
+MAX_RATIO = 0.01
 MIN_PAGES = 5
 
 

@@ -32,7 +32,9 @@ def shared_lines(lines: DataFrame, min_docs: int, min_share: float) -> DataFrame
     texts = lines.where("source is not null").select("source", keys.alias("line_keys")).distinct()
     total = texts.groupBy("source").agg(F.count("*").alias("docs"))
     return (
-        texts.select("source", F.explode("line_keys").alias("line_key"))
+        # The outer form adds no filter below, so both uses share one shuffle of the texts.
+        texts.select("source", F.explode_outer("line_keys").alias("line_key"))
+        .where("line_key is not null")
         .groupBy("source", "line_key").agg(F.count("*").alias("n"))
         .where(F.col("n") >= min_docs)
         .join(total, "source")

@@ -67,6 +67,13 @@ def test_site_boilerplate(spark):
     assert (got[40].text, got[40].n_lines, got[3].n_dropped) == (None, 0, 2)
 
 
+def test_boilerplate_of_few_pages(spark):
+    """A menu on 6 of 200 pages goes; a line on 4 stays."""
+    rows = [(i, f"own line {i}" + "\nmenu" * (i < 6) + "\nquote" * (i > 195), None, "a", 1, None, None, None) for i in range(200)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {r[0]: r[1].removesuffix("\nmenu") for r in rows}
+
+
 def test_copies_of_a_page_are_not_boilerplate(spark):
     rows = [(i, f"own line {i}", None, "a", 1, None, None, None) for i in range(20)]
     rows += [(100 + i, "copied line\nand another", None, "a", 1, None, None, None) for i in range(10)]

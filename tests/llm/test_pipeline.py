@@ -24,8 +24,9 @@ def test_stages_keep_the_columns_and_clean_documents(spark, out_dir):
 
 def test_copies_reach_the_search_for_near_duplicates(spark, out_dir):
     """Copies that make up a third of a source, and edited copies, keep their texts."""
-    rows = [(i, f"own text {i} with words\nread more", None, "a", 30, None, None, None) for i in range(40)]
+    rows = [(i, f"own text {i} with words and many more words\nread more", None, "a", 50, None, None, None) for i in range(40)]
     rows += [(100 + i, "copied first line\n\n\ncopied second line", None, "a", 39, None, None, None) for i in range(20)]
+    rows += [(300 + i, f"a shared paragraph of some length\nan edited one, about twice as long as the shared, with edit {i}", None, "a", 99, None, None, None) for i in range(20)]
     rows += [(200 + i, f"a long paragraph that every edited copy shares\nedit {i}", None, "a", 50, None, None, None) for i in range(20)]
     docs = spark.createDataFrame(rows, documents(spark).schema)
     got = {r.doc_id: r.text for r in dict(corpus_pipeline.STAGES)["site lines"](spark, docs, out_dir).collect()}
