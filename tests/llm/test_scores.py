@@ -56,6 +56,12 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.restore(pa.array(texts), decode).to_pylist() == want
 
 
+def test_copies_do_not_deplete_each_other(spark):
+    text = " ".join(f"word{i}" for i in range(25))
+    rows = [(i, text if i < 12 else f"{text.replace('w', f'v{i}w')}", None, "a", 1, None, None, None) for i in range(30)]
+    assert all(r.kept for r in quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
 def test_boosted_trees_learn_an_interaction():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(4000, 5))
