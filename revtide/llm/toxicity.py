@@ -104,14 +104,19 @@ def decoder(model: np.ndarray) -> Callable[[str], str]:
 
 def disguised(raw: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
     """Byte ranges of spellings that need decoding, in order: words with a
-    look-alike before a letter or with a letter three times in a row, and at
-    least four single characters with equal gaps."""
+    look-alike beside a letter or with a letter three times in a row, and at
+    least three single characters with equal gaps. Three digits or signs
+    alone are left as a number."""
     if len(raw) < 3:
         return []
     letter, look, spacer = _LETTER[raw], _LOOK[raw], _SPACER[raw]
     marks = np.zeros(len(raw), bool)
-    marks[:-1] = look[:-1] & letter[1:]
-    marks[:-2] |= letter[:-2] & (raw[:-2] == raw[1:-1]) & (raw[:-2] == raw[2:])
+    marks[:-2] = letter[:-2] & (raw[:-2] == raw[1:-1]) & (raw[:-2] == raw[2:])
+    hidden = np.append(0, np.cumsum(marks | look))
+    inside = np.ones(len(raw) + 1, bool)
+    inside[offsets] = False  # neighbours in one text
+    marks[:-1] |= look[:-1] & letter[1:] & inside[1:-1]
+    marks[1:] |= look[1:] & letter[:-1] & inside[1:-1]
     # Words are runs of letters and look-alikes here; punctuation isn't touched.
     char = letter | look
     edge = np.flatnonzero(~char)
@@ -121,24 +126,30 @@ def disguised(raw: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
     k = np.searchsorted(edge, at)
     start = np.where(k > 0, np.floor(np.append(-1.0, edge)[k]) + 1, 0).astype(np.int64)
     end = np.ceil(np.append(edge, len(raw))[k]).astype(np.int64)
-    spans = set(zip(start.tolist(), end.tolist()))
+    closing = np.isin(raw, list(b"!|+"))  # at the end of a word these are punctuation
+    while (more := (end > start) & closing[end - 1]).any():
+        end = end - more
+    odd = hidden[end] > hidden[start]
+    spans = set(zip(start[odd].tolist(), end[odd].tolist()))
     # Single characters: one character between two gaps.
     gap_before = np.append(True, ~char[:-1])
     gap_after = np.append(~char[1:], True)
     starts = offsets[(offsets > 0) & (offsets < len(raw))]
     gap_before[starts] = gap_after[starts - 1] = True
     single = np.flatnonzero(char & gap_before & gap_after)
-    if len(single) > 3:
+    if len(single) > 2:
         own = np.searchsorted(offsets, single, "right")
-        joined = (np.diff(single) == 2) & (np.diff(own) == 0) & spacer[np.minimum(single[:-1] + 1, len(raw) - 1)]
-        breaks = np.flatnonzero(~joined)
-        first = np.append(0, breaks + 1)
-        last = np.append(breaks, len(single) - 1)
-        for a, b in zip(first[last - first >= 3], last[last - first >= 3]):
-            spans.add((int(single[a]), int(single[b]) + 1))
+        others = np.cumsum(~spacer)
+        joined = (np.diff(own) == 0) & (others[single[1:] - 1] == others[single[:-1]])
+        gap = np.where(joined, np.diff(single), 0)
+        first = np.flatnonzero(np.append(True, gap[1:] != gap[:-1]))
+        last = np.append(first[1:], len(gap))
+        lettered = np.append(0, np.cumsum(letter[single]))
+        long = (gap[first] > 0) & (last - first >= 2) & ((last - first >= 3) | (lettered[last + 1] > lettered[first]))
+        spans.update(zip(single[first[long]].tolist(), (single[last[long]] + 1).tolist()))
     out, upto = [], 0
     for a, b in sorted(spans):
-        while b > a and raw[b - 1] in b"!|+":  # at the end of a word these are punctuation
+        while b > a and closing[b - 1]:
             b -= 1
         if a >= upto and b > a:
             out.append((a, b))

@@ -56,6 +56,17 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.restore(pa.array(texts), decode).to_pylist() == want
 
 
+def test_look_alikes_at_the_end_and_wide_gaps(spark):
+    """The disguised spellings are made up for the test."""
+    plain = spark.createDataFrame([(1, "the donkeys ate the green carrot and the cat sat near the glass " * 20)], "doc_id long, text string")
+    import pyarrow as pa
+
+    decode = toxicity.decoder(toxicity.letter_model(plain))
+    texts = ["a carro7", "gla$$, gla55", "the c a t sat", "c  a  r  r  o  t", "c - a - t", "Donkeys! ate", "5.0.1", "green 55"]
+    want = ["a carrot", "glass, glass", "the cat sat", "carrot", "cat", "Donkeys! ate", "5.0.1", "green 55"]
+    assert toxicity.restore(pa.array(texts), decode).to_pylist() == want
+
+
 def test_copies_do_not_deplete_each_other(spark):
     text = " ".join(f"word{i}" for i in range(25))
     rows = [(i, text if i < 12 else f"{text.replace('w', f'v{i}w')}", None, "a", 1, None, None, None) for i in range(30)]
