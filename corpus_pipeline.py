@@ -40,9 +40,9 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
-    Rows that repeat an id are one document; rows without an id stay."""
+    Rows that repeat an id and its text are one document; rows without an id stay."""
     kept = near_dedup.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.where("doc_id is null"))
 
 

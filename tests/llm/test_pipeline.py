@@ -31,3 +31,10 @@ def test_copies_reach_the_search_for_near_duplicates(spark, out_dir):
     docs = spark.createDataFrame(rows, documents(spark).schema)
     got = {r.doc_id: r.text for r in dict(corpus_pipeline.STAGES)["site lines"](spark, docs, out_dir).collect()}
     assert got == {r[0]: r[1].removesuffix("\nread more") for r in rows}
+
+
+def test_different_texts_of_one_id_stay(spark, out_dir):
+    rows = [(1, text, None, "a", 1, None, None, None) for text in ("one text about a river", "something else altogether", "one text about a river")]
+    docs = spark.createDataFrame(rows, documents(spark).schema)
+    got = dict(corpus_pipeline.STAGES)["near duplicates"](spark, docs, out_dir).collect()
+    assert sorted(r.text for r in got) == ["one text about a river", "something else altogether"]
