@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.llm import (
-    decontamination, language_id, line_dedup, near_dedup, packing, quality_classifier, quality_rules,
-    substring_dedup, toxicity, url_filter,
+    collocations, decontamination, language_id, line_dedup, near_dedup, packing, quality_classifier, quality_rules,
+    substring_dedup, toxicity, two_fit_packing, url_filter, vector_codes,
 )
 from revtide.llm.tables import id_share
 
@@ -99,3 +99,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), id_share("doc_id", 5) == 0
     model = quality_classifier.fit(docs, _table(spark, folder, "labels"), "quality", ~held_out)
     return _predicted(quality_classifier.score(docs, model), held_out)
+
+
+def telling_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies when they fill as few training sequences as possible."""
+    return two_fit_packing.pack(_table(spark, folder, "documents"), with_ids=False)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embedding vectors, and what the compression loses."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))

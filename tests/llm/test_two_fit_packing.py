@@ -45,11 +45,10 @@ def test_odd_texts(spark):
 
 
 def test_a_short_piece_makes_room_for_two():
-    """6 + 2 leaves a gap of 2 in a sequence of 10; 6 + (3 + 1) leaves none."""
-    there = np.bincount([6, 3, 3, 1, 1], minlength=11)
-    assert two_fit_packing.fill_one(np.bincount([7, 2, 1, 1], minlength=11), 10) == {7: 1, 2: 1, 1: 1}
+    """6 + 3 leaves a gap in a sequence of 10; 6 + (2 + 2) leaves none."""
     assert two_fit_packing.fill_one(np.bincount([6, 3, 2, 2], minlength=11), 10) == {6: 1, 2: 2}
-    assert sum(k * n for k, n in two_fit_packing.fill_one(there, 10).items()) == 10
+    assert two_fit_packing.fill_one(np.bincount([6, 3, 2], minlength=11), 10) == {6: 1, 3: 1}
+    assert two_fit_packing.fill_one(np.bincount([7, 2, 1, 1], minlength=11), 10) == {7: 1, 2: 1, 1: 1}
 
 
 def test_plan_needs_few_sequences():
