@@ -12,9 +12,14 @@ every piece finds its place by its rank among those of its length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import string
+import unicodedata
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,38 +36,74 @@ END_TOKEN = 1
 # Pieces numbered in one go; a frequent length is split over many such groups.
 PIECES_PER_GROUP = 20_000
 
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 300_000
+_LATIN = re.compile("[!-~\u00a1-\u024f]+").fullmatch
 
 
-def encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from texts (UTF-8) to their token ids, as little-endian
-    unsigned 32-bit numbers.
+class PartIds(dict):
+    """Token ids of cleaned parts of words, as 32-bit numbers."""
 
-    ``tokenizer_json`` is the content of a file of the ``tokenizers`` library
-    that drops white space. A token then never spans two words, so each
-    different word is encoded once and remembered.
-    """
-    from tokenizers import Tokenizer
+    def __init__(self, model):
+        self.model = model
+        # The model spells bytes as printable characters: printable ones as
+        # themselves, the others, in order, from U+0100 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        self.spelling = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
-    model = Tokenizer.from_str(tokenizer_json)
-    ids = lambda text: model.encode(text, add_special_tokens=False).ids
-    if ids("so it, is\n\t so") != [i for word in ("so", "it,", "is", "so") for i in ids(word)]:
-        raise ValueError("the tokenizer keeps white space, so words can't be encoded one by one")
-    known: dict[bytes, bytes] = {}
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        spelled = part if part.isascii() else "".join(map(self.spelling.__getitem__, part.encode()))
+        ids = self[part] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return ids
 
-    def encode(texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        if len(known) > _KNOWN_WORDS:
-            known.clear()
-        new = list(set().union(*split) - known.keys())
-        for word, found in zip(new, model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    return encode
+class WordIds(dict):
+    """Token ids of words (UTF-8), as unsigned 32-bit numbers.
 
+    ``tokenizer_json`` is the content of a file of the ``tokenizers`` library
+    that drops white space. A token then never spans two words, so each
+    different word is encoded once and remembered.
+
+    The library spends most of its time on cleaning and splitting a text. So
+    Latin words are cleaned here and split by the file's own pattern, and only
+    the parts are given to its model.
+    """
 
-_ENCODERS: dict[int, Callable[[list[bytes]], list[bytes]]] = {}
+    def __init__(self, tokenizer_json: str):
+        import regex
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        spec = json.loads(tokenizer_json)
+        split, *_ = steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        cleaning = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
+        if [x.get("type") for x in steps] != ["Split", "ByteLevel"] or not split["invert"] or cleaning != ["NFC", "Replace", "Lowercase"]:
+            raise ValueError("words can't be encoded one by one with this tokenizer")
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)").search
+        self.split = regex.compile(split["pattern"]["Regex"]).findall
+        self.parts = PartIds(self.tokenizer.model)
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        text = word.decode()
+        if not _LATIN(text) or self.special(text):
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        else:
+            text = unicodedata.normalize("NFC", text).lower()
+            letters = text.rstrip(string.punctuation)
+            if letters.isalpha():  # a word, perhaps with marks behind it
+                marks = text[len(letters) :]
+                ids = self.parts[letters] + self.parts[marks] if marks else self.parts[letters]
+            else:
+                ids = b"".join(map(self.parts.__getitem__, self.split(text)))
+        self[word] = ids
+        return ids
+
+
+_ENCODERS: dict[int, WordIds] = {}
 
 
 def token_pieces(
@@ -80,13 +121,13 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = zlib.crc32(spec.value.encode())
         if key not in _ENCODERS:  # kept from task to task, with its words
-            _ENCODERS[key] = encoder(spec.value)
-        encode, end = _ENCODERS[key], np.array([end_token], "<u4").tobytes()
+            _ENCODERS[key] = WordIds(spec.value)
+        ids_of, end = _ENCODERS[key].__getitem__, np.array([end_token], "<u4").tobytes()
         for part in (s for b in batches for s in slices(b)):
             texts = part.column("text").cast(pa.large_binary()).fill_null(b"").to_pylist()
             found = [
                 (row, at, own[4 * at * size : 4 * (at + 1) * size])
-                for row, own in enumerate(ids + end for ids in encode(texts))
+                for row, own in enumerate(b"".join(map(ids_of, t.split())) + end for t in texts)
                 for at in range(-(-len(own) // (4 * size)))
             ]
             rows, piece, own = zip(*found)

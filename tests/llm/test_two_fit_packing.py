@@ -34,6 +34,16 @@ def test_all_tokens_once_and_without_gaps(spark, monkeypatch, size, group):
     assert len(ends) <= 1 + -(-sum(ends.values()) // size)
 
 
+def test_words_of_all_latin_characters():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = two_fit_packing.WordIds(f.read())
+    marks = "".join(map(chr, range(0x300, 0x303)))
+    for c in map(chr, range(0x260)):
+        for word in (f"a{c}b", f"{c}1'S{c}", f"E{c}{marks}", c):
+            own = np.frombuffer(b"".join(words[w] for w in word.encode().split()), "<u4").tolist()
+            assert own == words.tokenizer.encode(word, add_special_tokens=False).ids, ascii(word)
+
+
 def test_odd_texts(spark):
     """Blanks of other scripts, case, joined marks and special tokens in the text."""
     texts = ["a b c\x1cd", "İSTANBUL ΟΔΟΣ Straße", "é ́x", "x<|endoftext|>y", "it's 2024—don't", "word " * 3]
