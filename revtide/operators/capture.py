@@ -94,7 +94,8 @@ def classify(latest: DataFrame, heads: DataFrame) -> DataFrame:
     ``change`` is 'new' without a head, 'unchanged' when the change times are
     equal and 'changed' otherwise (also when the source is older).
     ``generation`` is the next generation: 1 without a head, else the
-    head's generation plus one (a malformed head counts as 0).
+    head's generation plus one (a malformed head counts as 0). It is null when
+    the head has the greatest generation that a revision can have.
     """
     h = heads.select(
         *KEY,
@@ -107,7 +108,7 @@ def classify(latest: DataFrame, heads: DataFrame) -> DataFrame:
         .when(F.col("last_update").eqNullSafe(F.col("head_last_update")), "unchanged")
         .otherwise("changed")
     )
-    nxt = F.coalesce(generation("head_rev"), F.lit(0)) + 1
+    nxt = F.try_add(F.coalesce(generation("head_rev"), F.lit(0)), F.lit(1))
     return j.withColumn("change", change).withColumn(
         "generation", F.when(F.col("head_rev").isNull(), F.lit(1)).otherwise(nxt).cast("bigint")
     )
@@ -123,8 +124,9 @@ def detect_changes(app_rows: DataFrame, heads: DataFrame) -> DataFrame:
 
 
 def mint_revisions(app_rows: DataFrame, heads: DataFrame) -> DataFrame:
-    """Next revision of every KEY with a new or changed application row."""
-    c = classify(app_rows.select(*KEY, "last_update"), heads).where(F.col("change") != "unchanged")
+    """Next revision of every KEY with a new or changed application row; none
+    where no further generation exists."""
+    c = classify(app_rows.select(*KEY, "last_update"), heads).where("change != 'unchanged' and generation is not null")
     per_key = c.groupBy(*KEY).agg(
         F.first("head_rev").alias("parent_rev"),
         F.first("generation").alias("generation"),
@@ -220,9 +222,19 @@ def number_new_revisions(new: DataFrame, lengths: DataFrame, max_global_seq: int
     ).drop("_rank", "_block", "_ns_before", "last_seq")
 
 
+def numberable(minted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(documents with a next revision, documents whose last revision has the
+    greatest generation there is): the latter can't be captured until someone
+    repairs them, and must not stop the others."""
+    return minted.where("rev is not null"), minted.where("rev is null").select(
+        *KEY, "last_update", F.lit("no_next_generation").alias("reason")
+    )
+
+
 def capture_minted(valid: DataFrame, log: DataFrame, by: str = "arrival") -> DataFrame:
     """Documents whose latest valid record differs from their head, with
-    change, next generation and minted revision (not yet numbered).
+    change, next generation and minted revision (not yet numbered). Both are
+    null for a document without a further generation (see ``numberable``).
 
     When the round's documents are few, as in an incremental round, only
     their log rows are aggregated. ``valid`` should be materialized, since
@@ -249,7 +261,7 @@ def capture_round(valid: DataFrame, log: DataFrame, max_global_seq: int, by: str
     """
     from revtide.operators.log import feed_lengths
 
-    minted = capture_minted(valid, log, by)
+    minted, _ = numberable(capture_minted(valid, log, by))
     numbered = number_new_revisions(minted, feed_lengths(log), max_global_seq)
     return numbered.select(*KEY, "change", "generation", "rev", "last_update", "seq", "global_seq")
 
@@ -290,7 +302,7 @@ def capture_rounds(valid: DataFrame, heads_now: DataFrame, round_col: str = "rou
     upto = F.sum(F.when(F.col("_changed"), 1).otherwise(0)).over(
         w.rowsBetween(Window.unboundedPreceding, 0)
     )
-    j = j.withColumn("generation", (base + upto).cast("bigint"))
+    j = j.withColumn("generation", F.try_add(base, upto).cast("bigint"))
     out = j.where("_changed").withColumn(
         "change",
         F.when(F.col("head_rev").isNull() & (F.col("generation") == 1), "new").otherwise("changed"),

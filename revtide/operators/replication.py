@@ -72,15 +72,17 @@ def replication_round(src_log: DataFrame, src_rows: DataFrame, dst_log: DataFram
 
 
 def new_positions(entries: DataFrame, replica_id: str) -> DataFrame:
-    """The replica's new local position document per namespace with entries."""
+    """The replica's new local position document per namespace with entries.
+    A position that can't be saved, for lack of a next generation, only makes
+    the next round read more."""
     per_ns = entries.groupBy(*NS).agg(
         F.max("seq").alias("last_seq"),
         F.first("position_rev").alias("parent"),
         F.first("position_generation").alias("_g"),
     )
-    gen = (F.coalesce("_g", F.lit(0)) + 1).cast("bigint")
+    gen = F.try_add(F.coalesce("_g", F.lit(0)), F.lit(1)).cast("bigint")
     doc = F.to_json(F.struct(F.col("last_seq").alias("last_seq")))
-    return per_ns.select(
+    return per_ns.where(gen.isNotNull()).select(
         *NS, F.lit(replica_id).alias("id"),
         mint_rev(gen, "appid", "dbname", F.lit(replica_id), "parent", "last_seq").alias("rev"),
         doc.alias("doc"),

@@ -44,7 +44,8 @@ def run_capture(
 ) -> DataFrame:
     """One capture round over parsed, registered polled rows.
 
-    Invalid rows go to the quarantine table, new revisions are appended to
+    Invalid rows and documents that can't get a next revision go to
+    quarantine tables, new revisions are appended to
     the log and a checkpoint is recorded for every registered namespace
     whose feed end is new. The parsed rows and the minted revisions are
     written once and read back, so the JSON is parsed once and the minted
@@ -59,7 +60,8 @@ def run_capture(
         rejects = rejects.join(held, same, "left_anti")
     st.append("app_updates_rejects", rejects, _segment(st, "app_updates_rejects", label))
     log = st.read("revstore")
-    minted = st.write(f"minted/{label}", C.capture_minted(parsed.where("valid"), log, by))
+    minted, stuck = C.numberable(st.write(f"minted/{label}", C.capture_minted(parsed.where("valid"), log, by)))
+    st.append("documents_rejects", stuck, _segment(st, "documents_rejects", label))
     captured = C.number_new_revisions(minted, feed_lengths(log), max_global_seq(log))
     captured = st.append("capture_rounds", captured, _segment(st, "capture_rounds", label))
     st.append("revstore", captured.select(*REVSTORE_COLUMNS), _segment(st, "revstore", label))

@@ -103,7 +103,8 @@ def capture_batch(st: TableStore, app_dbs: DataFrame, rows: DataFrame, seg: str)
     st.append("app_updates_rejects", rejects, seg)
     valid = parsed.where("valid")
     heads_now, lengths, top = log_state(st, valid.select("appid", "dbname", "id"), seg)
-    minted = st.write(f"minted/{seg}", C.capture_rounds(valid, heads_now, "batch_day"))
+    minted, stuck = C.numberable(st.write(f"minted/{seg}", C.capture_rounds(valid, heads_now, "batch_day")))
+    st.append("documents_rejects", stuck, seg)
     captured = C.number_new_revisions(minted, lengths, top, "batch_day")
     captured = st.append("capture_stream", captured, seg)
     st.append("revstore", captured.select(*REVSTORE_COLUMNS), seg)
@@ -141,28 +142,74 @@ def _collect(spark: SparkSession, folder: str, name: str, st: TableStore, max_fi
     return st.read_segments(f"arrived_{name}")
 
 
+CAPTURE_STREAM_SCHEMA = (
+    "appid string, dbname string, id string, batch_day date, change string, generation bigint, rev string, last_update timestamp, seq bigint"
+)
+
+
+def _open_rows(st: TableStore, done: str | None, arrived: list[str]) -> DataFrame | None:
+    """Rows that run ``done`` left waiting and those of the newly ``arrived`` folders."""
+    waiting = [f"{st.out}/waiting_app_updates/{done}"] if done else []
+    return st.spark.read.parquet(*waiting, *arrived) if waiting or arrived else None
+
+
+def capture_run(st: TableStore, app_dbs: DataFrame, input_complete: bool) -> bool:
+    """Capture what has arrived since the last finished run; False when it
+    finishes a run that was cut short, so that newer rows are still to come.
+
+    What a run reads is fixed in ``capture_runs`` before it writes anything. A
+    replay therefore writes the same revisions at the same positions, whatever
+    has arrived since.
+    """
+    runs = st.segments("capture_runs")
+    finished = [r for r in runs if st.exists(f"{st.out}/waiting_app_updates/{r.rsplit('/', 1)[-1]}/_SUCCESS")]
+    label = f"run-{len(finished):06d}"
+    before = finished[-1].rsplit("/", 1)[-1] if finished else None
+    seen = st.spark.read.parquet(finished[-1]).first().batches if finished else 0
+    arrived = st.segments("arrived_app_updates")
+    plan = f"{st.out}/capture_runs/segments/{label}"
+    replay = st.exists(f"{plan}/_SUCCESS")
+    if replay:
+        batches, last_day = st.spark.read.parquet(plan).first()
+    else:
+        rows = _open_rows(st, before, arrived[seen:])
+        day = F.to_date("polled_at")
+        newest = rows.agg(F.max(day)).first()[0] if rows is not None else None
+        if newest is None:
+            return True
+        last_day = newest if input_complete else rows.where(day < F.lit(newest)).agg(F.max(day)).first()[0]
+        batches = len(arrived)
+        st.append("capture_runs", st.spark.createDataFrame([(batches, last_day)], "batches int, last_day date"), label)
+    rows = _open_rows(st, before, arrived[seen:batches])
+    is_open = F.lit(True) if last_day is None else F.to_date("polled_at") > F.lit(last_day)
+    capture_batch(st, app_dbs, rows.where(~is_open), label)
+    st.write(f"waiting_app_updates/{label}", rows.where(is_open))
+    return not replay
+
+
 def capture_changes_stream(
     spark: SparkSession, folder: str, out: str | None = None,
     max_files: int | None = None, input_complete: bool = True,
 ) -> DataFrame:
     """Continuous capture of app_updates, one round per UTC day of polled_at.
 
-    A round needs all rows of its day and the rounds before it, and rows may
-    arrive in any order. So micro-batches only land their rows, and each run
-    ends with one pass over the days landed so far, from the log as it was
-    before the stream. The result doesn't depend on how rows were split into
-    files or runs. Without ``input_complete`` the newest day waits for the
-    next run.
+    A round needs all rows of its day, and rows may arrive in any order. So
+    micro-batches only land their rows, and each run ends with the rounds of
+    the days that arrived since the last one. Without ``input_complete`` the
+    newest day waits for the next run.
+
+    Revisions and feed positions are published once and never change. Rows
+    that arrive after their day's round make another round of that day, after
+    all earlier ones. A run reads the new rows, the heads from before the
+    stream and the revisions that the stream added, not the rows of earlier runs.
     """
     st = store(spark, folder, "capture_changes_stream", out)
-    rows = _collect(spark, folder, "app_updates", st, max_files)
-    if rows is not None and not input_complete:
-        newest = rows.agg(F.max(F.to_date("polled_at"))).first()[0]
-        rows = rows.where(F.to_date("polled_at") < F.lit(newest))
-    if rows is None:
-        empty = "appid string, dbname string, id string, batch_day date, change string, generation bigint, rev string, last_update timestamp, seq bigint"
-        return spark.createDataFrame([], empty)
-    capture_batch(st, read_table(spark, folder, "app_dbs"), rows, "rounds")
+    _collect(spark, folder, "app_updates", st, max_files)
+    app_dbs = read_table(spark, folder, "app_dbs")
+    while not capture_run(st, app_dbs, input_complete):
+        pass
+    if not st.segments("capture_stream"):
+        return spark.createDataFrame([], CAPTURE_STREAM_SCHEMA)
     cols = ["appid", "dbname", "id", "batch_day", "change", "generation", "rev", "last_update", "seq"]
     return st.read("capture_stream").select(*cols)
 

@@ -15,6 +15,9 @@ from revtide.operators import feed as FD
 from revtide.operators import local as LC
 from revtide.operators import log as L
 from revtide.operators import lookup as LK
+from revtide.plans import capture_jobs
+from revtide.sources.store import TableStore
+from revtide.streaming.jobs import capture_changes_stream
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2025, 1, 10, 12, 0, tzinfo=UTC)
@@ -238,3 +241,22 @@ def test_union_of_typed_tables(spark):
     recs = {r.table_name: json.loads(r.record) for r in got}
     assert len(got) == 2 and recs["teams"]["name"] == "Made Up" and recs["matches"]["score"] == 3
     assert "changed" in recs["teams"] and set(recs["matches"]) == {"id", "score", "updated"}
+
+
+def test_the_greatest_generation_blocks_nobody_else(spark, tmp_path):
+    """A client may send the greatest generation there is; it has no successor."""
+    last = f"{2**63 - 1}-x"
+    lg = log(spark, [("m", last, 1), ("n", "1-a", 2)])
+    rows = spark.createDataFrame([("a", "d", "c", i, t(50), "{}") for i in "mno"], ROWS)
+    assert {r.id: r.generation for r in C.mint_revisions(rows, L.heads(lg)).collect()} == {"n": 2, "o": 1}
+    polls = [("a", "d", t(60), "c", json.dumps({"id": i, "last_update": "2025-01-10T13:00:00Z"})) for i in "mno"]
+    folder = str(tmp_path)
+    lg.write.parquet(f"{folder}/revstore.parquet")
+    spark.createDataFrame(polls, UPD).write.parquet(f"{folder}/app_updates.parquet")
+    registry(spark, ("a", "d")).write.parquet(f"{folder}/app_dbs.parquet")
+    spark.createDataFrame([], "appid string, dbname string, seq bigint, checkpoint_ts timestamp").write.parquet(f"{folder}/checkpoints.parquet")
+    for job, out in ((capture_jobs.capture_changes, "once"), (capture_changes_stream, "stream")):
+        assert {r.id: r.generation for r in job(spark, folder, f"{folder}/{out}").collect()} == {"n": 2, "o": 1}
+        assert [r.id for r in TableStore(spark, folder, f"{folder}/{out}").read("documents_rejects").collect()] == ["m"]
+    puts = push(spark, [{"_id": "_local/p", "_rev": last}, {"_id": "_local/q", "_rev": "0-1"}], new_edits=True)
+    assert [(r.id, r.generation) for r in LC.put_local_docs(puts, registry(spark, ("a", "d"))).collect()] == [("q", 1)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -59,6 +60,39 @@ def test_capture_stream_resumes_after_restart(spark, data_root, out_dir):
     assert got == sorted(((*w[:6], w[8]) for w in want), key=str)
 
 
+def test_published_revisions_never_change(spark, data_root, out_dir):
+    """Later rows of a day that is captured already, one of them for a document
+    that the day's first round captured too, and a run that was cut short."""
+    src = f"{data_root}/sf0.001"
+    folder, rows, _ = _split_folder(src, "app_updates", *_END["app_updates"])
+    half = rows.num_rows // 2
+    day = rows.take(list(range(half)))
+    pq.write_table(day, f"{folder}/app_updates.parquet/part-1.parquet")
+    published = lambda df: {(r.appid, r.dbname, r.id, r.rev): (r.seq, r.batch_day) for r in df.collect()}
+    first = published(capture_changes_stream(spark, folder, out_dir))
+    assert published(capture_changes_stream(spark, folder, out_dir)) == first
+    changed = day.slice(0, 50).set_column(
+        day.schema.get_field_index("record"), "record",
+        [[json.dumps(json.loads(r) | {"last_update": 1743379200}) if r.startswith("{") else r for r in day.slice(0, 50)["record"].to_pylist()]],
+    )
+    pq.write_table(changed, f"{folder}/app_updates.parquet/part-2.parquet")
+    second = published(capture_changes_stream(spark, folder, out_dir))
+    assert first.items() < second.items()
+
+    st = TableStore(spark, folder, out_dir)
+    last = st.segments("capture_runs")[-1].rsplit("/", 1)[-1]
+    os.rename(f"{out_dir}/waiting_app_updates/{last}", f"{out_dir}/waiting_app_updates/_cut-short")
+    pq.write_table(rows.slice(half), f"{folder}/app_updates.parquet/part-3.parquet")
+    third = published(capture_changes_stream(spark, folder, out_dir))
+    assert second.items() < third.items()
+    log = [(r.appid, r.dbname, r.id, r.rev) for r in st.read("revstore").collect()]
+    assert len(log) == len(set(log))
+    ends = {}
+    for (appid, dbname, _, _), (seq, _) in third.items():
+        ends.setdefault((appid, dbname), []).append(seq)
+    assert all(sorted(s) == list(range(min(s), max(s) + 1)) for s in ends.values())
+
+
 def test_feed_stream_continues_numbering(spark, data_root, out_dir):
     src = f"{data_root}/sf0.001"
     cut = _cut(f"{src}/revstore.parquet", "global_seq")
