@@ -8,15 +8,12 @@ band share a bucket.
 
 Within a bucket only the member with the smallest id is compared with the
 others, so a bucket of n documents gives n - 1 candidate pairs. Each pair is
-confirmed on the full shingle sets. Buckets whose members have not all ended
-up in one group are then searched again around more centres, taken from their
-smallest groups, until no two of their documents from different groups are
-left uncompared. So no link is lost to the star shape, and large groups of
-copies settle in the first pass.
+confirmed on the full shingle sets. Large groups of copies settle here.
 
-Many documents may resemble a large group without belonging to it. Parity
-bits, one for each range of hashes, rule most of those pairs out before their
-sets are compared: two sets differ in at least as many shingles as bits.
+In some buckets, members of several groups remain that haven't met. They are
+compared where they share a rare shingle: of two similar sets, the rarest fifth
+or so must have one in common. So no link is lost to the star shape, and many
+documents with a common passage don't meet because of it.
 
 Documents with equal sets are folded into one representative first.
 """
@@ -27,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtide.llm.tables import Scratch
@@ -37,9 +34,6 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # At a similarity of 0.8, a pair shares no band with a probability of 3e-6.
 BANDS, BAND_BINS = 32, 5
-# Enough to tell sets of up to about a thousand shingles apart; larger ones are
-# compared in full more often.
-PARITY_LONGS = 16
 
 _SEED = np.uint64(0xA0761D6478BD642F)
 
@@ -58,20 +52,6 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """For each equal range of hashes, whether the set has an odd number there."""
-    ranges = shingles >> np.uint64(64 - (64 * PARITY_LONGS).bit_length() + 1)
-    odd = np.bincount(ranges.astype(np.int64), minlength=64 * PARITY_LONGS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
-def may_link(other: str, min_percent: int) -> Column:
-    """False only for sets that are surely less similar than ``min_percent``."""
-    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col(f"{other}.parity")[i])) for i in range(PARITY_LONGS))
-    sizes = F.col("n_shingles") + F.col(f"{other}.n_shingles")
-    return F.coalesce(100 * (sizes - differ) >= min_percent * (sizes + differ), F.lit(True))
-
-
 class Signer:
     """Turns shingle sets into signatures and band keys."""
 
@@ -107,7 +87,7 @@ class Signer:
 
 
 def sketch(docs: DataFrame, words: int, bands: int = BANDS, band_bins: int = BAND_BINS) -> DataFrame:
-    """Per row: doc_id, n_shingles, a 128-bit fingerprint of the set, band keys, parity bits."""
+    """Per row: doc_id, n_shingles, a 128-bit fingerprint of the set and band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer(bands, band_bins)
@@ -125,16 +105,12 @@ def sketch(docs: DataFrame, words: int, bands: int = BANDS, band_bins: int = BAN
                 [
                     part.column("doc_id"), pa.array(size), pa.array(prints[0]), pa.array(prints[1]),
                     pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(keys.ravel())),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(sets) + 1, dtype=np.int32) * PARITY_LONGS),
-                        pa.array(np.concatenate([*map(parity_bits, sets), np.zeros(0, np.int64)])),
-                    ),
                 ],
-                ["doc_id", "n_shingles", "print_a", "print_b", "bands", "parity"],
+                ["doc_id", "n_shingles", "print_a", "print_b", "bands"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, parity array<long>"
+        run, "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>"
     )
 
 
@@ -191,6 +167,51 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return edges
 
 
+def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that are similar enough on their full sets."""
+    both = F.size(F.array_intersect("x", "y"))
+    return (
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+        .where(100 * both >= min_percent * (F.size("x") + F.size("y") - both))
+        .select("a", "b")
+    )
+
+
+def _sharing_rare_shingles(docs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of ``docs`` (doc_id, root) with different roots that may be
+    similar enough.
+
+    Put all shingles in one order, the rarest first. Similar sets then share one
+    of the first shingles of each, so many as the other set need not have, plus
+    one. What they share behind those is bounded, too, so a pair with few such
+    shingles in common is left out.
+    """
+    needed = lambda n: F.expr(f"({min_percent} * {n} + 99) div 100")  # that a similar set must have, too
+    own = sets.join(docs, "doc_id").select(
+        "doc_id", "root", F.xxhash64("shingles").alias("of_set"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    repeated = own.groupBy("shingle").agg(F.count("*").alias("seen")).where("seen > 1")
+    # Shingles that no other set has come first of all and can't be shared.
+    one_set = Window.partitionBy("doc_id", "of_set")
+    rare = (
+        own.join(repeated, "shingle")
+        .withColumn("first", F.count("*").over(one_set) - needed("n") + 1)
+        .withColumn("place", F.row_number().over(one_set.orderBy("seen", "shingle")))
+        .where("place <= first").select("shingle", "doc_id", "root", "of_set", "n")
+    )
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "root", "of_set", "n")])
+    pairs = (
+        rare.join(other, "shingle")
+        .where("root < other_root").where(100 * F.least("n", "other_n") >= min_percent * F.greatest("n", "other_n"))
+        .groupBy("doc_id", "of_set", "n", "other_doc_id", "other_of_set", "other_n").agg(F.count("*").alias("shared"))
+    )
+    most = F.col("shared") + F.greatest(needed("n"), needed("other_n")) - 1
+    return pairs.where((100 + min_percent) * most >= min_percent * (F.col("n") + F.col("other_n"))).select(
+        F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     words: int = SHINGLE_WORDS,
@@ -224,67 +245,25 @@ def near_duplicates(
         .select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     )
     shared = firsts.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    waiting = scratch.store(
-        firsts.join(shared.select("bucket"), "bucket")
-        .select("bucket", "doc_id", "n_shingles", F.col("doc_id").alias("root"), F.lit(1).cast("long").alias("share"))
-        .distinct()
-    )
+    waiting = scratch.store(firsts.join(shared.select("bucket", "low"), "bucket").select("bucket", "low", "doc_id", "n_shingles").distinct())
     sets = scratch.store(_sets(docs.join(waiting.select("doc_id").distinct(), "doc_id", "left_semi"), words))
-    links = scratch.store(copies.where("a != b").distinct())
-    # After the first pass, only the least bucket that two documents share compares them.
-    # Parity bits stand for one set, so rows that repeat an id go without them.
-    bands = named.groupBy("doc_id").agg(
-        F.flatten(F.collect_set("bands")).alias("bands"),
-        F.when(F.count("*") == 1, F.first("parity")).alias("parity"),
-    )
-    centres, grouped = 1, False
-    while not waiting.isEmpty():
-        own = ["share", "doc_id", "n_shingles", "root", *["bands", "parity"] * (centres > 1)]
-        slot = F.pmod(F.xxhash64("doc_id", F.lit(centres)), F.lit(centres))
-        centre = scratch.store(
-            waiting.groupBy("bucket", slot.alias("slot"))
-            .agg(F.min(F.struct(*own)).alias("c")).select("bucket", "c")
-        )
-        pairs = waiting.join(centre, "bucket")
-        if centres == 1:
-            pairs = pairs.where("doc_id != c.doc_id")
-        else:
-            pairs = pairs.where("root != c.root").where(may_link("c", min_percent)).where(
-                "array_min(array_intersect(bands, c.bands)) = bucket"
-            )
-        pairs = (
-            pairs
-            # Sets whose sizes differ more than this can't be similar enough.
-            .where(100 * F.least("n_shingles", "c.n_shingles") >= min_percent * F.greatest("n_shingles", "c.n_shingles"))
-            .select(F.least("c.doc_id", "doc_id").alias("a"), F.greatest("c.doc_id", "doc_id").alias("b"))
-            .distinct()
-        )
-        both = F.size(F.array_intersect("x", "y"))
-        found = scratch.store(
-            pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .where(100 * both >= min_percent * (F.size("x") + F.size("y") - both))
-            .select("a", "b")
-        )
-        if not grouped or not found.isEmpty():
-            links = components(links.select("a", "b").unionByName(found), scratch)
-            links, grouped = links.select(F.col("node").alias("a"), F.col("root").alias("b")), True
-        # A centre has now met its whole bucket. Go on where documents of
-        # different groups remain, with members of the smallest groups first.
-        rest = (
-            waiting.select("bucket", "doc_id", "n_shingles")
-            .join(centre.select("bucket", F.col("c.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-            .join(links.select(F.col("a").alias("doc_id"), F.col("b").alias("root")), "doc_id", "left")
-            .withColumn("root", F.coalesce("root", "doc_id"))
-        )
-        groups = rest.groupBy("bucket", "root").agg(F.count("*").alias("share"))
-        split = groups.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        waiting = scratch.store(
-            rest.join(groups.join(split, "bucket"), ["bucket", "root"])
-            .join(bands, "doc_id").select("bucket", "doc_id", "n_shingles", "root", "share", "bands", "parity")
-        )
-        centres *= 8
-    roots = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("root"))
+    stars = waiting.where("doc_id != low").join(named.select(F.col("doc_id").alias("low"), F.col("n_shingles").alias("n_low")).distinct(), "low")
+    stars = stars.where(100 * F.least("n_shingles", "n_low") >= min_percent * F.greatest("n_shingles", "n_low"))
+    found = _confirmed(stars.select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct(), sets, min_percent)
+    links = components(copies.where("a != b").unionByName(found), scratch)
+
+    root = lambda df: df.join(links.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    rest = root(waiting.where("doc_id != low").select("bucket", "doc_id"))
+    split = rest.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first != last")
+    unmet = scratch.store(rest.join(split.select("bucket"), "bucket").select("doc_id", "root").distinct())
+    late = scratch.store(_confirmed(_sharing_rare_shingles(unmet, sets, min_percent), sets, min_percent))
+    if not late.isEmpty():
+        # Groups that belong together; their members keep out of this.
+        ends = root(late.select(F.col("a").alias("doc_id"), "b")).select(F.col("root").alias("a"), F.col("b").alias("doc_id"))
+        merged = components(root(ends).select("a", F.col("root").alias("b")), scratch).select(F.col("node").alias("root"), F.col("root").alias("new"))
+        members = links.unionByName(merged.select(F.col("root").alias("node"), "root"))
+        links = members.join(merged, "root", "left").select("node", F.coalesce("new", "root").alias("root"))
+    roots = links.groupBy(F.col("node").alias("doc_id")).agg(F.min("root").alias("root"))
     return (
         rows.select("doc_id", "n_shingles")
         .join(roots, "doc_id", "left")

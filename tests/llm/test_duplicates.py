@@ -109,19 +109,41 @@ def test_empty_tables(spark):
     assert decontamination.contaminated(documents(spark), bench).count() == 0
 
 
-def test_parity_bits_never_rule_out_similar_sets(spark):
-    """Made-up sets around the limit, small and large."""
+def test_many_copies_beside_many_lookalikes(spark):
+    """Edited copies of one text, and texts that share most of it but are too
+    different: just below and above the limit, all found as brute force does."""
     rng = np.random.default_rng(3)
-    rows = []
-    for size in (1, 7, 150, 3000):
-        for changed in np.linspace(0, size // 3, 12).astype(int):
-            x = rng.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2)
-            y = np.concatenate([x[changed:], rng.integers(0, 2**63, changed, dtype=np.uint64) * np.uint64(2)])
-            both = len(np.intersect1d(x, y))
-            similar = 100 * both >= 80 * (len(x) + len(y) - both)
-            rows.append((len(x), near_dedup.parity_bits(x).tolist(), (len(y), near_dedup.parity_bits(y).tolist()), bool(similar)))
-    df = spark.createDataFrame(
-        rows, "n_shingles long, parity array<long>, c struct<n_shingles: long, parity: array<long>>, similar boolean"
-    ).withColumn("may", near_dedup.may_link("c", 80))
-    assert df.where("similar and not may").isEmpty()
-    assert df.where("not similar and not may and n_shingles = 150").count() > 0
+    base, rows = [f"w{i}" for i in range(60)], []
+    for i in range(500):
+        changed = int(rng.integers(0, 5)) if i % 2 else int(rng.integers(4, 9))
+        w = list(base)
+        for at in rng.choice(60, changed, replace=False):
+            w[at] = f"x{rng.integers(0, 40)}"
+        rows.append((i, " ".join(w)))
+    sets = [{tuple(t.split()[k : k + 2]) for k in range(59)} for _, t in rows]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert len(set(root)) > 20
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root))
+
+
+def test_similar_sets_share_rare_shingles(spark):
+    """Made-up sets around the limit, small and large; one of each pair is in another group."""
+    rng, sets, similar = np.random.default_rng(4), [], set()
+    for size in (1, 2, 7, 150, 2000):
+        for changed in np.unique(np.linspace(0, size // 3, 12).astype(int)):
+            x = rng.permutation(size * 3)[:size]
+            y = np.concatenate([x[changed:], 10**6 + rng.permutation(size * 3)[:changed]])
+            if 100 * (size - changed) >= 80 * (size + changed):
+                similar.add((len(sets), len(sets) + 1))
+            sets += [x, y]
+    table = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(sets)], "doc_id long, shingles array<long>")
+    docs = spark.createDataFrame([(i, i) for i in range(len(sets))], "doc_id long, root long")
+    pairs = {(r.a, r.b) for r in near_dedup._sharing_rare_shingles(docs, table, 80).collect()}
+    assert similar <= pairs and len(pairs) < len(sets) ** 2 / 8
