@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revtide.llm.tables import free_name
 from revtide.llm.textscan import mix, slices, text_bytes
 
 DIMENSIONS = 4096
@@ -133,11 +134,12 @@ def predict(docs: DataFrame, model, min_cosine: float = MIN_COSINE) -> DataFrame
     """
     names, centres, idf = model
     added = ["lang_pred", "lang_score", "lang_accepted"]
-    docs = docs.select(*[docs[c] for c in docs.columns if c not in added], F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
+    worded = free_name(docs, "has_letters")
+    docs = docs.select(*[docs[c] for c in docs.columns if c not in added], F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(worded))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in slices(b, max_bytes=500_000)):
-            letters = part.column("_letters").to_numpy(zero_copy_only=False)
+            letters = part.column(worded).to_numpy(zero_copy_only=False)
             if names:
                 near = vectors(ngram_counts(part.column("text")), idf) @ centres.T
                 best = near.argmax(axis=1)
@@ -145,12 +147,12 @@ def predict(docs: DataFrame, model, min_cosine: float = MIN_COSINE) -> DataFrame
                 lang = np.where(letters, np.array(names, object)[best], UNKNOWN)
             else:
                 score, lang = np.zeros(part.num_rows), np.full(part.num_rows, UNKNOWN, object)
-            kept = part.drop_columns(["_letters"])
+            kept = part.drop_columns([worded])
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(lang, pa.string()), pa.array(score.astype(np.float64)),
                  pa.array((score >= min_cosine) & (lang != UNKNOWN))],
                 [*kept.schema.names, *added],
             )
 
-    schema = docs.drop("_letters").schema.add("lang_pred", "string").add("lang_score", "double").add("lang_accepted", "boolean")
+    schema = docs.drop(worded).schema.add("lang_pred", "string").add("lang_score", "double").add("lang_accepted", "boolean")
     return docs.mapInArrow(run, schema)

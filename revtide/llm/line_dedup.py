@@ -11,10 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtide.llm.site_lines import line_key, shared_lines
+from revtide.llm.tables import Scratch, free_name
 
 MAX_RATIO = 0.01
 MIN_PAGES = 5
 
+# Most shared lines of all sites that are broadcast, at 8 bytes each; and parts
+# into which a site's pages are dealt beyond that.
+BROADCAST_LINES = 2_000_000
+SITE_SHARES = 64
+
 
 def drop_boilerplate(docs: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``docs`` with boilerplate lines cut out of ``text``, and three more
@@ -28,18 +34,28 @@ def drop_boilerplate(docs: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
     as they are; null text has no lines.
     """
     lines = F.split("text", "\n")
-    shared = shared_lines(
+    found = Scratch(docs.sparkSession, "line-dedup").store(shared_lines(
         docs.select("source", F.transform(lines, line_key).alias("line_keys")), min_pages, max_ratio
-    ).select(F.col("source").alias("_site"), F.col("shared").alias("_shared"))
-    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_shared", line_key(x)), F.lit(False)))
-    out = docs.join(shared, docs["source"] == shared["_site"], "left").withColumn(
-        "_kept", F.when(F.col("_shared").isNotNull(), kept)
+    ))
+    site, share, shared = (free_name(docs, name) for name in ("site", "site_share", "shared_lines"))
+    # Few lines are shared, so they usually fit a broadcast. Else each site is
+    # split, because one may have a large part of all pages.
+    small = (found.agg(F.sum(F.size("shared"))).first()[0] or 0) <= BROADCAST_LINES
+    shares = 1 if small else SITE_SHARES
+    found = found.select(
+        F.col("source").alias(site), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias(share), F.col("shared").alias(shared)
     )
-    cut = F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0))
+    pages = docs.withColumn(share, F.pmod(F.xxhash64("text"), F.lit(shares)).cast("int"))
+    same = (pages["source"] == found[site]) & (pages[share] == found[share])
+    joined = pages.join(F.broadcast(found) if small else found, same, "left")
+    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains(found[shared], line_key(x)), F.lit(False)))
+    left = free_name(joined, "kept_lines")
+    out = joined.withColumn(left, F.when(found[shared].isNotNull(), kept))
+    cut = F.coalesce(F.size(lines) - F.size(left), F.lit(0))
     return out.select(
-        *[docs[c] for c in docs.columns if c not in ("text", "n_lines", "n_dropped", "text_before")],
-        F.when(cut > 0, F.array_join("_kept", "\n")).otherwise(docs["text"]).alias("text"),
-        F.when(docs["text"].isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.when(docs["text"].isNull(), 0).otherwise(cut).alias("n_dropped"),
-        docs["text"].alias("text_before"),
+        *[F.col(c) for c in docs.columns if c not in ("text", "n_lines", "n_dropped", "text_before")],
+        F.when(cut > 0, F.array_join(left, "\n")).otherwise(F.col("text")).alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.when(F.col("text").isNull(), 0).otherwise(cut).alias("n_dropped"),
+        F.col("text").alias("text_before"),
     )

@@ -28,6 +28,13 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it, whatever its case."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 def id_share(doc_id: str | Column, parts: int) -> Column:
     """A stable number from 0 to ``parts`` - 1 for a document: the CRC-32 of its id as text."""
     col = F.col(doc_id) if isinstance(doc_id, str) else doc_id
