@@ -107,11 +107,21 @@ def contaminated(
 
     Words are compared without case and punctuation. Returns doc_id, item_id,
     item_words, covered_words, coverage (their ratio, at least
-    ``min_coverage``) and n_tiles. Null and empty texts, and items with fewer
-    than ``min_match`` words, match nothing. Rows with a null doc_id or item_id
-    are left out. Rows that repeat a doc_id count as one text.
+    ``min_coverage``) and n_tiles. An item with fewer than ``min_match`` words
+    must stand in the document whole. Null and empty texts match nothing. Rows
+    with a null doc_id or item_id are left out. Rows that repeat a doc_id count
+    as one text.
     """
-    runs = _benchmark_runs(benchmark.where("item_id is not null"), min_match)
+    items = benchmark.where("item_id is not null")
+    found = _matches(docs, _benchmark_runs(items, min_match), min_match, min_coverage)
+    for words in range(1, min_match):
+        short = _benchmark_runs(items, words).where(F.col("item_words") == words)
+        if not short.isEmpty():
+            found = found.unionByName(_matches(docs, short, words, 1.0))
+    return found
+
+
+def _matches(docs: DataFrame, runs: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     bitmap = _bitmap(runs)
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,5 +165,7 @@ def contaminated(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     """``docs`` without documents that contain a benchmark item; rows with a
-    null doc_id stay."""
-    return docs.join(contaminated(docs, benchmark, **limits).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    null doc_id stay, and so do clean texts that share their id with another."""
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    leaked = contaminated(docs.select(key.alias("doc_id"), "text"), benchmark, **limits).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, key == leaked["leaked"], "left_anti")

@@ -100,6 +100,35 @@ def test_reordered_benchmark_passages(spark):
     assert {r.doc_id for r in decontamination.decontaminate(docs, bench).collect()} == {3, 4, 5, None}
 
 
+def test_short_items_and_shared_ids(spark):
+    docs = spark.createDataFrame([(1, "So it is: Blue whale, they say."), (1, "clean text"), (2, "a blue and a whale"), (3, "whale")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "blue whale"), (8, "")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.coverage) for r in decontamination.contaminated(docs, bench).collect()] == [(1, 7, 1.0)]
+    assert sorted(r.text for r in decontamination.decontaminate(docs, bench).collect()) == ["a blue and a whale", "clean text", "whale"]
+
+
+@pytest.mark.parametrize("broadcast", [0, 2_000_000])
+def test_site_lines_against_a_plain_count(spark, monkeypatch, broadcast):
+    """Sites of different sizes, with columns named like the operator's own."""
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", broadcast)
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(400):
+        lines = [f"Menu  {k}" if rng.random() < 0.5 else f"menu {k} " for k in range(3) if rng.random() < 0.03 * 4**k]
+        site = None if i % 50 == 0 else "big" if i % 4 else "small"
+        rows.append((i, "\n".join([f"own {i}", *lines, ""]), site, "x", i))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, Shared_lines string, site long")
+    plain = lambda line: " ".join(line.lower().split())
+    want = {}
+    for i, text, site, *_ in rows:
+        pages = [{plain(x) for x in t.split("\n")} for _, t, s, *_ in rows if s == site]
+        often = lambda x: plain(x) and sum(plain(x) in p for p in pages) > max(4, 0.1 * len(pages))
+        want[i] = text if site is None else "\n".join(x for x in text.split("\n") if not often(x))
+    got = line_dedup.drop_boilerplate(docs, max_ratio=0.1).collect()
+    assert {r.doc_id: r.text for r in got} == want
+    assert {(r.doc_id, r.Shared_lines, r.site) for r in got} == {(i, "x", i) for i in range(400)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     bench = spark.createDataFrame([], "item_id long, text string")
