@@ -182,33 +182,25 @@ def _sharing_rare_shingles(docs: DataFrame, sets: DataFrame, min_percent: int) -
     """Pairs (a, b) of ``docs`` (doc_id, root) with different roots that may be
     similar enough.
 
-    Put all shingles in one order, the rarest first. Similar sets then share one
-    of the first shingles of each, so many as the other set need not have, plus
-    one. What they share behind those is bounded, too, so a pair with few such
-    shingles in common is left out.
+    Put all shingles in one order, the rarest first. What two sets share lies at
+    or behind their first shared shingle, in both. So that one must come early
+    enough in each set to leave room for all that similar sets need to share.
     """
-    needed = lambda n: F.expr(f"({min_percent} * {n} + 99) div 100")  # that a similar set must have, too
     own = sets.join(docs, "doc_id").select(
         "doc_id", "root", F.xxhash64("shingles").alias("of_set"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
     )
+    # Others have no part in what sets share.
     repeated = own.groupBy("shingle").agg(F.count("*").alias("seen")).where("seen > 1")
-    # Shingles that no other set has come first of all and can't be shared.
-    one_set = Window.partitionBy("doc_id", "of_set")
+    one_set = Window.partitionBy("doc_id", "of_set").orderBy(F.desc("seen"), F.desc("shingle"))
     rare = (
-        own.join(repeated, "shingle")
-        .withColumn("first", F.count("*").over(one_set) - needed("n") + 1)
-        .withColumn("place", F.row_number().over(one_set.orderBy("seen", "shingle")))
-        .where("place <= first").select("shingle", "doc_id", "root", "of_set", "n")
+        own.join(repeated, "shingle").withColumn("room", F.row_number().over(one_set))
+        .where(100 * F.col("room") >= min_percent * F.col("n")).select("shingle", "doc_id", "root", "n", "room")
     )
-    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "root", "of_set", "n")])
-    pairs = (
-        rare.join(other, "shingle")
-        .where("root < other_root").where(100 * F.least("n", "other_n") >= min_percent * F.greatest("n", "other_n"))
-        .groupBy("doc_id", "of_set", "n", "other_doc_id", "other_of_set", "other_n").agg(F.count("*").alias("shared"))
-    )
-    most = F.col("shared") + F.greatest(needed("n"), needed("other_n")) - 1
-    return pairs.where((100 + min_percent) * most >= min_percent * (F.col("n") + F.col("other_n"))).select(
-        F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "root", "n", "room")])
+    enough = (100 + min_percent) * F.least("room", "other_room") >= min_percent * (F.col("n") + F.col("other_n"))
+    return (
+        rare.join(other, (rare["shingle"] == other["shingle"]) & (F.col("root") < F.col("other_root")) & enough)
+        .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct()
     )
 
 
