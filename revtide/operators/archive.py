@@ -16,6 +16,7 @@ from revtide.functions.revisions import generation, mint_rev
 from revtide.operators.apply import BATCH, default_collection, replicated_writes, split_by_keys, stripped_body
 from revtide.operators.capture import valid_updates
 from revtide.operators.joins import only_registered
+from revtide.operators.log import document_summary
 from revtide.schema import KEY, NS
 
 BODY_COLUMNS = (*KEY, "rev", "source", "deleted", "doc")
@@ -72,6 +73,28 @@ def revision_bodies(revisions: DataFrame, bulk_docs: DataFrame, updates: DataFra
     return found.withColumn("source", source).select(*KEY, "rev", "source", deleted.alias("deleted"), doc.alias("doc"))
 
 
+def vanished_documents(log: DataFrame, app_rows: DataFrame, app_dbs: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Logged documents that the application no longer has, each with a new
+    revision that deletes it.
+
+    Left out are documents whose winner is among ``deletions`` (KEY, rev), and
+    namespaces without any application row: a failing application looks the
+    same as an empty one. Returns KEY, ``parent_rev`` (the winner), ``generation``
+    and ``rev``; the last two are null where no further generation exists.
+    """
+    gone = (
+        document_summary(only_registered(log, app_dbs))
+        .join(app_rows.select(*NS).distinct(), list(NS), "left_semi")
+        .join(app_rows.select(*KEY), list(KEY), "left_anti")
+    )
+    nxt = F.when(F.col("winner").isNull(), F.lit(1)).otherwise(F.try_add("winner.generation", F.lit(1)))
+    gone = gone.select(*KEY, F.col("winner.rev").alias("parent_rev"), nxt.cast("bigint").alias("generation"))
+    done = deletions.select(*KEY, F.col("rev").alias("parent_rev"))
+    return gone.join(done, [*KEY, "parent_rev"], "left_anti").select(
+        *KEY, "parent_rev", "generation", mint_rev("generation", *KEY, "parent_rev", F.lit("deleted")).alias("rev")
+    )
+
+
 def changed_since(log: DataFrame, app_dbs: DataFrame, as_of) -> DataFrame:
     """Documents of registered namespaces whose winner is later than ``as_of``.
 

@@ -112,6 +112,28 @@ def sequence_log(log: DataFrame) -> DataFrame:
     return out.select(*NS, "id", "rev", "global_seq", "last_update", "seq")
 
 
+def continue_feed(numbered: DataFrame, new: DataFrame) -> DataFrame:
+    """``numbered`` (log rows with ``seq``) followed by the later log rows
+    ``new``, whose positions go on after the greatest of their namespace."""
+    ends = numbered.groupBy(*NS).agg(F.max("seq").alias("_end"))
+    later = sequence_log(new).join(ends, list(NS), "left")
+    later = later.withColumn("seq", F.coalesce("_end", F.lit(0)) + F.col("seq")).drop("_end")
+    return numbered.unionByName(later)
+
+
+def mark_superseded(numbered: DataFrame) -> DataFrame:
+    """Add ``superseded``: false for the head and the winner of each KEY.
+
+    Without superseded rows every KEY still has its head, winner and greatest
+    generation, and the entries after any position name the same documents.
+    """
+    s = document_summary(numbered)
+    stays = s.select(*KEY, F.explode(F.array_distinct(F.array("head.rev", "winner.rev"))).alias("rev"), F.lit(False).alias("_out"))
+    # Joined on rev too, so a document with many revisions is spread.
+    j = numbered.join(stays, [*KEY, "rev"], "left")
+    return j.withColumn("superseded", F.coalesce("_out", F.lit(True))).drop("_out")
+
+
 def feed_range(log: DataFrame, lo: int, hi: int) -> DataFrame:
     """Log rows at feed positions lo..hi of their namespace, with ``seq``;
     only the position buckets that meet the range are numbered."""

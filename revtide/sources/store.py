@@ -116,8 +116,8 @@ class TableStore:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write a derived table (quarantine, report) and read it back."""
         path = f"{self.out}/{name}"
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        rows.write.partitionBy(*partition_by).mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
