@@ -15,14 +15,19 @@ from typing import NamedTuple
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revtide.llm.tables import Scratch
+
 # The model is fitted on at most about this many labelled URLs.
 SAMPLE_ROWS = 20_000
 TREES, DEPTH = 15, 4
 # A suffix with few labelled URLs counts as if it had this many average ones more.
 PRIOR_URLS = 20
+# A labelled URL's suffix statistics leave out the labels of its own fold of hosts,
+# so that the trees learn what the statistics say about hosts not seen before.
+FOLDS = 5
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -87,18 +92,16 @@ def _suffixes() -> dict[str, Column]:
     }
 
 
-def _with_suffix_statistics(urls: DataFrame) -> DataFrame:
-    """Adds, for the last one and two labels of the host, how many URLs have
-    them and which share of the labelled ones is blocked."""
-    mean = F.coalesce(F.avg("label"), F.lit(0.5))
-    prior = urls.agg(mean).first()[0]
-    for name in ("top", "domain"):
-        stats = urls.groupBy(name).agg(
-            F.log1p(F.count("*")).alias(f"{name}_urls"),
-            ((F.coalesce(F.sum("label"), F.lit(0)) + PRIOR_URLS * prior) / (F.count("label") + PRIOR_URLS)).alias(f"{name}_blocked"),
-        )
-        urls = urls.join(stats, name)
-    return urls
+def _suffix_statistics(counts: DataFrame, name: str, prior: float) -> DataFrame:
+    """For each suffix ``name`` and fold: how many URLs have the suffix, and which
+    share of those labelled in other folds is blocked."""
+    own = counts.groupBy(name, "fold").agg(*[F.sum(c).alias(c) for c in ("urls", "labelled", "blocked")])
+    every = Window.partitionBy(name)
+    others = lambda c: F.sum(c).over(every) - F.col(c)
+    return own.select(
+        name, "fold", F.log1p(F.sum("urls").over(every)).alias(f"{name}_urls"),
+        ((others("blocked") + PRIOR_URLS * prior) / (others("labelled") + PRIOR_URLS)).alias(f"{name}_blocked"),
+    )
 
 
 def judge_urls(
@@ -114,24 +117,32 @@ def judge_urls(
     the same way, there is nothing to learn and all others get the labelled
     majority's verdict, or ``allow``.
     """
+    scratch = Scratch(pages.sparkSession, "url-filter")
     urls = (
         pages.select("page_id", "url").withColumns(url_parts(F.col("url")))
         .withColumn("found", matching_rule(rules))
         .withColumns({"label": (F.col("found.verdict") == "block").cast("double"), **_suffixes()})
+        .withColumn("fold", F.when(F.col("label").isNull(), -1).otherwise(F.pmod(F.xxhash64("host"), F.lit(FOLDS)).cast("int")))
     )
-    features = lexical_features(F.col("url"))
-    rows = _with_suffix_statistics(urls).withColumns(features)
-    inputs = [*features, "top_urls", "top_blocked", "domain_urls", "domain_blocked"]
-    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-    known = {r.label: r.n for r in urls.where("label is not null").groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(known) == 2:
-        share = min(1.0, sample_rows / sum(known.values()))
-        picked = F.pmod(F.xxhash64("url"), F.lit(2**31)) < int(share * 2**31)
-        sample = rows.where(F.col("label").isNotNull() & picked).select("features", "label")
+    counts = scratch.store(urls.groupBy("top", "domain", "fold").agg(
+        F.count("*").alias("urls"), F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")
+    ))
+    labelled, blocked = counts.agg(F.coalesce(F.sum("labelled"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
+    share_blocked = blocked / labelled if labelled else 0.0
+    if 0 < share_blocked < 1:
+        suffixes = counts.select("top", "domain", "fold")
+        for name in ("top", "domain"):
+            suffixes = suffixes.join(_suffix_statistics(counts, name, share_blocked), [name, "fold"])
+        features = lexical_features(F.col("url"))
+        inputs = [*features, "top_urls", "top_blocked", "domain_urls", "domain_blocked"]
+        rows = urls.join(suffixes.drop("top"), ["domain", "fold"]).withColumns(features)
+        rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+        picked = F.pmod(F.xxhash64("url"), F.lit(2**31)) < int(min(1.0, sample_rows / labelled) * 2**31)
+        sample = scratch.store(rows.where(F.col("label").isNotNull() & picked).select("features", "label"))
         model = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=32, seed=1).fit(sample)
         rows = model.transform(rows).withColumn("blocked_score", vector_to_array("probability")[1])
     else:
-        rows = rows.withColumn("blocked_score", F.lit(next(iter(known), 0.0)))
+        rows = urls.withColumn("blocked_score", F.lit(share_blocked))
     learned = F.when(F.col("blocked_score") >= 0.5, "block").otherwise("allow")
     return rows.select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),

@@ -114,6 +114,22 @@ def test_url_rules_and_parts(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
 
 
+def test_urls_of_hosts_without_a_rule(spark):
+    """Hosts of two kinds, which differ only in how their URLs are written. Rules
+    decide half of each kind; the URLs are made up for the test."""
+    rng = random.Random(2)
+    urls = []
+    for site in range(60):
+        for _ in range(20):
+            n = rng.randrange(10**6, 10**9)
+            urls.append((f"https://s{site}.site{site}.com/" + (f"go?id={n}&ref={n % 997}&x=1" if site % 2 else f"guide/{rng.choice(['a', 'bc'])}/intro"), site))
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id long, url string")
+    rules = [url_filter.Rule("block" if site % 2 else "allow", f"site{site}.com") for site in range(30)]
+    got = url_filter.judge_urls(pages, rules).collect()
+    unseen = [(r.verdict == "block") == (urls[r.page_id][1] % 2 == 1) for r in got if r.rule is None]
+    assert len(got) == len(urls) and len(unseen) == 600 and sum(unseen) / 600 > 0.95
+
+
 def test_token_ids_equal_the_tokenizer_library():
     from tokenizers import Tokenizer
 
