@@ -39,6 +39,16 @@ def new_checkpoints(app_dbs: DataFrame, log: DataFrame, checkpoints: DataFrame,
 PARSED_COLUMNS = ("appid", "dbname", "polled_at", "collection", "record", "id", "last_update", "valid", "reason")
 
 
+def quarantine_polls(st: TableStore, parsed: DataFrame, label: str) -> None:
+    """Add the invalid ones of ``parsed`` polled rows that the quarantine lacks."""
+    rejects = parsed.where(~F.col("valid")).select(*NS, "polled_at", "collection", "record", "reason")
+    held = st.read_segments("app_updates_rejects")
+    if held is not None:  # rows read again after a lookback are quarantined already
+        same = [rejects[c].eqNullSafe(held[c]) for c in rejects.columns]
+        rejects = rejects.join(held, same, "left_anti")
+    st.append("app_updates_rejects", rejects, _segment(st, "app_updates_rejects", label))
+
+
 def run_capture(
     st: TableStore, app_dbs: DataFrame, parsed: DataFrame, batch_ts, label: str, by: str = "arrival"
 ) -> DataFrame:
@@ -53,12 +63,7 @@ def run_capture(
     new revisions.
     """
     parsed = st.write(f"parsed/{label}", parsed.select(*PARSED_COLUMNS))
-    rejects = parsed.where(~F.col("valid")).select(*NS, "polled_at", "collection", "record", "reason")
-    held = st.read_segments("app_updates_rejects")
-    if held is not None:  # rows read again after a lookback are quarantined already
-        same = [rejects[c].eqNullSafe(held[c]) for c in rejects.columns]
-        rejects = rejects.join(held, same, "left_anti")
-    st.append("app_updates_rejects", rejects, _segment(st, "app_updates_rejects", label))
+    quarantine_polls(st, parsed, label)
     log = st.read("revstore")
     minted, stuck = C.numberable(st.write(f"minted/{label}", C.capture_minted(parsed.where("valid"), log, by)))
     st.append("documents_rejects", stuck, _segment(st, "documents_rejects", label))
