@@ -70,8 +70,7 @@ def roll_back_documents(spark: SparkSession, folder: str, out: str | None = None
     steps = spark.read.parquet(f"{st.out}/rollbacks/{label}")
     if not st.exists(f"{st.out}/lost_documents/{label}/_SUCCESS"):
         new = steps.where("action != 'lost'").withColumn("last_update", ts(BATCH_TS))
-        table = AR.put_documents(st.read("app_rows", exclude=(label,)), new)
-        st.replace("app_rows", table.select(*APP_ROW_COLUMNS), label)
+        st.update("app_rows", new, lambda rows: AR.put_documents(rows, new).select(*APP_ROW_COLUMNS), label)
         append_to_log(st, st.read("revstore", exclude=(label,)), new, label)
         st.write(f"lost_documents/{label}", steps.where("action = 'lost'").select(*KEY, "target_rev"))
     return steps.select(*KEY, "target_rev", "action", "generation", "doc")

@@ -21,7 +21,7 @@ def _read(st: TableStore, name: str, like: DataFrame, label: str) -> DataFrame:
     """A replica table without the output of round ``label`` (so a replayed
     round sees what it saw the first time); empty with the source's schema
     before the first round."""
-    if [s for s in st.segments(name) if not s.endswith("/" + label)] or st.snapshots(name, (label,)):
+    if [s for s in st.segments(name) if not s.endswith("/" + label)]:
         return st.read(name, exclude=(label,))
     return st.spark.createDataFrame([], like.schema)
 
@@ -36,7 +36,6 @@ def replicate(spark: SparkSession, folder: str, out: str | None = None, replica_
     n = len(st.segments("replication_rounds"))
     label = f"{n:06d}-round"
     dst_log = _read(st, "revstore", t.revstore.select(*REVSTORE_COLUMNS), label)
-    dst_rows = _read(st, "app_rows", t.app_rows.select(*APP_ROW_COLUMNS), label)
     dst_local = _read(st, "localdocs", t.localdocs.select(*LOCALDOC_COLUMNS), label)
     entries, writes = RP.replication_round(
         t.revstore, t.app_rows, dst_log, dst_local, t.app_dbs, replica_id, ts(REPLICATION_TS)
@@ -44,7 +43,9 @@ def replicate(spark: SparkSession, folder: str, out: str | None = None, replica_
     entries = st.write(f"entries/{label}", entries)
     writes = st.write(f"writes/{label}", writes)
     reconciled = st.write(f"reconciled/{label}", P.reconcile_batches(writes, dst_log))
-    st.replace("app_rows", P.apply_winners(dst_rows, P.applied_writes(reconciled)), label)
+    applied = P.applied_writes(reconciled)
+    nothing = None if st.snapshots("app_rows", (label,)) else spark.createDataFrame([], t.app_rows.select(*APP_ROW_COLUMNS).schema)
+    st.update("app_rows", applied, lambda rows: P.apply_winners(rows, applied), label, start=nothing)
     # A round is one batch whose rows stand in feed order.
     new_log = P.logged_revisions(reconciled, max_global_seq(dst_log), seq_bucket("pos", 16))
     st.append("revstore", new_log, label)

@@ -97,7 +97,7 @@ def sync_replicas(spark: SparkSession, folder: str, out: str | None = None) -> D
     # The application's new rows carry the time logged for their revisions, so
     # the next capture doesn't take them for changes.
     edited = agreed.where("origin = 'replica'").withColumn("last_update", now)
-    hub.replace("app_rows", put_documents(table, edited).select(*APP_ROW_COLUMNS), label)
+    hub.update("app_rows", edited, lambda rows: put_documents(rows, edited).select(*APP_ROW_COLUMNS), label)
     theirs = bodies.withColumnRenamed("doc", "_theirs")
     news = agreed.join(theirs, [*KEY, "rev"], "left").where(~SY.same_json("doc", "_theirs"))
     replica.append("bodies", news.select(*KEY, "rev", F.lit(number + 1).alias("round"), F.col("doc").isNull().alias("deleted"), "doc"), label)

@@ -19,6 +19,7 @@ from revtide.operators.joins import narrow_to, only_registered, restrict_to
 from revtide.operators.log import feed_lengths, heads
 from revtide.operators.numbering import positions, seq_bucket
 from revtide.plans.common import max_global_seq, store
+from revtide.plans.push_jobs import run_push
 from revtide.schema import CHECKPOINT_COLUMNS, NS, REVSTORE_COLUMNS
 from revtide.sources.store import TableStore
 from revtide.sources.tables import read_table
@@ -147,46 +148,62 @@ CAPTURE_STREAM_SCHEMA = (
 )
 
 
-def _open_rows(st: TableStore, done: str | None, arrived: list[str]) -> DataFrame | None:
-    """Rows that run ``done`` left waiting and those of the newly ``arrived`` folders."""
-    waiting = [f"{st.out}/waiting_app_updates/{done}"] if done else []
+def _open_rows(st: TableStore, name: str, done: str | None, arrived: list[str]) -> DataFrame | None:
+    """Rows of ``name`` that run ``done`` left waiting and those of the newly ``arrived`` folders."""
+    waiting = [f"{st.out}/waiting_{name}/{done}"] if done else []
     return st.spark.read.parquet(*waiting, *arrived) if waiting or arrived else None
 
 
-def capture_run(st: TableStore, app_dbs: DataFrame, input_complete: bool) -> bool:
-    """Capture what has arrived since the last finished run; False when it
-    finishes a run that was cut short, so that newer rows are still to come.
+def settle_run(st: TableStore, name: str, runs: str, last_complete, split, handle) -> bool:
+    """Handle what has arrived of table ``name`` since the last finished run;
+    False when it finishes a run that was cut short, so that newer rows are
+    still to come.
 
-    What a run reads is fixed in ``capture_runs`` before it writes anything. A
-    replay therefore writes the same revisions at the same positions, whatever
-    has arrived since.
+    ``last_complete(rows)`` is the point (a whole number) up to which rows have
+    arrived in full, or None when there are no rows. ``split(rows, point)``
+    gives the rows to ``handle`` now and those that wait for the next run. What
+    a run reads is fixed in table ``runs`` before it writes anything. A replay
+    therefore writes the same output, whatever has arrived since.
     """
-    runs = st.segments("capture_runs")
-    finished = [r for r in runs if st.exists(f"{st.out}/waiting_app_updates/{r.rsplit('/', 1)[-1]}/_SUCCESS")]
+    started = st.segments(runs)
+    finished = [r for r in started if st.exists(f"{st.out}/waiting_{name}/{r.rsplit('/', 1)[-1]}/_SUCCESS")]
     label = f"run-{len(finished):06d}"
     before = finished[-1].rsplit("/", 1)[-1] if finished else None
     seen = st.spark.read.parquet(finished[-1]).first().batches if finished else 0
-    arrived = st.segments("arrived_app_updates")
-    plan = f"{st.out}/capture_runs/segments/{label}"
+    arrived = st.segments(f"arrived_{name}")
+    plan = f"{st.out}/{runs}/segments/{label}"
     replay = st.exists(f"{plan}/_SUCCESS")
     if replay:
-        batches, last_day = st.spark.read.parquet(plan).first()
+        batches, point = st.spark.read.parquet(plan).first()
     else:
-        rows = _open_rows(st, before, arrived[seen:])
-        day = F.to_date("polled_at")
-        newest = rows.agg(F.max(day)).first()[0] if rows is not None else None
-        if newest is None:
+        rows = _open_rows(st, name, before, arrived[seen:])
+        point = last_complete(rows) if rows is not None else None
+        if point is None:
             return True
-        last_day = newest if input_complete else rows.where(day < F.lit(newest)).agg(F.max(day)).first()[0]
         batches = len(arrived)
-        st.append("capture_runs", st.spark.createDataFrame([(batches, last_day)], "batches int, last_day date"), label)
-    rows = _open_rows(st, before, arrived[seen:batches])
-    is_open = F.lit(True) if last_day is None else F.to_date("polled_at") > F.lit(last_day)
-    capture_batch(st, app_dbs, rows.where(~is_open), label)
-    st.write(f"waiting_app_updates/{label}", rows.where(is_open))
+        st.append(runs, st.spark.createDataFrame([(batches, point)], "batches int, point bigint"), label)
+    ready, waiting = split(_open_rows(st, name, before, arrived[seen:batches]), point)
+    handle(ready, label)
+    st.write(f"waiting_{name}/{label}", waiting)
     return not replay
 
 
+def capture_run(st: TableStore, app_dbs: DataFrame, input_complete: bool) -> bool:
+    """Capture the days of polls that are complete (see ``settle_run``)."""
+    day = F.unix_date(F.to_date("polled_at"))
+
+    def last_complete(rows: DataFrame) -> int | None:
+        newest = rows.agg(F.max(day)).first()[0]
+        return newest if newest is None or input_complete else newest - 1
+
+    def split(rows: DataFrame, last_day: int) -> tuple[DataFrame, DataFrame]:
+        return rows.where(day <= last_day), rows.where(day > last_day)
+
+    return settle_run(
+        st, "app_updates", "capture_runs", last_complete, split, lambda rows, label: capture_batch(st, app_dbs, rows, label)
+    )
+
+
 def capture_changes_stream(
     spark: SparkSession, folder: str, out: str | None = None,
     max_files: int | None = None, input_complete: bool = True,
@@ -267,21 +284,54 @@ def changes_feed_stream(spark: SparkSession, folder: str, out: str | None = None
 # ------------------------------------------------------------------- push
 
 
-def apply_pushed_docs_stream(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+PUSH_STREAM_SCHEMA = (
+    "session_id bigint, request_no int, appid string, dbname string, id string, rev string, generation bigint, outcome string, route string"
+)
+
+# Time after which no more rows of a request are expected, in microseconds.
+REQUEST_WAIT = 3_600_000_000
+
+
+def push_run(st: TableStore, app_dbs: DataFrame, input_complete: bool) -> bool:
+    """Apply the request batches that are complete (see ``settle_run``)."""
+    received, batch = F.unix_micros("received_at"), ["session_id", "request_no"]
+
+    def last_complete(rows: DataFrame) -> int | None:
+        newest = rows.agg(F.max(received)).first()[0]
+        return newest if newest is None or input_complete else newest - REQUEST_WAIT
+
+    def split(rows: DataFrame, point: int) -> tuple[DataFrame, DataFrame]:
+        still_open = rows.where(received > point).select(*batch).distinct()
+        return rows.join(still_open, batch, "left_anti"), rows.join(still_open, batch, "left_semi")
+
+    def handle(rows: DataFrame, label: str) -> None:
+        run_push(st, rows.select(*P.PUSH_COLUMNS), app_dbs, label)
+
+    return settle_run(st, "bulk_docs", "push_runs", last_complete, split, handle)
+
+
+def apply_pushed_docs_stream(
+    spark: SparkSession, folder: str, out: str | None = None,
+    max_files: int | None = None, input_complete: bool = True,
+) -> DataFrame:
     """Continuous apply of bulk_docs, request batches in arrival order.
 
     The rows of a request batch may arrive in several files and runs. So
-    micro-batches only land their rows, and each run ends with one
-    reconciliation of all landed pushes against the log and the application
-    table as they were before the stream. Its outcomes equal those of a single
-    push of all rows, and one copy of the application table is written per run.
+    micro-batches only land their rows, and each run ends by applying the
+    batches that arrived since the last one, all at once. Without
+    ``input_complete`` a batch waits for a later run until an hour of newer
+    pushes has arrived.
+
+    Logged revisions, their positions and reported outcomes never change, and
+    no run reads pushes that an earlier one applied. Rows that arrive after
+    their batch was applied are applied as a batch of their own, after all
+    earlier ones; a retry that comes so late changes nothing and is reported as
+    known.
     """
-    from revtide.plans.push_jobs import run_push
-
     st = store(spark, folder, "apply_pushed_docs_stream", out)
-    rows = _collect(spark, folder, "bulk_docs", st, max_files)
-    if rows is None:
-        return spark.createDataFrame(
-            [], "session_id bigint, request_no int, appid string, dbname string, id string, rev string, generation bigint, outcome string, route string"
-        )
-    return run_push(st, rows.select(*P.PUSH_COLUMNS), read_table(spark, folder, "app_dbs"), "stream")
+    _collect(spark, folder, "bulk_docs", st, max_files)
+    app_dbs = read_table(spark, folder, "app_dbs")
+    while not push_run(st, app_dbs, input_complete):
+        pass
+    outcomes = st.read_segments("push_outcomes")
+    return spark.createDataFrame([], PUSH_STREAM_SCHEMA) if outcomes is None else outcomes

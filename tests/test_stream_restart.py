@@ -116,11 +116,41 @@ def test_push_stream_resumes_after_restart(spark, data_root, out_dir):
     cut = _cut(f"{src}/bulk_docs.parquet", "received_at")
     folder, early, late = _split_folder(src, "bulk_docs", "received_at", cut)
     pq.write_table(early, f"{folder}/bulk_docs.parquet/part-1.parquet")
-    apply_pushed_docs_stream(spark, folder, out_dir).count()
+    first = _outcomes(apply_pushed_docs_stream(spark, folder, out_dir, input_complete=False))
+    st = TableStore(spark, folder, out_dir)
+    logged = {r.global_seq: r.rev for r in st.read("revstore").collect()}
     pq.write_table(late, f"{folder}/bulk_docs.parquet/part-2.parquet")
     got = _outcomes(apply_pushed_docs_stream(spark, folder, out_dir))
     want = sorted(brute.push_docs(_rows(spark, src, "bulk_docs"), _rows(spark, src, "revstore"), _registered(spark, src)), key=str)
     assert got == want
+    assert 0 < len(first) < len(got) and set(first) < set(got)
+    assert logged.items() < {r.global_seq: r.rev for r in st.read("revstore").collect()}.items()
+
+    # Both runs together leave the table of a single push, and one without new rows changes nothing.
+    table = lambda folder_: sorted(map(tuple, TableStore(spark, src, folder_).read("app_rows").collect()), key=str)
+    apply_pushed_docs(spark, src, f"{out_dir}/once").count()
+    assert table(out_dir) == table(f"{out_dir}/once")
+    runs = len(st.segments("push_runs"))
+    pushes = spark.read.parquet(f"{out_dir}/writes/run-000001").count()
+    assert 0 < pushes < spark.read.parquet(f"{out_dir}/writes/run-000000").count() + pushes
+    apply_pushed_docs_stream(spark, folder, out_dir).count()
+    assert len(st.segments("push_runs")) == runs
+
+
+def test_push_run_cut_short_goes_on_with_the_same_rows(spark, data_root, out_dir):
+    src = f"{data_root}/sf0.001"
+    folder, early, late = _split_folder(src, "bulk_docs", "received_at", _cut(f"{src}/bulk_docs.parquet", "received_at"))
+    pq.write_table(early, f"{folder}/bulk_docs.parquet/part-1.parquet")
+    apply_pushed_docs_stream(spark, folder, out_dir, input_complete=False).count()
+    st = TableStore(spark, folder, out_dir)
+    logged = {r.global_seq: r.rev for r in st.read("revstore").collect()}
+    # As if the run had stopped between the log and its outcomes.
+    os.rename(f"{out_dir}/waiting_bulk_docs/run-000000", f"{out_dir}/waiting_bulk_docs/_cut-short")
+    os.rename(f"{out_dir}/push_outcomes/segments/run-000000", f"{out_dir}/push_outcomes/segments/_cut-short")
+    pq.write_table(late, f"{folder}/bulk_docs.parquet/part-2.parquet")
+    got = _outcomes(apply_pushed_docs_stream(spark, folder, out_dir))
+    assert got == _outcomes(apply_pushed_docs(spark, src, f"{out_dir}/once"))
+    assert logged.items() < {r.global_seq: r.rev for r in st.read("revstore").collect()}.items()
 
 
 def _interleaved(src: str, name: str, parts: int) -> str:
