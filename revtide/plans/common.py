@@ -38,11 +38,13 @@ def store(spark: SparkSession, folder: str, job: str, out: str | None) -> TableS
     return TableStore(spark, folder, out or run_folder(spark, job))
 
 
-def input_label(prefix: str, rows: DataFrame) -> str:
-    """A step name derived from the step's input: the same rows give the same
+def input_label(prefix: str, *inputs: DataFrame) -> str:
+    """A step name derived from the step's inputs: the same rows give the same
     name, so a replay rewrites its own output, and other rows add theirs."""
-    n, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-    return f"{prefix}-{n}-{int(total or 0) % 2**64:016x}"
+    for rows in inputs:
+        n, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+        prefix += f"-{n}-{int(total or 0) % 2**64:016x}"
+    return prefix
 
 
 def max_global_seq(log: DataFrame) -> int:

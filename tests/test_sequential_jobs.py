@@ -256,3 +256,17 @@ def test_refused_revision_is_judged_afresh(spark):
         (1, "3-a"): "refused", (2, "3-a"): "lost", (2, "4-b"): "refused", (3, "3-a"): "known", (4, "4-b"): "refused",
         (5, "2-c"): "stale",
     }
+
+
+def test_refused_pushes_can_be_accepted_later(spark, data_root, out_dir):
+    """The same pushes offered again, after the application refused all of them."""
+    from revtide.plans.push_jobs import apply_answered_pushes
+
+    folder = f"{data_root}/sf0.001"
+    outcomes = apply_pushed_docs(spark, folder, f"{out_dir}/plain")
+    # Made-up answers: the tables hold none.
+    refused = outcomes.select("appid", "dbname", "id", "rev", "route").where("route is not null").distinct().selectExpr("*", "false AS accepted")
+    accepted = refused.selectExpr("appid", "dbname", "id", "rev", "route", "true AS accepted")
+    count = lambda answers: apply_answered_pushes(spark, folder, answers, f"{out_dir}/answered").where("outcome = 'refused'").count()
+    assert count(refused) > 0
+    assert count(accepted) == 0
