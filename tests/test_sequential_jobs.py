@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import pytest
 from pyspark.sql import functions as F
 
@@ -270,3 +271,34 @@ def test_refused_pushes_can_be_accepted_later(spark, data_root, out_dir):
     count = lambda answers: apply_answered_pushes(spark, folder, answers, f"{out_dir}/answered").where("outcome = 'refused'").count()
     assert count(refused) > 0
     assert count(accepted) == 0
+
+
+def test_repeated_refusals_are_settled_in_fixed_steps(spark):
+    """Made-up pushes: few revisions of few documents, offered again and again to
+    an application that takes no updates, and deletes of some documents only."""
+    import random
+
+    from revtide.operators import apply as P
+
+    rnd, at, pushed = random.Random(5), dt.datetime(2025, 1, 10, tzinfo=dt.timezone.utc), []
+    for session in range(40):
+        for pos in range(12):
+            doc = {"_id": f"m/{rnd.randrange(8)}", "_rev": f"{rnd.choice((1, 2, 9, 10))}-{rnd.choice('abc')}", "_deleted": rnd.random() < 0.2}
+            pushed.append({
+                "appid": "a", "dbname": "d", "session_id": session, "request_no": 1, "pos": pos, "new_edits": False,
+                "received_at": at + dt.timedelta(days=rnd.randrange(3), minutes=pos), "doc": json.dumps(doc),
+            })
+    refuses = lambda key, route: route == "update" or (route == "delete" and key[2] < "m/4")
+    want = brute.push_docs(pushed, [], {("a", "d")}, refuses)
+
+    schema = "appid string, dbname string, session_id bigint, request_no int, pos int, new_edits boolean, received_at timestamp, doc string"
+    writes = P.replicated_writes(spark.createDataFrame([tuple(p.values()) for p in pushed], schema))
+    log = spark.createDataFrame([], "appid string, dbname string, id string, rev string, global_seq bigint, last_update timestamp")
+    answers = writes.select("appid", "dbname", "id", "rev").distinct().selectExpr("*", "explode(array('update', 'delete')) AS route")
+    answers = answers.selectExpr("*", "route = 'delete' and id >= 'm/4' AS accepted")
+    saved = []
+    got = _outcomes(P.push_outcomes(P.reconcile_answered(writes, log, answers, lambda name, df: saved.append(name) or df.checkpoint())))
+    assert got == sorted(want, key=str)
+    again = [w for w in want if w[7] == "refused"]
+    assert len(again) > len({w[4:6] for w in again}) + 5
+    assert len(saved) <= 5
