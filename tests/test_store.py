@@ -65,3 +65,19 @@ def test_a_step_cut_short_is_not_hidden_by_later_ones(spark, out_dir):
     _put(spark, st, {"m/2": "later"}, "third")
     _put(spark, st, {"m/1": "changed"}, "second")
     assert _documents(st) == {"m/1": "changed", "m/2": "later"}
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, out_dir):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    base, before = f"{out_dir}/base", spark.conf.get(size)
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("'a' AS appid", "'d' AS dbname", "'m' AS collection", "concat('m/', id) AS id", "timestamp'2024-01-01' AS last_update", "sha2(cast(id AS string), 256) AS doc")
+    rows.write.parquet(f"{base}/app_rows.parquet")
+    st = TableStore(spark, base, f"{out_dir}/out")
+    spark.conf.set(size, "256k")
+    try:
+        _put(spark, st, {"m/1": "new"}, "first")
+    finally:
+        spark.conf.set(size, before)
+    (part,) = [d for d in os.listdir(st.snapshots("app_rows")[0]) if d.startswith("part=")]
+    assert len([f for f in os.listdir(f"{st.snapshots('app_rows')[0]}/{part}") if f.endswith(".parquet")]) > 3
+    assert st.read("app_rows").count() == 40_000 and st.read("app_rows").where("doc = 'new'").count() == 1
