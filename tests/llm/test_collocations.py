@@ -58,3 +58,13 @@ def test_tables_without_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     docs = spark.createDataFrame([(1, "a few words", None, None, None, None, None, None)], SCHEMA)
     assert collocations.collocations(docs).collect() == []
+
+
+def test_rare_phrases_of_frequent_words_are_not_spelled_out(spark, monkeypatch):
+    counted, stripes = [], collocations.stripes
+    monkeypatch.setattr(collocations, "stripes", lambda *args: counted.append(stripes(*args)) or counted[-1])
+    rng = random.Random(3)
+    rows = [(" ".join(rng.choices("abcdefghijklmnopqrst", k=200)) + " u v w x", "en") for _ in range(200)]
+    found, _ = collocations.frequent_phrases(spark.createDataFrame(rows, "text string, lang string"), min_count=50)
+    assert found.where("words > 2").count() > 0
+    assert sum(df.where("n < 50").count() for df in counted) < 500  # of some 8,000 different phrases of three words
